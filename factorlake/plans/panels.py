@@ -25,6 +25,7 @@ from factorlake.operators.windows import monthly_lag
 from factorlake.plans.links import primary_links
 from factorlake.plans.series import daily_factors, monthly_factors
 from factorlake.sources.raw import RawTables
+from factorlake.sources.store import export_csv, new_version, shared_root
 
 PANEL_START = "1960-01-01"
 PANEL_END = "2024-06-30"
@@ -137,9 +138,11 @@ def daily_panel(dsf: DataFrame, history: DataFrame, rf: DataFrame, start=PANEL_S
     rate keeps its row with a NULL excess return.
     """
     days = date_range(dsf, "dlycaldt", start, end).where(F.col("dlyret").isNotNull()).select("permno", "dlycaldt", "dlyret")
+    # Disjoint slices of securities: every task owns whole security histories,
+    # so de-duplication and the history join need no further shuffle.
+    days = days.repartition("permno").dropDuplicates(["permno", "dlycaldt"])
     hist = common_stocks(history).select("permno", "secinfostartdt", "secinfoenddt")
     days = interval_semi_join(days, hist, "permno", "dlycaldt", "secinfostartdt", "secinfoenddt")
-    days = days.dropDuplicates(["permno", "dlycaldt"])
     days = days.join(F.broadcast(rf.select(F.col("date").alias("dlycaldt"), "rf")), "dlycaldt", "left")
     return days.select("permno", F.col("dlycaldt").alias("date"), excess_return("dlyret", "rf").alias("ret_excess"))
 
@@ -175,6 +178,18 @@ def security_months(spark: SparkSession, root: str, start=UNIVERSE_START, end=UN
     return universe_months(raw.dsf_v2, raw.stksecurityinfohist, "dlycaldt", start, end)
 
 
-def sample_universe_monthly(spark: SparkSession, root: str, start=UNIVERSE_START, end=UNIVERSE_END) -> DataFrame:
+def sample_universe_monthly(
+    spark: SparkSession, root: str, start=UNIVERSE_START, end=UNIVERSE_END, export_to: str | None = None
+) -> DataFrame:
+    """Eligible (permno, month end) pairs of the monthly file, exported as headed CSV.
+
+    Two CSV folders are written under ``export_to`` (by default a new folder
+    under the shared work folder): ``permnos`` with the distinct securities
+    and ``security_months`` with the pairs.  The pairs are returned.
+    """
     raw = RawTables(spark, root)
-    return universe_months(raw.msf_v2, raw.stksecurityinfohist, "mthcaldt", start, end)
+    pairs = universe_months(raw.msf_v2, raw.stksecurityinfohist, "mthcaldt", start, end)
+    target = export_to or f"{shared_root(spark)}/factorlake/exports/universe-{new_version()}"
+    export_csv(pairs.select("permno").distinct(), f"{target}/permnos")
+    export_csv(pairs, f"{target}/security_months")
+    return pairs

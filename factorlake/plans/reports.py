@@ -30,7 +30,7 @@ from factorlake.plans.panels import (
     security_months,
     sample_universe_monthly,
 )
-from factorlake.plans.series import monthly_factors
+from factorlake.plans.series import cpi_monthly, monthly_factors
 from factorlake.sources.raw import RawTables
 from factorlake.sources.schemas import SCHEMAS
 
@@ -44,13 +44,24 @@ def market_cap_by(panel: DataFrame, by: str) -> DataFrame:
     return panel.groupBy("date", by).agg(F.sum("mktcap").alias("mktcap"))
 
 
-def deflated_market_cap(panel: DataFrame, cpi: DataFrame, by: str = "exchange") -> DataFrame:
-    """sum(mktcap) / mean(cpi) per month and ``by``; ``cpi`` is (date, cpi) at month start, rebased.
+def deflated_market_cap(panel: DataFrame, cpi: DataFrame, by=("exchange", "industry")) -> DataFrame:
+    """sum(mktcap) / mean(cpi) per month and group, for each grouping column in ``by``.
 
-    The index has one row per month and is broadcast.
+    Output (date, dimension, group, mktcap, mktcap_real): ``dimension`` names
+    the grouping column and ``group`` its value.  Each panel row is expanded
+    to one (dimension, group) pair per grouping column before a single
+    aggregate, so the panel is scanned and shuffled once for all groupings.
+    ``cpi`` is (date, cpi) keyed by month start; it has one row per month and
+    is broadcast.  Months without an index value give NULL real cap.
     """
+    by = [by] if isinstance(by, str) else list(by)
+    pairs = F.array(*[F.struct(F.lit(b).alias("dimension"), F.col(b).cast("string").alias("group")) for b in by])
     joined = panel.join(F.broadcast(cpi.select("date", "cpi")), "date", "left")
-    return joined.groupBy("date", by).agg(F.try_divide(F.sum("mktcap"), F.avg("cpi")).alias("mktcap_real"))
+    long = joined.select("date", "mktcap", "cpi", F.inline(pairs))
+    return long.groupBy("date", "dimension", "group").agg(
+        F.sum("mktcap").alias("mktcap"),
+        F.try_divide(F.sum("mktcap"), F.avg("cpi")).alias("mktcap_real"),
+    )
 
 
 def distinct_count(panel: DataFrame, col: str = "permno", date: str = "date", start=None, end=None) -> DataFrame:
@@ -164,6 +175,11 @@ def market_cap_by_exchange(spark: SparkSession, root: str) -> DataFrame:
     return market_cap_by(crsp_monthly_panel(spark, root), "exchange")
 
 
+def real_market_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Panel market cap per month by exchange and by industry, in prices of the index's last month."""
+    return deflated_market_cap(crsp_monthly_panel(spark, root), cpi_monthly(spark, root))
+
+
 def distinct_securities(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return distinct_count(crsp_monthly_panel(spark, root), start=start, end=end)
 

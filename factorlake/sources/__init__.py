@@ -3,15 +3,17 @@
 from factorlake.sources.database import read_database, read_database_partitioned
 from factorlake.sources.raw import RawTables, read_raw, stream_raw
 from factorlake.sources.schemas import SCHEMAS
-from factorlake.sources.store import TableStore, export_csv
+from factorlake.sources.store import TableStore, default_store, export_csv, shared_root
 
 __all__ = [
     "SCHEMAS",
     "RawTables",
     "TableStore",
+    "default_store",
     "export_csv",
     "read_database",
     "read_database_partitioned",
     "read_raw",
+    "shared_root",
     "stream_raw",
 ]

@@ -39,17 +39,16 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(root, name), SCHEMAS[name])
 
 
-def stream_raw(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open raw table ``name`` as a file stream with its declared schema.
+def stream_raw(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Open the Parquet files at ``path`` (a folder or a glob) as a stream of raw table ``name``.
 
-    The path is given as a glob so that a single Parquet file and a folder of
-    part files both work as the stream's input; new files arriving under it
-    become new micro-batches.
+    The declared schema of ``name`` is applied; files arriving under the path
+    later become new micro-batches.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return nan_to_null(reader.parquet(table_path(root, name) + "*"))
+    return nan_to_null(reader.parquet(path))
 
 
 class RawTables:

@@ -36,11 +36,13 @@ _COMMIT_SCHEMA = StructType(
         StructField("keys", StringType()),
         StructField("committed_at", StringType()),
         StructField("num_rows", LongType()),
+        StructField("tag", StringType()),
     ]
 )
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A unique, time-ordered name for a new folder."""
     now = _dt.datetime.now(_dt.timezone.utc)
     return f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -63,18 +65,18 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        rows = log.where(F.col("table") == table).select("version", "kind", "keys").collect()
+        rows = log.where(F.col("table") == table).select("version", "kind", "keys", "tag").collect()
         return sorted(rows, key=lambda r: r["version"])
 
-    def _commit(self, table: str, version: str, kind: str, keys: Sequence[str], num_rows: int | None) -> None:
-        record = [(table, version, kind, ",".join(keys), _dt.datetime.now(_dt.timezone.utc).isoformat(), num_rows)]
+    def _commit(self, table: str, version: str, kind: str, keys: Sequence[str], num_rows: int | None, tag: str | None = None) -> None:
+        record = [(table, version, kind, ",".join(keys), _dt.datetime.now(_dt.timezone.utc).isoformat(), num_rows, tag)]
         self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits_path())
 
     def _version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/version={version}"
 
     def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        version = _new_version()
+        version = new_version()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -91,11 +93,18 @@ class TableStore:
         self._commit(table, version, "snapshot", (), None)
         return self.read(table)
 
-    def upsert(self, table: str, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        """Insert or replace rows of ``table`` by ``keys``; the first upsert creates it."""
+    def upsert(self, table: str, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = (), tag: str | None = None) -> None:
+        """Insert or replace rows of ``table`` by ``keys``; the first upsert creates it.
+
+        ``tag`` names the write (for a stream, its query id and batch id) so
+        that a replayed batch can be recognised with ``has_tag`` and skipped.
+        """
         kind = "delta" if self.exists(table) else "snapshot"
         version = self._write_version(table, df, partition_by)
-        self._commit(table, version, kind, keys, None)
+        self._commit(table, version, kind, keys, None, tag)
+
+    def has_tag(self, table: str, tag: str) -> bool:
+        return any(c["tag"] == tag for c in self._commits(table))
 
     def deltas_since_snapshot(self, table: str) -> int:
         n = 0
@@ -137,3 +146,20 @@ class TableStore:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV part files (no index column) in a new folder ``path``."""
     df.write.mode("errorifexists").option("header", True).csv(path)
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared work folder: the session's ``spark.checkpoint.dir``.
+
+    Prepared tables, stream checkpoints and staged input live below it, so
+    every executor and a restarted driver see the same files.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return root.rstrip("/")
+
+
+def default_store(spark: SparkSession) -> TableStore:
+    """The table store under the shared work folder."""
+    return TableStore(spark, f"{shared_root(spark)}/factorlake/tables")
