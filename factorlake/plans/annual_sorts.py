@@ -23,11 +23,13 @@ from factorlake.functions.dates import report_available, sorting_date
 from factorlake.operators.aggregates import long_short, side_mean, weighted_returns
 from factorlake.operators.portfolios import approximate_breakpoints, breakpoints, dependent_sort, independent_sort
 from factorlake.operators.windows import latest_per_group
-from factorlake.plans.fundamentals import annual_accounts
-from factorlake.plans.panels import crsp_monthly_panel
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
+from factorlake.plans.panels import MONTHLY_PANEL_CTES, crsp_monthly_panel
 from factorlake.sources.raw import RawTables
 
-NYSE = F.col("exchange") == "NYSE"
+def nyse():
+    """Rows of NYSE securities: the breakpoint universe."""
+    return F.col("exchange") == "NYSE"
 SIZE_SPLIT = [0.5]
 TERCILE_SPLIT = [0.3, 0.7]
 
@@ -60,9 +62,9 @@ def nyse_breakpoints(sort_inputs: DataFrame, approximate: bool = False, accuracy
     """NYSE size median and book-to-market 30th/70th percentiles per formation date."""
     specs = {"__size": ("size", SIZE_SPLIT), "__bm": ("bm", TERCILE_SPLIT)}
     if approximate:
-        bps = approximate_breakpoints(sort_inputs, ["sorting_date"], specs, NYSE, accuracy)
+        bps = approximate_breakpoints(sort_inputs, ["sorting_date"], specs, nyse(), accuracy)
     else:
-        bps = breakpoints(sort_inputs, ["sorting_date"], specs, NYSE)
+        bps = breakpoints(sort_inputs, ["sorting_date"], specs, nyse())
     return bps.select(
         "sorting_date",
         F.col("__size")[0].alias("size_p50"),
@@ -77,7 +79,7 @@ def ff3_assignments(sort_inputs: DataFrame) -> DataFrame:
         sort_inputs,
         ["sorting_date"],
         {"portfolio_size": ("size", SIZE_SPLIT), "portfolio_bm": ("bm", TERCILE_SPLIT)},
-        universe=NYSE,
+        universe=nyse(),
     )
     return labelled.select("permno", "sorting_date", "portfolio_size", "portfolio_bm")
 
@@ -117,9 +119,9 @@ def ff5_assignments(sort_inputs: DataFrame, dependent: bool = True) -> DataFrame
     size = {"portfolio_size": ("size", SIZE_SPLIT)}
     others = {f"label_{v}": (v, TERCILE_SPLIT) for v in FIVE_FACTOR_VARIABLES}
     if dependent:
-        labelled = dependent_sort(sort_inputs, ["sorting_date"], size, others, universe=NYSE)
+        labelled = dependent_sort(sort_inputs, ["sorting_date"], size, others, universe=nyse())
     else:
-        labelled = independent_sort(sort_inputs, ["sorting_date"], {**size, **others}, universe=NYSE)
+        labelled = independent_sort(sort_inputs, ["sorting_date"], {**size, **others}, universe=nyse())
     return labelled.select("permno", "sorting_date", "portfolio_size", *others)
 
 
@@ -196,3 +198,120 @@ def ff5_factors(spark: SparkSession, root: str) -> DataFrame:
 def ff5_factors_independent(spark: SparkSession, root: str) -> DataFrame:
     panel, inputs = _inputs(spark, root)
     return ff5_from_cells(ff5_cell_returns(panel, ff5_assignments(inputs, dependent=False)))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+ANNUAL_SORT_CTES = MONTHLY_PANEL_CTES + ",\n" + ANNUAL_ACCOUNTS_CTES + """,
+december AS (
+  SELECT permno, gvkey, make_date(year(date) + 1, 7, 1) AS sorting_date, mktcap AS me FROM panel WHERE month(date) = 12
+),
+june AS (
+  SELECT permno, make_date(year(date), 7, 1) AS sorting_date, mktcap AS size, exchange FROM panel WHERE month(date) = 6
+),
+firm_years AS (
+  SELECT j.permno, a.gvkey, j.sorting_date, j.exchange, j.size, d.me, a.be / d.me AS bm, a.op, a.inv, a.datadate,
+         row_number() OVER (PARTITION BY j.permno, j.sorting_date ORDER BY a.datadate DESC, a.gvkey) AS rn
+  FROM accounts a
+  JOIN december d ON d.gvkey = a.gvkey AND d.sorting_date = make_date(year(a.datadate) + 1, 7, 1)
+  JOIN june j ON j.permno = d.permno AND j.sorting_date = d.sorting_date
+  WHERE j.size IS NOT NULL AND a.be / d.me IS NOT NULL AND a.op IS NOT NULL AND a.inv IS NOT NULL
+),
+sort_vars AS (
+  SELECT permno, gvkey, sorting_date, exchange, size, me, bm, op, inv FROM firm_years WHERE rn = 1
+),
+nyse_bp AS (
+  SELECT sorting_date, quantile_cont(size, 0.5) AS size_p50, quantile_cont(bm, 0.3) AS bm_p30,
+         quantile_cont(bm, 0.7) AS bm_p70
+  FROM sort_vars WHERE exchange = 'NYSE' GROUP BY sorting_date
+),
+ff3_labels AS (
+  SELECT v.permno, v.sorting_date,
+         CAST(CASE WHEN b.size_p50 IS NULL OR v.size IS NULL THEN NULL WHEN v.size >= b.size_p50 THEN 2 ELSE 1 END AS INTEGER) AS portfolio_size,
+         CAST(CASE WHEN b.bm_p30 IS NULL OR v.bm IS NULL THEN NULL
+                   ELSE 1 + (v.bm >= b.bm_p30)::INTEGER + (v.bm >= b.bm_p70)::INTEGER END AS INTEGER) AS portfolio_bm
+  FROM sort_vars v LEFT JOIN nyse_bp b USING (sorting_date)
+),
+held AS (
+  SELECT p.date, p.ret_excess, p.mktcap_lag, l.portfolio_size, l.portfolio_bm
+  FROM panel p JOIN ff3_labels l ON l.permno = p.permno
+   AND l.sorting_date = make_date(year(p.date - INTERVAL 6 MONTH), 7, 1)
+),
+ff3_cells AS (
+  SELECT date, portfolio_size, portfolio_bm,
+         sum(ret_excess * mktcap_lag) FILTER (WHERE ret_excess IS NOT NULL AND mktcap_lag IS NOT NULL)
+           / nullif(sum(mktcap_lag) FILTER (WHERE ret_excess IS NOT NULL AND mktcap_lag IS NOT NULL), 0) AS ret,
+         count(*) FILTER (WHERE ret_excess IS NOT NULL AND mktcap_lag IS NOT NULL) AS n
+  FROM held WHERE portfolio_size IS NOT NULL AND portfolio_bm IS NOT NULL
+  GROUP BY date, portfolio_size, portfolio_bm
+)"""
+
+ANNUAL_SORT_VARIABLES_SQL = "WITH " + ANNUAL_SORT_CTES + "\nSELECT * FROM sort_vars"
+NYSE_BREAKPOINTS_ANNUAL_SQL = "WITH " + ANNUAL_SORT_CTES + "\nSELECT * FROM nyse_bp"
+FF3_PORTFOLIO_ASSIGNMENTS_SQL = "WITH " + ANNUAL_SORT_CTES + "\nSELECT * FROM ff3_labels"
+FF3_PORTFOLIO_RETURNS_SQL = "WITH " + ANNUAL_SORT_CTES + "\nSELECT * FROM ff3_cells"
+FF3_FACTORS_SQL = "WITH " + ANNUAL_SORT_CTES + """
+SELECT date,
+       avg(ret) FILTER (WHERE portfolio_size = 1) - avg(ret) FILTER (WHERE portfolio_size = 2) AS smb_replicated,
+       avg(ret) FILTER (WHERE portfolio_bm = 3) - avg(ret) FILTER (WHERE portfolio_bm = 1) AS hml_replicated
+FROM ff3_cells GROUP BY date"""
+HML_LONG_SHORT_LEGS_SQL = "WITH " + ANNUAL_SORT_CTES + """
+SELECT date,
+       avg(ret) FILTER (WHERE portfolio_size = 1) AS small, avg(ret) FILTER (WHERE portfolio_size = 2) AS big,
+       avg(ret) FILTER (WHERE portfolio_bm = 3) AS value, avg(ret) FILTER (WHERE portfolio_bm = 1) AS growth
+FROM ff3_cells GROUP BY date"""
+
+
+def _ff5_sql(dependent: bool) -> str:
+    """Five-factor cells and factors; the bm/op/inv edges per sorting date, within size when dependent."""
+    within = "sorting_date, portfolio_size" if dependent else "sorting_date"
+    join_on = "b.sorting_date = s.sorting_date" + (" AND b.portfolio_size = s.portfolio_size" if dependent else "")
+    return "WITH " + ANNUAL_SORT_CTES + f""",
+sized AS (
+  SELECT v.*, CAST(CASE WHEN b.size_p50 IS NULL THEN NULL WHEN v.size >= b.size_p50 THEN 2 ELSE 1 END AS INTEGER) AS portfolio_size
+  FROM sort_vars v LEFT JOIN nyse_bp b USING (sorting_date)
+),
+inner_bp AS (
+  SELECT {within},
+         quantile_cont(bm, 0.3) AS bm30, quantile_cont(bm, 0.7) AS bm70,
+         quantile_cont(op, 0.3) AS op30, quantile_cont(op, 0.7) AS op70,
+         quantile_cont(inv, 0.3) AS inv30, quantile_cont(inv, 0.7) AS inv70
+  FROM sized WHERE exchange = 'NYSE' GROUP BY {within}
+),
+labels AS (
+  SELECT s.permno, s.sorting_date, s.portfolio_size,
+         CASE WHEN b.bm30 IS NOT NULL THEN 1 + (s.bm >= b.bm30)::INTEGER + (s.bm >= b.bm70)::INTEGER END AS l_bm,
+         CASE WHEN b.op30 IS NOT NULL THEN 1 + (s.op >= b.op30)::INTEGER + (s.op >= b.op70)::INTEGER END AS l_op,
+         CASE WHEN b.inv30 IS NOT NULL THEN 1 + (s.inv >= b.inv30)::INTEGER + (s.inv >= b.inv70)::INTEGER END AS l_inv
+  FROM sized s LEFT JOIN inner_bp b ON {join_on}
+),
+held5 AS (
+  SELECT p.date, p.ret_excess, p.mktcap_lag, l.portfolio_size, l.l_bm, l.l_op, l.l_inv
+  FROM panel p JOIN labels l ON l.permno = p.permno AND l.sorting_date = make_date(year(p.date - INTERVAL 6 MONTH), 7, 1)
+),
+long5 AS (
+  SELECT date, ret_excess, mktcap_lag, portfolio_size, 'bm' AS variable, l_bm AS label FROM held5
+  UNION ALL SELECT date, ret_excess, mktcap_lag, portfolio_size, 'op', l_op FROM held5
+  UNION ALL SELECT date, ret_excess, mktcap_lag, portfolio_size, 'inv', l_inv FROM held5
+),
+cells5 AS (
+  SELECT date, variable, portfolio_size, CAST(label AS INTEGER) AS label,
+         sum(ret_excess * mktcap_lag) FILTER (WHERE ret_excess IS NOT NULL AND mktcap_lag IS NOT NULL)
+           / nullif(sum(mktcap_lag) FILTER (WHERE ret_excess IS NOT NULL AND mktcap_lag IS NOT NULL), 0) AS ret,
+         count(*) FILTER (WHERE ret_excess IS NOT NULL AND mktcap_lag IS NOT NULL) AS n
+  FROM long5 WHERE portfolio_size IS NOT NULL AND label IS NOT NULL
+  GROUP BY date, variable, portfolio_size, label
+),
+factors5 AS (
+  SELECT date,
+         avg(ret) FILTER (WHERE portfolio_size = 1) - avg(ret) FILTER (WHERE portfolio_size = 2) AS smb_replicated,
+         avg(ret) FILTER (WHERE variable = 'bm' AND label = 3) - avg(ret) FILTER (WHERE variable = 'bm' AND label = 1) AS hml_replicated,
+         avg(ret) FILTER (WHERE variable = 'op' AND label = 3) - avg(ret) FILTER (WHERE variable = 'op' AND label = 1) AS rmw_replicated,
+         avg(ret) FILTER (WHERE variable = 'inv' AND label = 1) - avg(ret) FILTER (WHERE variable = 'inv' AND label = 3) AS cma_replicated
+  FROM cells5 GROUP BY date
+)"""
+
+
+FF5_PORTFOLIO_RETURNS_SQL = _ff5_sql(True) + "\nSELECT * FROM cells5"
+FF5_FACTORS_SQL = _ff5_sql(True) + "\nSELECT * FROM factors5"
+FF5_FACTORS_INDEPENDENT_SQL = _ff5_sql(False) + "\nSELECT * FROM factors5"

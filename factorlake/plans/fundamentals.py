@@ -117,3 +117,74 @@ def compustat_annual_legacy(spark: SparkSession, root: str, start=LEGACY_START)
 def linked_reports_legacy(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+# ``at`` is quoted: it is a keyword in DuckDB.
+
+BOOK_EQUITY_SQL_EXPR = """CASE WHEN coalesce(seq, ceq + pstk, "at" - lt) + coalesce(txditc, txdb + itcb, 0)
+  - coalesce(pstkrv, pstkl, pstk, 0) > 0 THEN coalesce(seq, ceq + pstk, "at" - lt) + coalesce(txditc, txdb + itcb, 0)
+  - coalesce(pstkrv, pstkl, pstk, 0) END"""
+
+STANDARD_REPORTS_CTE = """
+reports AS (
+  SELECT DISTINCT gvkey, datadate, popsrc, seq, ceq, "at", lt, txditc, txdb, itcb, pstkrv, pstkl, pstk,
+         capx, oancf, sale, cogs, xint, xsga
+  FROM funda
+  WHERE indfmt = 'INDL' AND datafmt = 'STD' AND consol = 'C' AND curcd = 'USD'
+)"""
+
+ANNUAL_ACCOUNTS_CTES = STANDARD_REPORTS_CTE + """,
+kept AS (
+  SELECT *, CAST(year(datadate) AS INTEGER) AS year,
+         row_number() OVER (PARTITION BY gvkey, year(datadate) ORDER BY datadate DESC, popsrc ASC NULLS LAST) AS rn
+  FROM reports WHERE datadate BETWEEN DATE '1960-01-01' AND DATE '2024-06-30'
+),
+with_be AS (
+  SELECT *, """ + BOOK_EQUITY_SQL_EXPR + """ AS be FROM kept WHERE rn = 1
+),
+accounts AS (
+  SELECT a.gvkey, a.datadate, a.year, a.seq, a.ceq, a."at", a.lt, a.txditc, a.txdb, a.itcb, a.pstkrv, a.pstkl,
+         a.pstk, a.capx, a.oancf, a.sale, a.cogs, a.xint, a.xsga, a.be,
+         CASE WHEN a.sale IS NOT NULL AND a.be IS NOT NULL
+              THEN (a.sale - coalesce(a.cogs, 0) - coalesce(a.xsga, 0) - coalesce(a.xint, 0)) / a.be END AS op,
+         p."at" AS at_lag,
+         CASE WHEN p."at" > 0 THEN a."at" / p."at" - 1 END AS inv
+  FROM with_be a LEFT JOIN with_be p ON p.gvkey = a.gvkey AND p.year = a.year - 1
+)"""
+
+COMPUSTAT_ANNUAL_SQL = "WITH " + ANNUAL_ACCOUNTS_CTES + "\nSELECT * FROM accounts"
+
+ASSET_GROWTH_SQL = "WITH " + ANNUAL_ACCOUNTS_CTES + '\nSELECT gvkey, year, "at", at_lag, inv FROM accounts'
+
+BOOK_EQUITY_SQL = "WITH " + STANDARD_REPORTS_CTE + """,
+one AS (
+  SELECT *, row_number() OVER (PARTITION BY gvkey, datadate ORDER BY popsrc ASC NULLS LAST) AS rn FROM reports
+)
+SELECT gvkey, datadate, """ + BOOK_EQUITY_SQL_EXPR + """ AS be FROM one WHERE rn = 1"""
+
+LEGACY_ACCOUNTS_CTES = """
+legacy_reports AS (
+  SELECT DISTINCT gvkey, datadate, seq, txditc, pstkrv, pstkl, pstk FROM funda
+  WHERE indfmt = 'INDL' AND datafmt = 'STD' AND consol = 'C' AND popsrc = 'D' AND datadate >= DATE '1959-01-01'
+),
+legacy_accounts AS (
+  SELECT gvkey, datadate, CAST(year(datadate) AS INTEGER) AS year,
+         CASE WHEN seq + coalesce(txditc, 0) - coalesce(pstkrv, pstkl, pstk, 0) > 0
+              THEN seq + coalesce(txditc, 0) - coalesce(pstkrv, pstkl, pstk, 0) END AS be,
+         CAST(row_number() OVER (PARTITION BY gvkey ORDER BY datadate) - 1 AS INTEGER) AS count
+  FROM legacy_reports
+),
+links_b AS (
+  SELECT gvkey, lpermno AS permno, linkdt, linkenddt FROM ccmxpf_linktable
+  WHERE linktype LIKE 'L%' AND linkprim IN ('P', 'C') AND lpermno IS NOT NULL
+),
+linked_reports AS (
+  SELECT r.gvkey, k.permno, r.datadate, make_date(year(r.datadate) + 1, 6, 30) AS jdate, r.be, r.count
+  FROM legacy_accounts r JOIN links_b k ON k.gvkey = r.gvkey
+   AND make_date(year(r.datadate) + 1, 6, 30) >= k.linkdt
+   AND (k.linkenddt IS NULL OR make_date(year(r.datadate) + 1, 6, 30) <= k.linkenddt)
+)"""
+
+COMPUSTAT_ANNUAL_LEGACY_SQL = "WITH " + LEGACY_ACCOUNTS_CTES + "\nSELECT * FROM legacy_accounts"
+LINKED_REPORTS_LEGACY_SQL = "WITH " + LEGACY_ACCOUNTS_CTES + "\nSELECT * FROM linked_reports"

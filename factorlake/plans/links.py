@@ -28,3 +28,9 @@ def primary_links(links: DataFrame, method: str = "A", as_of=None) -> DataFrame:
 
 def primary_links_job(spark: SparkSession, root: str, method: str = "A") -> DataFrame:
     return primary_links(RawTables(spark, root).ccmxpf_linktable, method)
+
+
+# Reference SQL (DuckDB) of method A's primary links, for the tests.
+PRIMARY_LINKS_SQL = """
+SELECT gvkey, lpermno AS permno, linktype, linkprim, linkdt, linkenddt FROM ccmxpf_linktable
+WHERE linkprim IN ('P', 'C') AND lpermno IS NOT NULL AND linktype IN ('LU', 'LC')"""

@@ -22,7 +22,9 @@ from factorlake.plans.fundamentals import annual_accounts
 from factorlake.plans.panels import crsp_monthly_panel
 from factorlake.sources.raw import RawTables
 
-NYSE = F.col("exchange") == "NYSE"
+def nyse():
+    """Rows of NYSE securities: the breakpoint universe."""
+    return F.col("exchange") == "NYSE"
 MAX_AGE_MONTHS = 12
 
 
@@ -67,7 +69,7 @@ def monthly_sort_inputs(panel: DataFrame, accounts: DataFrame, max_age: int = MA
 def quintile_breakpoints(inputs: DataFrame, n: int = 5) -> DataFrame:
     """Monthly NYSE edges of me and bm at i/n for i = 1..n-1, in long form."""
     probs = [i / n for i in range(1, n)]
-    bps = breakpoints(inputs, ["date"], {"me": ("me", probs), "bm": ("bm", probs)}, NYSE)
+    bps = breakpoints(inputs, ["date"], {"me": ("me", probs), "bm": ("bm", probs)}, nyse())
     long = bps.select(
         "date",
         F.inline(F.array(
@@ -86,9 +88,9 @@ def value_premium_cells(inputs: DataFrame, n: int = 5, dependent: bool = False)
     size = {"portfolio_me": ("me", probs)}
     value = {"portfolio_bm": ("bm", probs)}
     if dependent:
-        labelled = dependent_sort(inputs, ["date"], size, value, universe=NYSE, quantile_style=True)
+        labelled = dependent_sort(inputs, ["date"], size, value, universe=nyse(), quantile_style=True)
     else:
-        labelled = independent_sort(inputs, ["date"], {**value, **size}, universe=NYSE, quantile_style=True)
+        labelled = independent_sort(inputs, ["date"], {**value, **size}, universe=nyse(), quantile_style=True)
     labelled = labelled.where(F.col("portfolio_bm").isNotNull() & F.col("portfolio_me").isNotNull())
     cells = weighted_returns(labelled, ["date", "portfolio_bm", "portfolio_me"], "ret_excess", "mktcap_lag", with_count=False)
     return cells.select("date", "portfolio_bm", "portfolio_me", "ret")
@@ -102,7 +104,7 @@ def value_premium(cells: DataFrame) -> DataFrame:
 
 def single_sort_returns(rows: DataFrame, value: str, label: str, n: int, weight: str = "mktcap_lag") -> DataFrame:
     """One-variable NYSE quantile sort per month: value-weighted return and row count per label."""
-    labelled = independent_sort(rows, ["date"], {label: (value, quantile_probabilities(n))}, universe=NYSE, quantile_style=True)
+    labelled = independent_sort(rows, ["date"], {label: (value, quantile_probabilities(n))}, universe=nyse(), quantile_style=True)
     labelled = labelled.where(F.col(label).isNotNull())
     return weighted_returns(labelled, ["date", label], "ret_excess", weight)
 

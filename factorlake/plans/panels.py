@@ -193,3 +193,103 @@ def sample_universe_monthly(
     export_csv(pairs.select("permno").distinct(), f"{target}/permnos")
     export_csv(pairs, f"{target}/security_months")
     return pairs
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+# Independent statements of the panels over the raw tables registered as
+# views under their own names; the tests compare the Spark plans with them.
+
+SCREENED_HISTORY_SQL = """
+screened AS (
+  SELECT * FROM stksecurityinfohist
+  WHERE sharetype = 'NS' AND securitytype = 'EQTY' AND securitysubtype = 'COM' AND usincflg = 'Y'
+    AND issuertype IN ('ACOR', 'CORP') AND primaryexch IN ('N', 'A', 'Q')
+    AND conditionaltype IN ('RW', 'NW') AND tradingstatusflg = 'A'
+)"""
+
+EXCHANGE_SQL = "CASE primaryexch WHEN 'N' THEN 'NYSE' WHEN 'A' THEN 'AMEX' WHEN 'Q' THEN 'NASDAQ' ELSE 'Other' END"
+
+INDUSTRY_SQL = """CASE
+  WHEN siccd BETWEEN 1 AND 999 THEN 'Agriculture' WHEN siccd BETWEEN 1000 AND 1499 THEN 'Mining'
+  WHEN siccd BETWEEN 1500 AND 1799 THEN 'Construction' WHEN siccd BETWEEN 2000 AND 3999 THEN 'Manufacturing'
+  WHEN siccd BETWEEN 4000 AND 4899 THEN 'Transportation' WHEN siccd BETWEEN 4900 AND 4999 THEN 'Utilities'
+  WHEN siccd BETWEEN 5000 AND 5199 THEN 'Wholesale' WHEN siccd BETWEEN 5200 AND 5999 THEN 'Retail'
+  WHEN siccd BETWEEN 6000 AND 6799 THEN 'Finance' WHEN siccd BETWEEN 7000 AND 8999 THEN 'Services'
+  WHEN siccd BETWEEN 9000 AND 9999 THEN 'Public' ELSE 'Missing' END"""
+
+# The monthly panel as CTEs; the last one, ``panel``, is the result.
+MONTHLY_PANEL_CTES = SCREENED_HISTORY_SQL + """,
+stocks AS (
+  SELECT DISTINCT permno, mthcaldt, mthret, mthprc, shrout FROM msf_v2
+  WHERE mthcaldt BETWEEN DATE '1960-01-01' AND DATE '2024-06-30'
+),
+matched AS (
+  SELECT s.*, h.siccd, h.primaryexch,
+         row_number() OVER (PARTITION BY s.permno, s.mthcaldt ORDER BY h.secinfostartdt DESC, h.secinfoenddt DESC) AS rn
+  FROM stocks s JOIN screened h ON s.permno = h.permno AND s.mthcaldt BETWEEN h.secinfostartdt AND h.secinfoenddt
+),
+base AS (
+  SELECT permno, CAST(date_trunc('month', mthcaldt) AS DATE) AS date, siccd, primaryexch, mthret AS ret,
+         shrout * 1000.0 AS shrout, mthprc AS altprc,
+         CASE WHEN shrout * 1000.0 * mthprc / 1e6 <> 0 THEN shrout * 1000.0 * mthprc / 1e6 END AS mktcap
+  FROM matched WHERE rn = 1
+),
+rf_monthly AS (
+  SELECT CAST(strptime(period, '%Y-%m') AS DATE) AS date, rf / 100.0 AS rf FROM ff_monthly_raw
+),
+cleaned AS (
+  SELECT b.*, l.mktcap AS mktcap_lag,
+         CASE WHEN b.ret - r.rf < -1 THEN -1.0 ELSE b.ret - r.rf END AS ret_excess
+  FROM base b
+  LEFT JOIN base l ON l.permno = b.permno AND l.date = CAST(b.date - INTERVAL 1 MONTH AS DATE)
+  LEFT JOIN rf_monthly r ON r.date = b.date
+),
+links_a AS (
+  SELECT gvkey, lpermno AS permno, linkdt, linkenddt FROM ccmxpf_linktable
+  WHERE linktype IN ('LU', 'LC') AND linkprim IN ('P', 'C') AND lpermno IS NOT NULL AND gvkey IS NOT NULL
+),
+linked AS (
+  SELECT c.*, k.gvkey,
+         row_number() OVER (PARTITION BY c.permno, c.date ORDER BY k.linkdt DESC NULLS LAST, k.gvkey ASC NULLS LAST) AS rn
+  FROM cleaned c
+  LEFT JOIN links_a k ON k.permno = c.permno AND c.date >= k.linkdt AND (k.linkenddt IS NULL OR c.date <= k.linkenddt)
+  WHERE c.ret_excess IS NOT NULL AND c.mktcap IS NOT NULL AND c.mktcap_lag IS NOT NULL
+),
+panel AS (
+  SELECT permno, date, gvkey, siccd, primaryexch, """ + EXCHANGE_SQL + """ AS exchange,
+         """ + INDUSTRY_SQL + """ AS industry,
+         ret, shrout, altprc, mktcap, mktcap_lag, ret_excess
+  FROM linked WHERE rn = 1
+)"""
+
+CRSP_MONTHLY_PANEL_SQL = "WITH " + MONTHLY_PANEL_CTES + "\nSELECT * FROM panel"
+
+DAILY_PANEL_CTES = SCREENED_HISTORY_SQL + """,
+days AS (
+  SELECT DISTINCT d.permno, d.dlycaldt, d.dlyret FROM dsf_v2 d
+  WHERE d.dlyret IS NOT NULL AND d.dlycaldt BETWEEN DATE '1960-01-01' AND DATE '2024-06-30'
+    AND EXISTS (SELECT 1 FROM screened h WHERE h.permno = d.permno AND d.dlycaldt BETWEEN h.secinfostartdt AND h.secinfoenddt)
+),
+daily AS (
+  SELECT d.permno, d.dlycaldt AS date,
+         CASE WHEN d.dlyret - f.rf / 100.0 < -1 THEN -1.0 ELSE d.dlyret - f.rf / 100.0 END AS ret_excess
+  FROM days d LEFT JOIN ff_daily_raw f ON f.date = d.dlycaldt
+)"""
+
+CRSP_DAILY_PANEL_SQL = "WITH " + DAILY_PANEL_CTES + "\nSELECT * FROM daily"
+
+COMMON_STOCK_HISTORY_SQL = "WITH " + SCREENED_HISTORY_SQL + """
+SELECT permno, secinfostartdt, secinfoenddt, siccd, primaryexch, """ + EXCHANGE_SQL + """ AS exchange,
+       """ + INDUSTRY_SQL + """ AS industry
+FROM screened"""
+
+
+def _universe_sql(table: str, date: str) -> str:
+    return "WITH " + SCREENED_HISTORY_SQL + f"""
+SELECT DISTINCT s.permno, last_day(s.{date}) AS date FROM {table} s
+WHERE s.{date} BETWEEN DATE '2014-01-01' AND DATE '2024-06-30'
+  AND EXISTS (SELECT 1 FROM screened h WHERE h.permno = s.permno AND s.{date} BETWEEN h.secinfostartdt AND h.secinfoenddt)"""
+
+
+SECURITY_MONTHS_SQL = _universe_sql("dsf_v2", "dlycaldt")
+SAMPLE_UNIVERSE_MONTHLY_SQL = _universe_sql("msf_v2", "mthcaldt")
