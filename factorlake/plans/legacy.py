@@ -23,7 +23,7 @@ from factorlake.functions.measures import market_equity_legacy
 from factorlake.operators.aggregates import pivot_cells
 from factorlake.operators.intervals import interval_join
 from factorlake.operators.portfolios import assign_from_edges, attach_breakpoints, breakpoints
-from factorlake.plans.fundamentals import legacy_accounts, link_legacy_reports
+from factorlake.plans.fundamentals import LEGACY_ACCOUNTS_CTES, legacy_accounts, link_legacy_reports
 from factorlake.plans.links import primary_links
 from factorlake.sources.raw import RawTables
 
@@ -126,6 +126,19 @@ def june_sort_inputs(panel: DataFrame, linked_reports: DataFrame) -> DataFrame:
     return rows.select("permno", "gvkey", "jdate", "exchcd", "shrcd", "me", "dec_me", "be", "count", "beme")
 
 
+# Letters of the size (small, big) and value (low, medium, high) buckets, in label order.
+SIZE_LETTERS = ["S", "B"]
+VALUE_LETTERS = ["L", "M", "H"]
+
+
+def letter(label, letters) -> "F.Column":
+    """The letter of an integer label 1..len(letters); NULL for a NULL label."""
+    expr = F
+    for i, name in enumerate(letters, start=1):
+        expr = expr.when(label == i, F.lit(name))
+    return expr
+
+
 def legacy_assignments(inputs: DataFrame) -> DataFrame:
     """June size (S/B) and value (L/M/H) letters on NYSE breakpoints; ties go to the lower bucket."""
     eligible = (F.col("beme") > 0) & (F.col("me") > 0) & (F.col("count") >= 1)
@@ -138,8 +151,8 @@ def legacy_assignments(inputs: DataFrame) -> DataFrame:
     size_label = assign_from_edges(F.col("me"), F.col("__sz"), upper_ties=False)
     value_label = assign_from_edges(F.col("beme"), F.col("__bm"), upper_ties=False)
     rows = rows.withColumns({
-        "szport": F.when(pos, F.element_at(F.array(F.lit("S"), F.lit("B")), size_label)),
-        "bmport": F.when(pos & (F.col("beme") >= 0), F.element_at(F.array(F.lit("L"), F.lit("M"), F.lit("H")), value_label)),
+        "szport": F.when(pos, letter(size_label, SIZE_LETTERS)),
+        "bmport": F.when(pos & (F.col("beme") >= 0), letter(value_label, VALUE_LETTERS)),
     })
     rows = rows.withColumn("nonmissport", F.when(F.col("bmport").isNotNull(), 1).otherwise(0).cast("int"))
     return rows.select("permno", "jdate", "gvkey", "szport", "bmport", "posbm", "nonmissport")
@@ -239,3 +252,128 @@ def ff3_factors_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 def legacy_firm_counts(spark: SparkSession, root: str) -> DataFrame:
     return legacy_count_table(_held(spark, root))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+LEGACY_PANEL_CTES = """
+lstocks AS (
+  SELECT DISTINCT permno, permco, date, ret, retx, shrout, prc FROM msf
+  WHERE date BETWEEN DATE '1959-01-01' AND DATE '2024-06-30'
+),
+lnames AS (SELECT * FROM msenames WHERE exchcd BETWEEN 1 AND 3 AND shrcd IN (10, 11)),
+lmatched AS (
+  SELECT s.*, n.shrcd, n.exchcd,
+         row_number() OVER (PARTITION BY s.permno, s.date ORDER BY n.namedt DESC, n.nameendt DESC) AS rn
+  FROM lstocks s JOIN lnames n ON n.permno = s.permno AND s.date BETWEEN n.namedt AND n.nameendt
+),
+ladj AS (
+  SELECT m.permno, m.permco, m.date, m.retx, m.shrcd, m.exchcd, last_day(m.date) AS jdate,
+         (1 + coalesce(m.ret, 0)) * (1 + coalesce(d.dlret, 0)) - 1 AS retadj, abs(m.prc) * m.shrout AS me0
+  FROM lmatched m LEFT JOIN msedelist d ON d.permno = m.permno AND last_day(d.dlstdt) = last_day(m.date)
+  WHERE m.rn = 1
+),
+lgroups AS (SELECT permco, jdate, max(me0) AS mx, sum(me0) AS sm FROM ladj GROUP BY permco, jdate),
+lcons AS (
+  SELECT a.*, coalesce(g.sm, 0) AS me FROM ladj a JOIN lgroups g USING (permco, jdate)
+  WHERE a.me0 = g.mx OR g.mx IS NULL
+),
+lcal AS (
+  SELECT *, CAST(year(jdate - INTERVAL 6 MONTH) AS INTEGER) AS ffyear,
+         CAST(month(jdate - INTERVAL 6 MONTH) AS INTEGER) AS ffmonth,
+         CASE WHEN retx IS NOT NULL THEN product(1 + retx) OVER (
+           PARTITION BY permno, year(jdate - INTERVAL 6 MONTH) ORDER BY date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumretx,
+         CASE WHEN row_number() OVER (PARTITION BY permno ORDER BY date) = 1 THEN me / nullif(1 + retx, 0)
+              ELSE lag(me) OVER (PARTITION BY permno ORDER BY date) END AS lme
+  FROM lcons
+),
+lpanel AS (
+  SELECT permno, date, jdate, shrcd, exchcd, ffyear, ffmonth, retadj, me,
+         CASE WHEN ffmonth = 1 THEN lme
+              ELSE max(CASE WHEN ffmonth = 1 THEN lme END) OVER (PARTITION BY permno, ffyear)
+                   * lag(cumretx) OVER (PARTITION BY permno ORDER BY date) END AS wt,
+         cumretx, lme
+  FROM lcal
+)"""
+
+LEGACY_SORT_CTES = LEGACY_PANEL_CTES + ",\n" + LEGACY_ACCOUNTS_CTES + """,
+ljune AS (SELECT permno, jdate, exchcd, shrcd, me FROM lpanel WHERE month(jdate) = 6),
+ldec AS (SELECT permno, year(jdate) + 1 AS yr, me AS dec_me FROM lpanel WHERE month(jdate) = 12),
+ljv AS (
+  SELECT j.permno, r.gvkey, j.jdate, j.exchcd, j.shrcd, j.me, d.dec_me, r.be, r.count,
+         r.be * 1000.0 / nullif(d.dec_me, 0) AS beme
+  FROM ljune j JOIN ldec d ON d.permno = j.permno AND d.yr = year(j.jdate)
+  JOIN linked_reports r ON r.permno = j.permno AND r.jdate = j.jdate
+),
+lelig AS (SELECT *, CASE WHEN beme > 0 AND me > 0 AND count >= 1 THEN 1 ELSE 0 END AS posbm FROM ljv),
+lbp AS (
+  SELECT jdate, quantile_cont(me, 0.5) AS sz50, quantile_cont(beme, 0.3) AS bm30, quantile_cont(beme, 0.7) AS bm70
+  FROM lelig WHERE exchcd = 1 AND posbm = 1 GROUP BY jdate
+),
+lassign AS (
+  SELECT e.permno, e.jdate, e.gvkey,
+         CASE WHEN e.posbm = 1 AND b.sz50 IS NOT NULL THEN CASE WHEN e.me <= b.sz50 THEN 'S' ELSE 'B' END END AS szport,
+         CASE WHEN e.posbm = 1 AND b.bm30 IS NOT NULL THEN
+           CASE WHEN e.beme <= b.bm30 THEN 'L' WHEN e.beme <= b.bm70 THEN 'M' ELSE 'H' END END AS bmport,
+         CAST(e.posbm AS INTEGER) AS posbm
+  FROM lelig e LEFT JOIN lbp b USING (jdate)
+),
+lassigned AS (SELECT *, CAST(CASE WHEN bmport IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS nonmissport FROM lassign),
+lheld AS (
+  SELECT p.jdate, p.retadj, p.wt, a.szport || a.bmport AS cell
+  FROM lpanel p JOIN lassigned a ON a.permno = p.permno AND year(a.jdate) = p.ffyear
+  WHERE p.wt > 0 AND a.posbm = 1 AND a.nonmissport = 1 AND p.shrcd IN (10, 11)
+),
+lcells AS (
+  SELECT jdate, cell,
+         sum(retadj * wt) FILTER (WHERE retadj IS NOT NULL AND wt IS NOT NULL)
+           / nullif(sum(wt) FILTER (WHERE retadj IS NOT NULL AND wt IS NOT NULL), 0) AS vw,
+         count(retadj) AS n
+  FROM lheld GROUP BY jdate, cell
+),
+lwide AS (
+  SELECT jdate AS date,
+         max(vw) FILTER (WHERE cell = 'BH') AS BH, max(vw) FILTER (WHERE cell = 'BL') AS BL,
+         max(vw) FILTER (WHERE cell = 'BM') AS BM, max(vw) FILTER (WHERE cell = 'SH') AS SH,
+         max(vw) FILTER (WHERE cell = 'SL') AS SL, max(vw) FILTER (WHERE cell = 'SM') AS SM,
+         max(n) FILTER (WHERE cell = 'BH') AS nBH, max(n) FILTER (WHERE cell = 'BL') AS nBL,
+         max(n) FILTER (WHERE cell = 'BM') AS nBM, max(n) FILTER (WHERE cell = 'SH') AS nSH,
+         max(n) FILTER (WHERE cell = 'SL') AS nSL, max(n) FILTER (WHERE cell = 'SM') AS nSM
+  FROM lcells GROUP BY jdate
+)"""
+
+CRSP_MONTHLY_LEGACY_SQL = "WITH " + LEGACY_PANEL_CTES + """
+SELECT permno, date, jdate, shrcd, exchcd, ffyear, ffmonth, retadj, me, wt, cumretx FROM lpanel"""
+
+BUY_AND_HOLD_WEIGHTS_SQL = "WITH " + LEGACY_PANEL_CTES + "\nSELECT permno, jdate, ffyear, ffmonth, lme, wt FROM lpanel"
+
+LEGACY_JUNE_SORT_VARIABLES_SQL = "WITH " + LEGACY_SORT_CTES + "\nSELECT * FROM ljv"
+
+LEGACY_PORTFOLIO_ASSIGNMENTS_SQL = "WITH " + LEGACY_SORT_CTES + """
+SELECT permno, jdate, gvkey, szport, bmport, posbm, nonmissport FROM lassigned"""
+
+FF3_FACTORS_LEGACY_SQL = "WITH " + LEGACY_SORT_CTES + """
+SELECT date, BH, BL, BM, SH, SL, SM, (SH + BH) / 2 AS WH, (SL + BL) / 2 AS WL,
+       (SH + BH) / 2 - (SL + BL) / 2 AS WHML, (BL + BM + BH) / 3 AS WB, (SL + SM + SH) / 3 AS WS,
+       (SL + SM + SH) / 3 - (BL + BM + BH) / 3 AS WSMB
+FROM lwide"""
+
+LEGACY_FIRM_COUNTS_SQL = "WITH " + LEGACY_SORT_CTES + """
+SELECT date, nBH AS BH, nBL AS BL, nBM AS BM, nSH AS SH, nSL AS SL, nSM AS SM,
+       nSH + nBH AS H, nSL + nBL AS L, nSH + nBH + nSL + nBL AS HML,
+       nBL + nBM + nBH AS B, nSL + nSM + nSH AS S,
+       nSL + nSM + nSH + nBL + nBM + nBH AS SMB, nSL + nSM + nSH + nBL + nBM + nBH AS TOTAL
+FROM lwide"""
+
+DELISTING_ADJUSTED_RETURNS_SQL = """
+WITH m AS (SELECT DISTINCT permno, date, ret FROM msf)
+SELECT m.permno, last_day(m.date) AS jdate, m.ret, d.dlret,
+       (1 + coalesce(m.ret, 0)) * (1 + coalesce(d.dlret, 0)) - 1 AS retadj
+FROM m LEFT JOIN msedelist d ON d.permno = m.permno AND last_day(d.dlstdt) = last_day(m.date)"""
+
+COMPANY_MARKET_EQUITY_SQL = """
+WITH m AS (SELECT DISTINCT permno, permco, last_day(date) AS jdate, abs(prc) * shrout AS me FROM msf),
+g AS (SELECT permco, jdate, max(me) AS mx, sum(me) AS sm FROM m GROUP BY permco, jdate)
+SELECT m.permno, m.permco, m.jdate, coalesce(g.sm, 0) AS me
+FROM m JOIN g USING (permco, jdate) WHERE m.me = g.mx OR g.mx IS NULL"""
