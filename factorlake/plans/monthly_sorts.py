@@ -18,8 +18,8 @@ from factorlake.functions.dates import month_start
 from factorlake.operators.aggregates import extreme_spread, weighted_returns
 from factorlake.operators.portfolios import breakpoints, dependent_sort, independent_sort, quantile_probabilities
 from factorlake.operators.windows import monthly_lag
-from factorlake.plans.fundamentals import annual_accounts
-from factorlake.plans.panels import crsp_monthly_panel
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
+from factorlake.plans.panels import MONTHLY_PANEL_CTES, crsp_monthly_panel
 from factorlake.sources.raw import RawTables
 
 def nyse():
@@ -154,3 +154,110 @@ def bm_quintile_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def industry_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
     return industry_cell_returns(crsp_monthly_panel(spark, root))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+
+MONTHLY_SORT_CTES = MONTHLY_PANEL_CTES + ",\n" + ANNUAL_ACCOUNTS_CTES + """,
+bm_stamps AS (
+  SELECT p.permno, p.gvkey, CAST(p.date + INTERVAL 6 MONTH AS DATE) AS stamp, a.be / p.mktcap AS bm
+  FROM panel p JOIN accounts a ON a.gvkey = p.gvkey AND CAST(date_trunc('month', a.datadate) AS DATE) = p.date
+  WHERE a.be IS NOT NULL AND a.be / p.mktcap IS NOT NULL
+),
+latest_stamp AS (
+  SELECT p.permno, p.date, s.stamp, s.bm,
+         row_number() OVER (PARTITION BY p.permno, p.date ORDER BY s.stamp DESC) AS rn
+  FROM panel p JOIN bm_stamps s ON s.permno = p.permno AND s.gvkey = p.gvkey AND s.stamp <= p.date
+),
+msv AS (
+  SELECT p.permno, p.date, p.exchange, p.ret_excess, p.mktcap_lag, l.mktcap AS me, s.bm
+  FROM panel p
+  JOIN panel l ON l.permno = p.permno AND l.date = CAST(p.date - INTERVAL 1 MONTH AS DATE)
+  JOIN latest_stamp s ON s.permno = p.permno AND s.date = p.date AND s.rn = 1
+  WHERE s.stamp > CAST(p.date - INTERVAL 12 MONTH AS DATE)
+    AND l.mktcap IS NOT NULL AND s.bm IS NOT NULL AND p.ret_excess IS NOT NULL
+),
+edges5 AS (
+  SELECT date,
+         list_sort(list_distinct(quantile_cont(me, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS me_edges,
+         list_sort(list_distinct(quantile_cont(bm, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS bm_edges
+  FROM msv WHERE exchange = 'NYSE' GROUP BY date
+),
+ind5 AS (
+  SELECT m.*,
+         CASE WHEN len(e.me_edges) >= 2 THEN
+           1 + len(list_filter(list_slice(e.me_edges, 2, len(e.me_edges) - 1), x -> m.me >= x)) END AS portfolio_me,
+         CASE WHEN len(e.bm_edges) >= 2 THEN
+           1 + len(list_filter(list_slice(e.bm_edges, 2, len(e.bm_edges) - 1), x -> m.bm >= x)) END AS portfolio_bm
+  FROM msv m JOIN edges5 e USING (date)
+),
+dep_edges AS (
+  SELECT date, portfolio_me,
+         list_sort(list_distinct(quantile_cont(bm, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS bm_edges
+  FROM ind5 WHERE exchange = 'NYSE' AND portfolio_me IS NOT NULL GROUP BY date, portfolio_me
+),
+dep5 AS (
+  SELECT i.date, i.ret_excess, i.mktcap_lag, i.portfolio_me,
+         CASE WHEN len(e.bm_edges) >= 2 THEN
+           1 + len(list_filter(list_slice(e.bm_edges, 2, len(e.bm_edges) - 1), x -> i.bm >= x)) END AS portfolio_bm
+  FROM ind5 i JOIN dep_edges e USING (date, portfolio_me)
+),
+cells_ind AS (
+  SELECT date, CAST(portfolio_bm AS INTEGER) AS portfolio_bm, CAST(portfolio_me AS INTEGER) AS portfolio_me,
+         sum(ret_excess * mktcap_lag) / nullif(sum(mktcap_lag), 0) AS ret
+  FROM ind5 WHERE portfolio_bm IS NOT NULL AND portfolio_me IS NOT NULL GROUP BY ALL
+),
+cells_dep AS (
+  SELECT date, CAST(portfolio_bm AS INTEGER) AS portfolio_bm, CAST(portfolio_me AS INTEGER) AS portfolio_me,
+         sum(ret_excess * mktcap_lag) / nullif(sum(mktcap_lag), 0) AS ret
+  FROM dep5 WHERE portfolio_bm IS NOT NULL AND portfolio_me IS NOT NULL GROUP BY ALL
+)"""
+
+MONTHLY_SORT_VARIABLES_SQL = "WITH " + MONTHLY_SORT_CTES + "\nSELECT * FROM msv"
+
+MONTHLY_QUINTILE_BREAKPOINTS_SQL = "WITH " + MONTHLY_SORT_CTES + """,
+q AS (
+  SELECT date, quantile_cont(me, [0.2, 0.4, 0.6, 0.8]) AS me_q, quantile_cont(bm, [0.2, 0.4, 0.6, 0.8]) AS bm_q
+  FROM msv WHERE exchange = 'NYSE' GROUP BY date
+)
+SELECT date, 'me' AS variable, CAST(i AS INTEGER) AS i, me_q[i] AS edge FROM q, range(1, 5) t(i)
+UNION ALL
+SELECT date, 'bm', CAST(i AS INTEGER), bm_q[i] FROM q, range(1, 5) t(i)"""
+
+VALUE_PREMIUM_CELLS_INDEPENDENT_SQL = "WITH " + MONTHLY_SORT_CTES + "\nSELECT * FROM cells_ind"
+VALUE_PREMIUM_CELLS_DEPENDENT_SQL = "WITH " + MONTHLY_SORT_CTES + "\nSELECT * FROM cells_dep"
+
+
+def _premium_sql(cells: str) -> str:
+    return "WITH " + MONTHLY_SORT_CTES + f""",
+by_bm AS (SELECT date, portfolio_bm, avg(ret) AS r FROM {cells} GROUP BY date, portfolio_bm),
+spread AS (SELECT date, arg_max(r, portfolio_bm) - arg_min(r, portfolio_bm) AS premium FROM by_bm GROUP BY date)
+SELECT avg(premium) AS value_premium FROM spread"""
+
+
+VALUE_PREMIUM_INDEPENDENT_SQL = _premium_sql("cells_ind")
+VALUE_PREMIUM_DEPENDENT_SQL = _premium_sql("cells_dep")
+
+BM_QUINTILE_RETURNS_SQL = "WITH " + MONTHLY_SORT_CTES + """
+SELECT date, CAST(portfolio_bm AS INTEGER) AS portfolio_bm,
+       sum(ret_excess * mktcap_lag) / nullif(sum(mktcap_lag), 0) AS ret, count(*) AS n
+FROM ind5 WHERE portfolio_bm IS NOT NULL GROUP BY date, portfolio_bm"""
+
+SIZE_DECILE_RETURNS_SQL = "WITH " + MONTHLY_PANEL_CTES + """,
+dec_edges AS (
+  SELECT date, list_sort(list_distinct(quantile_cont(mktcap_lag,
+           [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS e
+  FROM panel WHERE exchange = 'NYSE' GROUP BY date
+),
+deciles AS (
+  SELECT p.date, p.ret_excess, p.mktcap_lag,
+         CASE WHEN len(d.e) >= 2 THEN 1 + len(list_filter(list_slice(d.e, 2, len(d.e) - 1), x -> p.mktcap_lag >= x)) END AS portfolio
+  FROM panel p JOIN dec_edges d USING (date)
+)
+SELECT date, CAST(portfolio AS INTEGER) AS portfolio,
+       sum(ret_excess * mktcap_lag) / nullif(sum(mktcap_lag), 0) AS ret, count(*) AS n
+FROM deciles WHERE portfolio IS NOT NULL GROUP BY date, portfolio"""
+
+INDUSTRY_PORTFOLIO_RETURNS_SQL = "WITH " + MONTHLY_PANEL_CTES + """
+SELECT date, industry, sum(ret_excess * mktcap_lag) / nullif(sum(mktcap_lag), 0) AS ret, count(*) AS n
+FROM panel GROUP BY date, industry"""
