@@ -186,9 +186,9 @@ edges5 AS (
 ind5 AS (
   SELECT m.*,
          CASE WHEN len(e.me_edges) >= 2 THEN
-           1 + len(list_filter(list_slice(e.me_edges, 2, len(e.me_edges) - 1), x -> m.me >= x)) END AS portfolio_me,
+           1 + len(list_filter(list_slice(e.me_edges, 2, len(e.me_edges) - 1), lambda x: m.me >= x)) END AS portfolio_me,
          CASE WHEN len(e.bm_edges) >= 2 THEN
-           1 + len(list_filter(list_slice(e.bm_edges, 2, len(e.bm_edges) - 1), x -> m.bm >= x)) END AS portfolio_bm
+           1 + len(list_filter(list_slice(e.bm_edges, 2, len(e.bm_edges) - 1), lambda x: m.bm >= x)) END AS portfolio_bm
   FROM msv m JOIN edges5 e USING (date)
 ),
 dep_edges AS (
@@ -199,7 +199,7 @@ dep_edges AS (
 dep5 AS (
   SELECT i.date, i.ret_excess, i.mktcap_lag, i.portfolio_me,
          CASE WHEN len(e.bm_edges) >= 2 THEN
-           1 + len(list_filter(list_slice(e.bm_edges, 2, len(e.bm_edges) - 1), x -> i.bm >= x)) END AS portfolio_bm
+           1 + len(list_filter(list_slice(e.bm_edges, 2, len(e.bm_edges) - 1), lambda x: i.bm >= x)) END AS portfolio_bm
   FROM ind5 i JOIN dep_edges e USING (date, portfolio_me)
 ),
 cells_ind AS (
@@ -251,7 +251,7 @@ dec_edges AS (
 ),
 deciles AS (
   SELECT p.date, p.ret_excess, p.mktcap_lag,
-         CASE WHEN len(d.e) >= 2 THEN 1 + len(list_filter(list_slice(d.e, 2, len(d.e) - 1), x -> p.mktcap_lag >= x)) END AS portfolio
+         CASE WHEN len(d.e) >= 2 THEN 1 + len(list_filter(list_slice(d.e, 2, len(d.e) - 1), lambda x: p.mktcap_lag >= x)) END AS portfolio
   FROM panel p JOIN dec_edges d USING (date)
 )
 SELECT date, CAST(portfolio AS INTEGER) AS portfolio,
