@@ -312,6 +312,10 @@ factors5 AS (
 )"""
 
 
+# The WITH clause of the size-dependent five-factor statement, which also
+# holds the three-factor cells (``ff3_cells``); more CTEs can follow it.
+FF5_WITH_SQL = _ff5_sql(True)
+
 FF5_PORTFOLIO_RETURNS_SQL = _ff5_sql(True) + "\nSELECT * FROM cells5"
 FF5_FACTORS_SQL = _ff5_sql(True) + "\nSELECT * FROM factors5"
 FF5_FACTORS_INDEPENDENT_SQL = _ff5_sql(False) + "\nSELECT * FROM factors5"

@@ -264,7 +264,8 @@ panel AS (
 
 CRSP_MONTHLY_PANEL_SQL = "WITH " + MONTHLY_PANEL_CTES + "\nSELECT * FROM panel"
 
-DAILY_PANEL_CTES = SCREENED_HISTORY_SQL + """,
+# The daily panel over an already defined ``screened`` CTE; ``daily`` is the result.
+DAILY_ROWS_CTES = """
 days AS (
   SELECT DISTINCT d.permno, d.dlycaldt, d.dlyret FROM dsf_v2 d
   WHERE d.dlyret IS NOT NULL AND d.dlycaldt BETWEEN DATE '1960-01-01' AND DATE '2024-06-30'
@@ -276,6 +277,8 @@ daily AS (
   FROM days d LEFT JOIN ff_daily_raw f ON f.date = d.dlycaldt
 )"""
 
+DAILY_PANEL_CTES = SCREENED_HISTORY_SQL + ",\n" + DAILY_ROWS_CTES
+
 CRSP_DAILY_PANEL_SQL = "WITH " + DAILY_PANEL_CTES + "\nSELECT * FROM daily"
 
 COMMON_STOCK_HISTORY_SQL = "WITH " + SCREENED_HISTORY_SQL + """

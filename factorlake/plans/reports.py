@@ -19,12 +19,13 @@ from factorlake.functions.stats import correlation_p_value, ols_statistics, pear
 from factorlake.operators.aggregates import weighted_returns
 from factorlake.operators.intervals import interval_join
 from factorlake.operators.sets import stack
-from factorlake.plans.annual_sorts import ff3_factors, ff5_factors
-from factorlake.plans.fundamentals import annual_accounts
-from factorlake.plans.legacy import ff3_factors_legacy, legacy_common_stocks, legacy_panel
+from factorlake.plans.annual_sorts import FF5_WITH_SQL, ff3_factors, ff5_factors
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
+from factorlake.plans.legacy import LEGACY_PANEL_CTES, ff3_factors_legacy, legacy_common_stocks, legacy_panel
 from factorlake.plans.panels import (
-    PANEL_END,
-    PANEL_START,
+    DAILY_ROWS_CTES,
+    MONTHLY_PANEL_CTES,
+    SCREENED_HISTORY_SQL,
     crsp_daily_panel,
     crsp_monthly_panel,
     security_months,
@@ -259,3 +260,108 @@ def replication_check_legacy(spark: SparkSession, root: str, start="1970-01-01")
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = pairs.groupBy("factor").agg(F.count(F.when(both, F.lit(1))).alias("n"), pearson("x", "y").alias("r"))
     return stats.select("factor", "n", F.when(F.col("n") > 2, F.col("r")).alias("r"), correlation_p_value(F.col("r"), F.col("n")).alias("p"))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+# Independent statements over the raw tables registered as views under their
+# own names; the tests compare the Spark jobs with them.
+
+PANEL_WITH = "WITH " + MONTHLY_PANEL_CTES
+
+FORMATION_CALENDAR_SQL = PANEL_WITH + """
+SELECT DISTINCT date, make_date(year(date - INTERVAL 6 MONTH), 7, 1) AS sorting_date,
+       CAST(year(date - INTERVAL 6 MONTH) AS INTEGER) AS ffyear, CAST(month(date - INTERVAL 6 MONTH) AS INTEGER) AS ffmonth
+FROM panel"""
+
+DAILY_MARKET_EXCESS_RETURNS_SQL = PANEL_WITH + ",\n" + DAILY_ROWS_CTES + """
+SELECT d.date, sum(d.ret_excess * p.mktcap_lag) / nullif(sum(p.mktcap_lag), 0) AS ret, count(*) AS n
+FROM daily d JOIN panel p ON p.permno = d.permno AND p.date = CAST(date_trunc('month', d.date) AS DATE)
+WHERE d.ret_excess IS NOT NULL AND p.mktcap_lag IS NOT NULL
+GROUP BY d.date"""
+
+SECURITIES_PER_EXCHANGE_SQL = PANEL_WITH + "\nSELECT date, exchange, count(*) AS n FROM panel GROUP BY date, exchange"
+SECURITIES_PER_INDUSTRY_SQL = PANEL_WITH + "\nSELECT date, industry, count(*) AS n FROM panel GROUP BY date, industry"
+MARKET_CAP_BY_EXCHANGE_SQL = PANEL_WITH + "\nSELECT date, exchange, sum(mktcap) AS mktcap FROM panel GROUP BY date, exchange"
+DISTINCT_SECURITIES_SQL = PANEL_WITH + "\nSELECT count(DISTINCT permno) AS n FROM panel"
+
+BOOK_EQUITY_COVERAGE_SQL = PANEL_WITH + ",\n" + ANNUAL_ACCOUNTS_CTES + """,
+year_end AS (
+  SELECT permno, gvkey, exchange, CAST(year(date) AS INTEGER) AS year,
+         row_number() OVER (PARTITION BY permno, year(date) ORDER BY date DESC) AS rn
+  FROM panel
+)
+SELECT y.exchange, y.year,
+       count(DISTINCT CASE WHEN a.be IS NOT NULL THEN y.permno END) / count(DISTINCT y.permno) AS share
+FROM year_end y LEFT JOIN accounts a ON a.gvkey = y.gvkey AND a.year = y.year
+WHERE y.rn = 1 GROUP BY y.exchange, y.year"""
+
+
+def _universe_rows_sql(table: str, date: str) -> str:
+    return f"""
+  SELECT DISTINCT s.permno, last_day(s.{date}) AS date FROM {table} s
+  WHERE s.{date} BETWEEN DATE '2014-01-01' AND DATE '2024-06-30'
+    AND EXISTS (SELECT 1 FROM screened h WHERE h.permno = s.permno AND s.{date} BETWEEN h.secinfostartdt AND h.secinfoenddt)"""
+
+
+UNIVERSE_COUNTS_SQL = "WITH " + SCREENED_HISTORY_SQL + f""",
+monthly AS ({_universe_rows_sql("msf_v2", "mthcaldt")}),
+daily_months AS ({_universe_rows_sql("dsf_v2", "dlycaldt")})
+SELECT 'monthly' AS source, count(DISTINCT permno) AS n_securities, count(*) AS n_security_months FROM monthly
+UNION ALL
+SELECT 'daily', count(DISTINCT permno), count(*) FROM daily_months"""
+
+COMPARE_SAMPLES_SQL = PANEL_WITH + ",\n" + LEGACY_PANEL_CTES + """
+SELECT 'new' AS name, count(DISTINCT permno) AS n_securities FROM panel
+WHERE date BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'
+UNION ALL
+SELECT 'legacy_raw', count(DISTINCT s.permno) FROM msf s
+JOIN lnames n ON n.permno = s.permno AND s.date BETWEEN n.namedt AND n.nameendt
+WHERE last_day(s.date) BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'
+UNION ALL
+SELECT 'legacy', count(DISTINCT permno) FROM lpanel WHERE jdate BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'"""
+
+
+def _profile_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS "table", (SELECT count(*) FROM {table}) AS num_rows,
+       CAST((SELECT count(*) FROM duckdb_columns() WHERE table_name = '{table}') AS INTEGER) AS num_columns,
+       (SELECT string_agg(column_name, ', ' ORDER BY column_index) FROM duckdb_columns() WHERE table_name = '{table}')
+         AS column_names,
+       (SELECT count(*) FROM {table}) * (SELECT count(*) FROM duckdb_columns() WHERE table_name = '{table}') * 8
+         AS estimated_size_bytes"""
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL".join(_profile_sql(t) for t in sorted(SCHEMAS))
+
+# Rounded published/replicated pairs of both models, then Pearson r per factor.
+REPLICATION_PAIRS_CTES = FF5_WITH_SQL + """,
+ff3f AS (
+  SELECT date,
+         avg(ret) FILTER (WHERE portfolio_size = 1) - avg(ret) FILTER (WHERE portfolio_size = 2) AS smb,
+         avg(ret) FILTER (WHERE portfolio_bm = 3) - avg(ret) FILTER (WHERE portfolio_bm = 1) AS hml
+  FROM ff3_cells GROUP BY date
+),
+pub AS (
+  SELECT CAST(strptime(period, '%Y-%m') AS DATE) AS date, smb / 100.0 AS smb, hml / 100.0 AS hml,
+         rmw / 100.0 AS rmw, cma / 100.0 AS cma
+  FROM ff_monthly_raw
+  WHERE CAST(strptime(period, '%Y-%m') AS DATE) BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'
+),
+raw_pairs AS (
+  SELECT 'ff3' AS model, 'smb' AS factor, f.date, f.smb AS x, p.smb AS y FROM ff3f f JOIN pub p USING (date)
+  UNION ALL SELECT 'ff3', 'hml', f.date, f.hml, p.hml FROM ff3f f JOIN pub p USING (date)
+  UNION ALL SELECT 'ff5', 'smb', f.date, f.smb_replicated, p.smb FROM factors5 f JOIN pub p USING (date)
+  UNION ALL SELECT 'ff5', 'hml', f.date, f.hml_replicated, p.hml FROM factors5 f JOIN pub p USING (date)
+  UNION ALL SELECT 'ff5', 'rmw', f.date, f.rmw_replicated, p.rmw FROM factors5 f JOIN pub p USING (date)
+  UNION ALL SELECT 'ff5', 'cma', f.date, f.cma_replicated, p.cma FROM factors5 f JOIN pub p USING (date)
+),
+pairs AS (
+  SELECT model, factor, date, round_even(x * 10000, 0) / 10000 AS x, round_even(y * 10000, 0) / 10000 AS y
+  FROM raw_pairs
+)"""
+
+REPLICATION_CORRELATION_SQL = REPLICATION_PAIRS_CTES + """
+SELECT model, factor, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n,
+       CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+            THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS r
+FROM pairs GROUP BY model, factor"""

@@ -136,3 +136,54 @@ def cpi_monthly(spark: SparkSession, root: str, start=SERIES_START, end=SERIES_E
     """Price index keyed by month start, rebased so its last value in [start, end] is 1."""
     index = price_index_from_inflation(RawTables(spark, root).macro_raw, start, end)
     return rebase_to_latest(index, "date", "cpi")
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------
+# Independent statements of the normalised series over the raw tables,
+# registered as views under their own names; the tests compare with them.
+
+FF_MONTHLY_DATE_SQL = "CAST(strptime(period, '%Y-%m') AS DATE)"
+
+FACTORS_FF3_MONTHLY_SQL = f"""
+SELECT {FF_MONTHLY_DATE_SQL} AS date, mkt_rf / 100.0 AS mkt_excess, smb / 100.0 AS smb, hml / 100.0 AS hml,
+       rf / 100.0 AS rf
+FROM ff_monthly_raw WHERE {FF_MONTHLY_DATE_SQL} BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'"""
+
+FACTORS_FF5_MONTHLY_SQL = f"""
+SELECT {FF_MONTHLY_DATE_SQL} AS date, mkt_rf / 100.0 AS mkt_excess, smb / 100.0 AS smb, hml / 100.0 AS hml,
+       rmw / 100.0 AS rmw, cma / 100.0 AS cma, rf / 100.0 AS rf
+FROM ff_monthly_raw WHERE {FF_MONTHLY_DATE_SQL} BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'"""
+
+FACTORS_FF3_DAILY_SQL = """
+SELECT date, mkt_rf / 100.0 AS mkt_excess, smb / 100.0 AS smb, hml / 100.0 AS hml, rf / 100.0 AS rf
+FROM ff_daily_raw WHERE date BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'"""
+
+FACTORS_Q_MONTHLY_SQL = """
+SELECT make_date(year, month, 1) AS date, CAST(month AS INTEGER) AS month,
+       R_ME / 100.0 AS me, R_IA / 100.0 AS ia, R_ROE / 100.0 AS roe, R_EG / 100.0 AS eg
+FROM q_factors_raw WHERE make_date(year, month, 1) BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'"""
+
+MACRO_PREDICTORS_SQL = """
+WITH parsed AS (
+  SELECT yyyymm, TRY_CAST(replace(trim(index_level), ',', '') AS DOUBLE) AS idx,
+         d12, e12, bm, tbl, aaa, baa, lty, ntis, infl, ltr, svar
+  FROM macro_raw
+),
+lagged AS (SELECT *, lag(idx) OVER (ORDER BY yyyymm) AS prev_idx FROM parsed),
+logs AS (
+  SELECT *,
+         CASE WHEN d12 > 0 THEN ln(d12) END AS ld, CASE WHEN e12 > 0 THEN ln(e12) END AS le,
+         CASE WHEN idx > 0 THEN ln(idx) END AS li, CASE WHEN prev_idx > 0 THEN ln(prev_idx) END AS lp
+  FROM lagged
+),
+pred AS (
+  SELECT CAST(strptime(CAST(yyyymm AS VARCHAR), '%Y%m') AS DATE) AS date,
+         ld - li AS dp, ld - lp AS dy, le - li AS ep, ld - le AS de, svar, bm, ntis, tbl, lty, ltr,
+         lty - tbl AS tms, baa - aaa AS dfy, infl
+  FROM logs
+)
+SELECT * FROM pred
+WHERE date BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'
+  AND dp IS NOT NULL AND dy IS NOT NULL AND ep IS NOT NULL AND de IS NOT NULL AND svar IS NOT NULL
+  AND bm IS NOT NULL AND ntis IS NOT NULL AND tbl IS NOT NULL AND lty IS NOT NULL AND ltr IS NOT NULL
+  AND tms IS NOT NULL AND dfy IS NOT NULL AND infl IS NOT NULL"""
