@@ -26,6 +26,7 @@ from factorlake.operators.windows import latest_per_group
 from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
 from factorlake.plans.panels import MONTHLY_PANEL_CTES, crsp_monthly_panel
 from factorlake.sources.raw import RawTables
+from factorlake.sources.store import materialize
 
 def nyse():
     """Rows of NYSE securities: the breakpoint universe."""
@@ -151,30 +152,37 @@ def ff5_from_cells(cells: DataFrame) -> DataFrame:
 
 
 # -- jobs over a data folder ---------------------------------------------
-def _inputs(spark: SparkSession, root: str):
-    panel = crsp_monthly_panel(spark, root)
+def sort_panel_and_inputs(spark: SparkSession, root: str):
+    """The monthly panel and its security-year sort inputs, each computed once.
+
+    Both are read several times by a factor job (June and December
+    snapshots, the holding join, the breakpoint aggregates), so both are
+    checkpointed to the shared folder instead of being recomputed per use.
+    """
+    panel = materialize(crsp_monthly_panel(spark, root))
     accounts = annual_accounts(RawTables(spark, root).funda)
-    return panel, annual_sort_inputs(panel, accounts)
+    return panel, materialize(annual_sort_inputs(panel, accounts))
+
 
 
 def annual_sort_variables(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root)[1]
+    return sort_panel_and_inputs(spark, root)[1]
 
 
 def nyse_breakpoints_annual(spark: SparkSession, root: str) -> DataFrame:
-    return nyse_breakpoints(_inputs(spark, root)[1])
+    return nyse_breakpoints(sort_panel_and_inputs(spark, root)[1])
 
 
 def approx_nyse_breakpoints(spark: SparkSession, root: str) -> DataFrame:
-    return nyse_breakpoints(_inputs(spark, root)[1], approximate=True)
+    return nyse_breakpoints(sort_panel_and_inputs(spark, root)[1], approximate=True)
 
 
 def ff3_portfolio_assignments(spark: SparkSession, root: str) -> DataFrame:
-    return ff3_assignments(_inputs(spark, root)[1])
+    return ff3_assignments(sort_panel_and_inputs(spark, root)[1])
 
 
 def ff3_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
-    panel, inputs = _inputs(spark, root)
+    panel, inputs = sort_panel_and_inputs(spark, root)
     return ff3_cell_returns(panel, ff3_assignments(inputs))
 
 
@@ -187,7 +195,7 @@ def hml_long_short_legs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ff5_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
-    panel, inputs = _inputs(spark, root)
+    panel, inputs = sort_panel_and_inputs(spark, root)
     return ff5_cell_returns(panel, ff5_assignments(inputs, dependent=True))
 
 
@@ -196,7 +204,7 @@ def ff5_factors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ff5_factors_independent(spark: SparkSession, root: str) -> DataFrame:
-    panel, inputs = _inputs(spark, root)
+    panel, inputs = sort_panel_and_inputs(spark, root)
     return ff5_from_cells(ff5_cell_returns(panel, ff5_assignments(inputs, dependent=False)))
 
 

@@ -26,6 +26,7 @@ from factorlake.operators.portfolios import assign_from_edges, attach_breakpoint
 from factorlake.plans.fundamentals import LEGACY_ACCOUNTS_CTES, legacy_accounts, link_legacy_reports
 from factorlake.plans.links import primary_links
 from factorlake.sources.raw import RawTables
+from factorlake.sources.store import materialize
 
 LEGACY_PANEL_START = "1959-01-01"
 LEGACY_PANEL_END = "2024-06-30"
@@ -210,9 +211,10 @@ def _panel(raw: RawTables) -> DataFrame:
 
 
 def _inputs(raw: RawTables):
-    panel = _panel(raw)
+    """The legacy panel and its June sort inputs, checkpointed once: both are read several times."""
+    panel = materialize(_panel(raw))
     linked = link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"))
-    return panel, june_sort_inputs(panel, linked)
+    return panel, materialize(june_sort_inputs(panel, linked))
 
 
 def crsp_monthly_legacy(spark: SparkSession, root: str) -> DataFrame:

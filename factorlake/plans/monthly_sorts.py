@@ -21,6 +21,7 @@ from factorlake.operators.windows import monthly_lag
 from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
 from factorlake.plans.panels import MONTHLY_PANEL_CTES, crsp_monthly_panel
 from factorlake.sources.raw import RawTables
+from factorlake.sources.store import materialize
 
 def nyse():
     """Rows of NYSE securities: the breakpoint universe."""
@@ -115,8 +116,9 @@ def industry_cell_returns(panel: DataFrame) -> DataFrame:
 
 # -- jobs over a data folder ---------------------------------------------
 def _inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sort inputs, checkpointed: the sorts read them once per breakpoint pass and once to label."""
     panel = crsp_monthly_panel(spark, root)
-    return monthly_sort_inputs(panel, annual_accounts(RawTables(spark, root).funda))
+    return materialize(monthly_sort_inputs(panel, annual_accounts(RawTables(spark, root).funda)))
 
 
 def monthly_sort_variables(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,16 @@ from factorlake.functions.stats import correlation_p_value, ols_statistics, pear
 from factorlake.operators.aggregates import weighted_returns
 from factorlake.operators.intervals import interval_join
 from factorlake.operators.sets import stack
-from factorlake.plans.annual_sorts import FF5_WITH_SQL, ff3_factors, ff5_factors
+from factorlake.plans.annual_sorts import (
+    FF5_WITH_SQL,
+    ff3_assignments,
+    ff3_cell_returns,
+    ff3_from_cells,
+    ff5_assignments,
+    ff5_cell_returns,
+    ff5_from_cells,
+    sort_panel_and_inputs,
+)
 from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
 from factorlake.plans.legacy import LEGACY_PANEL_CTES, ff3_factors_legacy, legacy_common_stocks, legacy_panel
 from factorlake.plans.panels import (
@@ -233,7 +242,12 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
         "ff3": monthly_factors(raw.ff_monthly_raw, five=False),
         "ff5": monthly_factors(raw.ff_monthly_raw, five=True),
     }
-    replicated = {"ff3": ff3_factors(spark, root), "ff5": ff5_factors(spark, root)}
+    # One panel and one set of sort inputs serve both models.
+    panel, inputs = sort_panel_and_inputs(spark, root)
+    replicated = {
+        "ff3": ff3_from_cells(ff3_cell_returns(panel, ff3_assignments(inputs))),
+        "ff5": ff5_from_cells(ff5_cell_returns(panel, ff5_assignments(inputs, dependent=True))),
+    }
     return replication_pairs(replicated, published, {"ff3": ["smb", "hml"], "ff5": ["smb", "hml", "rmw", "cma"]})
 
 

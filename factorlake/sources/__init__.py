@@ -3,7 +3,7 @@
 from factorlake.sources.database import read_database, read_database_partitioned
 from factorlake.sources.raw import RawTables, read_raw, stream_raw
 from factorlake.sources.schemas import SCHEMAS
-from factorlake.sources.store import TableStore, default_store, export_csv, shared_root
+from factorlake.sources.store import TableStore, default_store, export_csv, materialize, shared_root
 
 __all__ = [
     "SCHEMAS",
@@ -11,6 +11,7 @@ __all__ = [
     "TableStore",
     "default_store",
     "export_csv",
+    "materialize",
     "read_database",
     "read_database_partitioned",
     "read_raw",

@@ -151,15 +151,38 @@ def export_csv(df: DataFrame, path: str) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's ``spark.checkpoint.dir``.
 
-    Prepared tables, stream checkpoints and staged input live below it, so
-    every executor and a restarted driver see the same files.
+    Prepared tables, stream checkpoints, checkpointed intermediates and staged
+    input live below it, so every executor and a restarted driver see the
+    same files.  A session that names no checkpoint folder falls back to a
+    ``factorlake-work`` folder in its table warehouse
+    (``spark.sql.warehouse.dir``), the other location a cluster configures
+    for shared table data.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = f"{warehouse.rstrip('/')}/factorlake-work"
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for an intermediate that a job reads several times (the monthly
+    panel, the sort inputs): later stages scan the stored copy instead of
+    recomputing it, and its lineage is cut, so a lost executor never sends
+    the job back to the raw tables.  The stored copy keeps ``df``'s
+    partitioning.  The SparkContext's checkpoint folder is taken from the
+    session when the context has none.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def default_store(spark: SparkSession) -> TableStore:
     """The table store under the shared work folder."""
     return TableStore(spark, f"{shared_root(spark)}/factorlake/tables")
