@@ -1,9 +1,10 @@
 """A folder of named Parquet tables with atomic replace and keyed upsert.
 
 Each write lands in a fresh version folder ``<root>/<table>/version=<id>`` and
-becomes visible only when a one-line commit record is appended to
-``<root>/_commits``.  A reader takes the latest committed snapshot of a table
-plus any keyed deltas committed after it, newest delta winning per key.
+becomes visible only when its commit marker appears in
+``<root>/<table>/_commits``.  A reader takes the latest committed snapshot of
+a table plus any keyed deltas committed after it, newest delta winning per
+key.
 
 Why this shape:
   * A stop in the middle of a write leaves an uncommitted folder that no
@@ -15,30 +16,25 @@ Why this shape:
     new snapshot.  On a cluster with a transactional table format,
     ``MERGE INTO`` is the natural replacement.
 
-Only commit records (one row per write) are read on the driver.
+Commit markers are empty files whose names carry the version, its kind,
+the merge keys and a digest of the writer's tag.  They are written and
+listed on the driver through the Hadoop FileSystem API (a marker is created
+under a temporary name and renamed into place), so bookkeeping costs no
+Spark job and reads only the table's own folder listing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("table", StringType()),
-        StructField("version", StringType()),
-        StructField("kind", StringType()),
-        StructField("keys", StringType()),
-        StructField("committed_at", StringType()),
-        StructField("num_rows", LongType()),
-        StructField("tag", StringType()),
-    ]
-)
+_SEP = "~"
 
 
 def new_version() -> str:
@@ -47,6 +43,29 @@ def new_version() -> str:
     return f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _digest(tag: str | None) -> str:
+    return "none" if tag is None else hashlib.sha1(tag.encode("utf-8")).hexdigest()
+
+
+class Commit(NamedTuple):
+    version: str
+    kind: str
+    keys: tuple[str, ...]
+    tag_digest: str
+
+    def marker(self) -> str:
+        keys = ",".join(self.keys).encode("utf-8").hex() or "none"
+        return _SEP.join([self.version, self.kind, keys, self.tag_digest])
+
+    @staticmethod
+    def parse(name: str) -> "Commit | None":
+        parts = name.split(_SEP)
+        if len(parts) != 4 or parts[1] not in ("snapshot", "delta"):
+            return None
+        keys = () if parts[2] == "none" else tuple(bytes.fromhex(parts[2]).decode("utf-8").split(","))
+        return Commit(parts[0], parts[1], keys, parts[3])
+
+
 class TableStore:
     """Named tables under ``root`` (any Hadoop-compatible path)."""
 
@@ -55,22 +74,29 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- commits -------------------------------------------------------
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _commits(self, table: str) -> list:
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path())
-        except Exception as exc:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        rows = log.where(F.col("table") == table).select("version", "kind", "keys", "tag").collect()
-        return sorted(rows, key=lambda r: r["version"])
-
-    def _commit(self, table: str, version: str, kind: str, keys: Sequence[str], num_rows: int | None, tag: str | None = None) -> None:
-        record = [(table, version, kind, ",".join(keys), _dt.datetime.now(_dt.timezone.utc).isoformat(), num_rows, tag)]
-        self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._commits_path())
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _commits_path(self, table: str) -> str:
+        return f"{self.root}/{table}/_commits"
+
+    def _commits(self, table: str) -> list[Commit]:
+        fs, folder = self._fs_path(self._commits_path(table))
+        if not fs.exists(folder):
+            return []
+        found = (Commit.parse(status.getPath().getName()) for status in fs.listStatus(folder))
+        return sorted((c for c in found if c is not None), key=lambda c: c.version)
+
+    def _commit(self, table: str, version: str, kind: str, keys: Sequence[str], tag: str | None = None) -> None:
+        marker = Commit(version, kind, tuple(keys), _digest(tag)).marker()
+        fs, final = self._fs_path(f"{self._commits_path(table)}/{marker}")
+        _, pending = self._fs_path(f"{self._commits_path(table)}/.pending-{marker}")
+        fs.mkdirs(final.getParent())
+        fs.create(pending, True).close()
+        if not fs.rename(pending, final):
+            raise OSError(f"could not commit version {version} of table {table!r}")
 
     def _version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/version={version}"
@@ -85,12 +111,12 @@ class TableStore:
 
     # -- public API ----------------------------------------------------
     def exists(self, table: str) -> bool:
-        return any(c["kind"] == "snapshot" for c in self._commits(table))
+        return any(c.kind == "snapshot" for c in self._commits(table))
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace ``table`` by ``df`` in one commit and return the stored table."""
         version = self._write_version(table, df, partition_by)
-        self._commit(table, version, "snapshot", (), None)
+        self._commit(table, version, "snapshot", ())
         return self.read(table)
 
     def upsert(self, table: str, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = (), tag: str | None = None) -> None:
@@ -101,32 +127,33 @@ class TableStore:
         """
         kind = "delta" if self.exists(table) else "snapshot"
         version = self._write_version(table, df, partition_by)
-        self._commit(table, version, kind, keys, None, tag)
+        self._commit(table, version, kind, keys, tag)
 
     def has_tag(self, table: str, tag: str) -> bool:
-        return any(c["tag"] == tag for c in self._commits(table))
+        digest = _digest(tag)
+        return any(c.tag_digest == digest for c in self._commits(table))
 
     def deltas_since_snapshot(self, table: str) -> int:
         n = 0
         for c in self._commits(table):
-            n = 0 if c["kind"] == "snapshot" else n + 1
+            n = 0 if c.kind == "snapshot" else n + 1
         return n
 
     def read(self, table: str) -> DataFrame:
         """The current content of ``table``: latest snapshot with later deltas applied."""
         commits = self._commits(table)
-        snaps = [i for i, c in enumerate(commits) if c["kind"] == "snapshot"]
+        snaps = [i for i, c in enumerate(commits) if c.kind == "snapshot"]
         if not snaps:
             raise ValueError(f"table {table!r} has no committed version under {self.root}")
         base = snaps[-1]
         deltas = commits[base + 1 :]
-        snapshot = self.spark.read.parquet(self._version_path(table, commits[base]["version"]))
+        snapshot = self.spark.read.parquet(self._version_path(table, commits[base].version))
         if not deltas:
             return snapshot
-        keys = deltas[-1]["keys"].split(",")
+        keys = list(deltas[-1].keys)
         parts = [snapshot.withColumn("_order", F.lit(0))]
         for i, c in enumerate(deltas, start=1):
-            part = self.spark.read.parquet(self._version_path(table, c["version"]))
+            part = self.spark.read.parquet(self._version_path(table, c.version))
             parts.append(part.select(*snapshot.columns).withColumn("_order", F.lit(i)))
         merged = parts[0]
         for p in parts[1:]:
