@@ -6,9 +6,9 @@ market equity is consolidated per company, and weights are the cap entering
 July grown by price-only returns through the formation year.  Portfolios are
 formed each June on NYSE breakpoints with ties going to the lower bucket.
 
-Plan shape: the stock file is partitioned by ``permno`` once for the
-de-duplication, the name-history join, the delisting join and the weight
-windows.  Share-class consolidation needs company-month groups; it is a
+Plan shape: repeated rows are dropped with a partial aggregate before the
+first shuffle, then the unique rows are partitioned by ``permno`` once for
+the name-history join, the delisting join and the weight windows.  Share-class consolidation needs company-month groups; it is a
 partial-then-final aggregate per (permco, month) joined back, so a company
 with very many share classes adds rows to one group of one month only.
 """
@@ -91,8 +91,8 @@ def legacy_panel(msf: DataFrame, names: DataFrame, delistings: DataFrame, start=
     stocks = (
         date_range(msf, "date", start, end)
         .select("permno", "permco", "date", "ret", "retx", "shrout", "prc")
-        .repartition("permno")
         .dropDuplicates(["permno", "date"])
+        .repartition("permno")
     )
     nm = legacy_common_stocks(names).select("permno", "namedt", "nameendt", "shrcd", "exchcd")
     rows = interval_join(stocks, nm, "permno", "date", "namedt", "nameendt")
@@ -101,7 +101,9 @@ def legacy_panel(msf: DataFrame, names: DataFrame, delistings: DataFrame, start=
     rows = rows.withColumn("__rn", F.row_number().over(pick)).where("__rn = 1").drop("__rn", "namedt", "nameendt")
     rows = delisting_returns(rows, delistings)
     rows = rows.withColumn("me", market_equity_legacy("prc", "shrout"))
-    rows = consolidate_share_classes(rows)
+    # Consolidation groups by company-month; one repartition by security then
+    # serves every weight window (by security, and by security and year).
+    rows = consolidate_share_classes(rows).repartition("permno")
     panel = buy_and_hold(rows)
     return panel.select(
         "permno", "date", "jdate", "shrcd", "exchcd", "ffyear", "ffmonth", "retadj", "me", "wt", "cumretx", "lme"

@@ -1,16 +1,17 @@
 """Monthly and daily security panels (the new stock-file layout).
 
-Plan shape of the monthly panel: the stock file is hash-partitioned by
-``permno`` once; de-duplication, the interval join to the security history,
-the one-month cap lag and the link resolution all reuse that partitioning,
-so the panel costs one shuffle of the stock file.  The published risk-free
+Plan shape of the monthly panel: repeated rows are dropped with a partial
+aggregate before the first shuffle; the unique rows are hash-partitioned by
+``permno`` once, and the interval join to the security history, the
+one-month cap lag and the link resolution all reuse that partitioning.  The published risk-free
 series (one row per month) is broadcast.  The history and link tables are
 left to Spark's size check: broadcast when small, sort-merge on ``permno``
 otherwise.
 
-The daily panel filters, semi-joins the screened history (a daily row is
-kept once however many intervals contain it), drops repeated rows with one
-shuffle on (permno, date), and broadcasts the daily risk-free series.
+The daily panel filters, drops repeated rows with one partially aggregated
+shuffle on (permno, date), semi-joins the screened history (a daily row is
+kept once however many intervals contain it) and broadcasts the daily
+risk-free series.
 """
 
 from __future__ import annotations
@@ -80,11 +81,15 @@ def monthly_panel(
     ``mktcap_lag`` are dropped, so a month without a risk-free rate still
     gives the next month its lag.
     """
+    # Copies collapse in the map-side partial aggregate before any row is
+    # shuffled, so a security with very many repeated rows never lands whole
+    # in one task; the unique rows are then partitioned by security once for
+    # the windows below.
     stocks = (
         date_range(msf, "mthcaldt", start, end)
         .select("permno", "mthcaldt", "mthret", "mthprc", "shrout")
-        .repartition("permno")
         .dropDuplicates(["permno", "mthcaldt"])
+        .repartition("permno")
     )
     hist = common_stocks(history).select("permno", "secinfostartdt", "secinfoenddt", "siccd", "primaryexch")
     matched = interval_join(stocks, hist, "permno", "mthcaldt", "secinfostartdt", "secinfoenddt")
@@ -138,9 +143,11 @@ def daily_panel(dsf: DataFrame, history: DataFrame, rf: DataFrame, start=PANEL_S
     rate keeps its row with a NULL excess return.
     """
     days = date_range(dsf, "dlycaldt", start, end).where(F.col("dlyret").isNotNull()).select("permno", "dlycaldt", "dlyret")
-    # Disjoint slices of securities: every task owns whole security histories,
-    # so de-duplication and the history join need no further shuffle.
-    days = days.repartition("permno").dropDuplicates(["permno", "dlycaldt"])
+    # One shuffle of the daily file, on the (permno, date) key: the scan
+    # tasks collapse repeated rows in a partial aggregate before the shuffle,
+    # so however many copies one security-day has, one row per task crosses
+    # the network, and every output task owns a disjoint slice of the keys.
+    days = days.dropDuplicates(["permno", "dlycaldt"])
     hist = common_stocks(history).select("permno", "secinfostartdt", "secinfoenddt")
     days = interval_semi_join(days, hist, "permno", "dlycaldt", "secinfostartdt", "secinfoenddt")
     days = days.join(F.broadcast(rf.select(F.col("date").alias("dlycaldt"), "rf")), "dlycaldt", "left")
