@@ -82,12 +82,10 @@ def carry_forward(
 def rebase_to_latest(series: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Divide ``col`` by its value on the latest ``date`` (per ``by`` group).
 
-    The latest value is one aggregate row per group, joined back by
-    broadcast; a series has one row per period, so that side is tiny.
+    The latest value is read with a whole-frame window over each series in
+    date order, so no join is needed.  Without ``by`` the window spans one
+    series, which has one row per period: that bounded calendar is the one
+    kind of input where an unpartitioned window is acceptable.
     """
-    by = list(by)
-    last = series.groupBy(*by).agg(F.max_by(col, date).alias("__last"))
-    if not by:
-        series, last, by = series.withColumn("__all", F.lit(0)), last.withColumn("__all", F.lit(0)), ["__all"]
-    joined = series.join(F.broadcast(last), by).drop("__all")
-    return joined.withColumn(col, F.try_divide(F.col(col), F.col("__last"))).drop("__last")
+    whole = Window.partitionBy(*list(by)).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return series.withColumn(col, F.try_divide(F.col(col), F.last(col).over(whole)))

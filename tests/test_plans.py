@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from factorlake.plans import annual_sorts, audits, fundamentals, legacy, monthly_sorts, panels, reports
+from factorlake.plans import annual_sorts, audits, fundamentals, legacy, monthly_sorts, panels, reports, series
 from factorlake.sources.raw import read_raw
 from factorlake.sources.schemas import SCHEMAS
 
@@ -42,6 +42,25 @@ def test_no_forbidden_operators(spark, data_root, name):
     assert "SinglePartition" not in plan, name
 
 
+# Jobs that end in a global one-row aggregate or rebase a single monthly series: their last step
+# rightly runs in one partition, but none may pair rows without a key.
+ONE_ROW_JOBS = {
+    "raw_duplicate_audit": audits.raw_duplicate_audit,
+    "cpi_monthly": series.cpi_monthly,
+    "real_market_cap": reports.real_market_cap,
+    "table_profile": reports.table_profile,
+    "replication_regression": reports.replication_regression,
+    "value_premium": monthly_sorts.value_premium_independent,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ONE_ROW_JOBS))
+def test_no_keyless_joins(spark, data_root, name):
+    plan = plan_text(ONE_ROW_JOBS[name](spark, os.path.join(data_root, "sf0.001")))
+    for op in FORBIDDEN:
+        assert op not in plan, (name, op)
+
+
 def test_panel_scans_are_filtered_and_pruned(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     monthly = plan_text(panels.crsp_monthly_panel(spark, root))
