@@ -12,8 +12,8 @@ Why this shape:
   * Replacing a table never deletes the previous version (old versions stay
     on disk until an operator removes them), so the store never removes
     paths it did not create in the same run.
-  * An upsert writes only the changed rows; ``compact`` folds deltas into a
-    new snapshot.  On a cluster with a transactional table format,
+  * An upsert writes only the changed rows and an append only the new ones;
+    ``compact`` folds them into a new snapshot.  On a cluster with a transactional table format,
     ``MERGE INTO`` is the natural replacement.
 
 Commit markers are empty files whose names carry the version, its kind,
@@ -60,7 +60,7 @@ class Commit(NamedTuple):
     @staticmethod
     def parse(name: str) -> "Commit | None":
         parts = name.split(_SEP)
-        if len(parts) != 4 or parts[1] not in ("snapshot", "delta"):
+        if len(parts) != 4 or parts[1] not in ("snapshot", "delta", "append"):
             return None
         keys = () if parts[2] == "none" else tuple(bytes.fromhex(parts[2]).decode("utf-8").split(","))
         return Commit(parts[0], parts[1], keys, parts[3])
@@ -129,6 +129,12 @@ class TableStore:
         version = self._write_version(table, df, partition_by)
         self._commit(table, version, kind, keys, tag)
 
+    def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> None:
+        """Add the rows of ``df`` to ``table`` as they are (no key, nothing replaced); the first append creates it."""
+        kind = "append" if self.exists(table) else "snapshot"
+        version = self._write_version(table, df, partition_by)
+        self._commit(table, version, kind, (), tag)
+
     def has_tag(self, table: str, tag: str) -> bool:
         digest = _digest(tag)
         return any(c.tag_digest == digest for c in self._commits(table))
@@ -140,24 +146,36 @@ class TableStore:
         return n
 
     def read(self, table: str) -> DataFrame:
-        """The current content of ``table``: latest snapshot with later deltas applied."""
+        """The current content of ``table``: latest snapshot with later deltas applied in commit order.
+
+        A run of keyed deltas is merged in one window pass (newest row per
+        key wins); an appended batch is added as it is.
+        """
         commits = self._commits(table)
         snaps = [i for i, c in enumerate(commits) if c.kind == "snapshot"]
         if not snaps:
             raise ValueError(f"table {table!r} has no committed version under {self.root}")
         base = snaps[-1]
-        deltas = commits[base + 1 :]
-        snapshot = self.spark.read.parquet(self._version_path(table, commits[base].version))
-        if not deltas:
-            return snapshot
-        keys = list(deltas[-1].keys)
-        parts = [snapshot.withColumn("_order", F.lit(0))]
-        for i, c in enumerate(deltas, start=1):
-            part = self.spark.read.parquet(self._version_path(table, c.version))
-            parts.append(part.select(*snapshot.columns).withColumn("_order", F.lit(i)))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
+        current = self.spark.read.parquet(self._version_path(table, commits[base].version))
+        columns = current.columns
+        keyed: list[tuple[Commit, DataFrame]] = []
+        for c in commits[base + 1 :]:
+            part = self.spark.read.parquet(self._version_path(table, c.version)).select(*columns)
+            if c.kind == "append":
+                current = self._merge_keyed(current, keyed).unionByName(part)
+                keyed = []
+            else:
+                keyed.append((c, part))
+        return self._merge_keyed(current, keyed)
+
+    @staticmethod
+    def _merge_keyed(current: DataFrame, keyed: list) -> DataFrame:
+        if not keyed:
+            return current
+        keys = list(keyed[-1][0].keys)
+        merged = current.withColumn("_order", F.lit(0))
+        for i, (_, part) in enumerate(keyed, start=1):
+            merged = merged.unionByName(part.withColumn("_order", F.lit(i)))
         newest = Window.partitionBy(*keys).orderBy(F.col("_order").desc())
         return (
             merged.withColumn("_rank", F.row_number().over(newest))
