@@ -46,7 +46,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     budget = F.sum("source_size").over(Window.partitionBy()) * min(share, most)
     rows = rows.withColumn("level", (budget - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(after))
     full = F.col("limit") <= F.col("weight") * F.col("level")
-    level = F.min(F.when(~full, F.col("level"))).over(Window.partitionBy())
+    level = F.max(F.when(~full, F.col("level"))).over(Window.partitionBy())
     return rows.select("source", "source_size", F.least("limit", F.coalesce(F.col("weight") * level, F.col("limit"))).alias("target"))
 
 
@@ -89,7 +89,7 @@ def balanced_sample(units: DataFrame, seed: int = 0, block_docs: int = BLOCK_DOC
     schema = units.schema
 
     def flight(land: bool):
-        def run(key, rows: pd.DataFrame) -> pd.DataFrame:
+        def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
             rows = rows.sort_values(["doc_id", "size"]).reset_index(drop=True)
             rng = np.random.default_rng([seed, crc32(repr(key).encode()), int(land)])
             rows["chance"] = settle(rows["chance"].to_numpy(), rows["size"].to_numpy(), rng, land)
