@@ -11,6 +11,7 @@ open; these form the next, much smaller population.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -53,8 +54,8 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
 def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land: bool = False) -> np.ndarray:
     """Move inclusion probabilities to 0 or 1, keeping their sum and their size-weighted sum.
 
-    At most two stay between 0 and 1; with ``land`` these are settled too, first
-    keeping the sum alone and then by chance.
+    At most two stay between 0 and 1; with ``land`` these are settled too, so that the
+    size-weighted sum changes least.
     """
     chance = chance.astype(float).copy()
     eps = 1e-9
@@ -66,8 +67,6 @@ def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land:
         if len(active) == 3:
             a, b, c = (float(size[i]) for i in active)
             move = (c - b, a - c, b - a) if not a == b == c else (1.0, -1.0, 0.0)
-        elif active and land:
-            move = (1.0, -1.0)[: len(active)]
         else:
             break
         ahead = min(((1 - chance[i]) if m > 0 else chance[i]) / abs(m) for i, m in zip(active, move, strict=True) if m)
@@ -76,6 +75,10 @@ def settle(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land:
         for i, m in zip(active, move, strict=True):
             chance[i] += way * m
         active = [i for i in active if eps < chance[i] < 1 - eps]
+    if land and active:
+        open_size = size[active].astype(float)
+        ends = list(product((0.0, 1.0), repeat=len(active)))
+        chance[active] = min(ends, key=lambda end: abs((end - chance[active]) @ open_size))
     settled = np.round(chance)
     return np.where(np.abs(chance - settled) <= eps, settled, chance)
 
