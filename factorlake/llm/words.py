@@ -41,12 +41,14 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 class Block:
     """Words of consecutive rows ``first_row`` .. ``first_row + len(offsets) - 2`` of a batch.
 
-    ``offsets[i]`` is the index of row i's first word, ``starts`` and ``ends`` are
-    the words' byte positions in ``data`` and ``hashes`` their 64-bit hashes.
+    ``bounds`` are the rows' byte positions in ``data``. ``offsets[i]`` is the index of
+    row i's first word, ``starts`` and ``ends`` are the words' byte positions and
+    ``hashes`` their 64-bit hashes.
     """
 
     first_row: int
     data: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -97,6 +99,11 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each pair of bounds."""
+    return _run_hashes(_BYTE_VALUES[data], starts, ends)
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words; the i-th starts at word i."""
     if len(hashes) < size:
@@ -140,4 +147,4 @@ def _block(first_row: int, raw: np.ndarray, bounds: np.ndarray, separators: np.n
     begins[edges] |= inside[edges]
     stops[edges - 1] |= inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Block(first_row, data, starts, ends, np.searchsorted(starts, bounds), _run_hashes(_BYTE_VALUES[data], starts, ends))
+    return Block(first_row, data, bounds, starts, ends, np.searchsorted(starts, bounds), byte_hashes(data, starts, ends))
