@@ -169,11 +169,23 @@ def word_scores(words: DataFrame, pieces: Mapping[bytes, float], train_docs: int
     return words.mapInArrow(run, "hash long, seen long, known boolean, base double, score double"), end | {"total": total}
 
 
+def frequent_words(words: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, at most ``most``: all above a frequency taken from a histogram of a few hundred levels."""
+    level = F.floor(F.log2("seen") * 16)
+    total, lowest = 0, float("inf")
+    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        lowest = row["level"]
+    return words.where(level >= lowest)
+
+
 def text_likelihood(docs: DataFrame, pieces: Mapping[bytes, float], doc_id: str = "doc_id", text: str = "text", parts: int = 10, held_out: int = 0, head_words: int = HEAD_WORDS) -> DataFrame:
     """log10 probability of every text under a model learned from the rows not held out.
 
     Words are lower-cased (A-Z) runs between ASCII white space, and each text ends with one
-    more token. The ``head_words`` most frequent words are sent to every task; the others are
+    more token. Up to ``head_words`` of the most frequent words are sent to every task; the others are
     looked up by a join, in which no word can be frequent. Null texts are empty. One row per
     id: rows that repeat an id are scored as one longer text. Words are told apart by 64-bit hashes.
     """
@@ -181,7 +193,7 @@ def text_likelihood(docs: DataFrame, pieces: Mapping[bytes, float], doc_id: str
     words = stored(count_words(docs, doc_id, text, parts, held_out), "word-counts")
     scored, end = word_scores(words, adapt_pieces(words, pieces), train_docs)
     scored = stored(scored, "words")
-    head = scored.orderBy(F.desc("seen"), "hash").limit(head_words).toArrow().sort_by("hash")
+    head = frequent_words(scored, head_words).toArrow().sort_by("hash")
     columns = [head[name].to_numpy() for name in ("hash", "known", "base", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(columns)
     rest = pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int64())]))

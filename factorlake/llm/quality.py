@@ -60,7 +60,8 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = rows[: len(runs)] == rows[len(rows) - len(runs) :]
     for k, (owner, values) in enumerate(((rows, block.hashes), (rows[: len(runs)][inside], runs[inside]))):
         total = np.bincount(owner, minlength=block.rows)
-        distinct = np.bincount(np.unique(np.stack([owner.astype(np.uint64), values]), axis=1)[0].astype(np.int64), minlength=block.rows) if len(owner) else total
+        _, first = np.unique(values ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
+        distinct = np.bincount(owner[first], minlength=block.rows)
         repeated = 1 - distinct[some] / np.maximum(1, total[some])
         level = BUCKETS - 64 + 32 * k + np.minimum(30, (repeated * 30).astype(np.int64))
         out.append((some, level, np.ones(len(some))))

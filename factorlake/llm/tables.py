@@ -7,13 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlake.sources.store import shared_root
+
 
 def shared_path(spark: SparkSession, label: str) -> str:
-    """A new path below the session's ``spark.checkpoint.dir``, which a cluster's machines share."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
-    return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
+    """A new path below the session's ``spark.checkpoint.dir``, or its table warehouse where that is not set."""
+    return f"{shared_root(spark)}/{label}-{uuid4().hex}"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
