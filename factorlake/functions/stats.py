@@ -61,7 +61,7 @@ def ols_statistics(y, x) -> dict[str, Column]:
 
     Uses Spark's ``regr_*`` aggregates over complete pairs.  Standard errors
     follow sse = syy - sxy^2/sxx and s2 = sse/(n-2).  Everything is NULL when
-    n <= 2 or x is constant.
+    n <= 2 or x is constant; a constant y has no slope_t and no slope_p.
     """
     y, x = _c(y), _c(x)
     n = F.regr_count(y, x)
@@ -77,9 +77,8 @@ def ols_statistics(y, x) -> dict[str, Column]:
     slope_t = F.try_divide(slope, slope_se)
     r2 = F.try_divide(sxy * sxy, sxx * syy)
     adj_r2 = F.lit(1.0) - (F.lit(1.0) - r2) * F.try_divide((n - 1).cast("double"), (n - 2).cast("double"))
-    slope_p = F.when(
-        slope_se == 0, F.lit(0.0)
-    ).otherwise(student_t_two_sided_p(slope_t, n - 2))
+    exact_fit = F.when(syy > 0, F.lit(0.0))
+    slope_p = F.when(slope_se == 0, exact_fit).otherwise(student_t_two_sided_p(slope_t, n - 2))
     return {
         "n": n,
         "intercept": F.when(ok, intercept),

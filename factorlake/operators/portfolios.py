@@ -92,10 +92,10 @@ def assign_from_edges(value, edges, upper_ties: bool = True) -> Column:
 def attach_breakpoints(df: DataFrame, bps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left-join one breakpoint row per cross-section back to its rows.
 
-    The breakpoint side has one row per cross-section key (a date, a date and
-    a label), which is bounded by the calendar, so it is broadcast.
+    The breakpoint side has one row per cross-section key; Spark broadcasts it
+    where its size allows.
     """
-    return df.join(F.broadcast(bps), list(by), "left")
+    return df.join(bps, list(by), "left")
 
 
 def sort_on(

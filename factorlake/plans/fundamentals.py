@@ -39,8 +39,8 @@ def standard_reports(funda: DataFrame, method: str = "A") -> DataFrame:
 def _distinct_reports(funda: DataFrame, start, end) -> DataFrame:
     cols = ["gvkey", "datadate", "popsrc", *FUNDA_MEASURES]
     reports = date_range(standard_reports(funda, "A"), "datadate", start, end).select(*cols)
-    # Rows equal on the report key are copies; drop them on one gvkey-clustered shuffle.
-    return reports.repartition("gvkey").dropDuplicates(["gvkey", "datadate", "popsrc"])
+    # Rows equal on the report key are copies; they collapse before the shuffle, however many a firm has.
+    return reports.dropDuplicates(["gvkey", "datadate", "popsrc"])
 
 
 def book_equity_reports(funda: DataFrame, start=None, end=None) -> DataFrame:
@@ -79,7 +79,7 @@ def legacy_accounts(funda: DataFrame, start=LEGACY_START) -> DataFrame:
     """
     cols = ["gvkey", "datadate", *FUNDA_MEASURES]
     reports = date_range(standard_reports(funda, "B"), "datadate", start, None).select(*cols)
-    reports = reports.repartition("gvkey").dropDuplicates(["gvkey", "datadate"])
+    reports = reports.dropDuplicates(["gvkey", "datadate"])
     reports = reports.select(
         "gvkey", "datadate", F.year("datadate").cast("int").alias("year"), book_equity_legacy().alias("be")
     )

@@ -85,6 +85,20 @@ def quintile_breakpoints(inputs: DataFrame, n: int = 5) -> DataFrame:
 
 def value_premium_cells(inputs: DataFrame, n: int = 5, dependent: bool = False) -> DataFrame:
     """Value-weighted returns of the n x n (bm, me) cells per month."""
+    labelled = value_premium_labels(inputs, n, dependent)
+    cells = weighted_returns(labelled, ["date", "portfolio_bm", "portfolio_me"], "ret_excess", "mktcap_lag", with_count=False)
+    return cells.select("date", "portfolio_bm", "portfolio_me", "ret")
+
+
+def cell_characteristics(labelled: DataFrame) -> DataFrame:
+    """Plain means of size and book-to-market, and the number of securities, per month and cell."""
+    return labelled.groupBy("date", "portfolio_bm", "portfolio_me").agg(
+        F.avg("me").alias("size"), F.avg("bm").alias("bm"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def value_premium_labels(inputs: DataFrame, n: int = 5, dependent: bool = False) -> DataFrame:
+    """The inputs with their book-to-market and size labels; rows without both are left out."""
     probs = quantile_probabilities(n)
     size = {"portfolio_me": ("me", probs)}
     value = {"portfolio_bm": ("bm", probs)}
@@ -92,9 +106,7 @@ def value_premium_cells(inputs: DataFrame, n: int = 5, dependent: bool = False)
         labelled = dependent_sort(inputs, ["date"], size, value, universe=nyse(), quantile_style=True)
     else:
         labelled = independent_sort(inputs, ["date"], {**value, **size}, universe=nyse(), quantile_style=True)
-    labelled = labelled.where(F.col("portfolio_bm").isNotNull() & F.col("portfolio_me").isNotNull())
-    cells = weighted_returns(labelled, ["date", "portfolio_bm", "portfolio_me"], "ret_excess", "mktcap_lag", with_count=False)
-    return cells.select("date", "portfolio_bm", "portfolio_me", "ret")
+    return labelled.where(F.col("portfolio_bm").isNotNull() & F.col("portfolio_me").isNotNull())
 
 
 def value_premium(cells: DataFrame) -> DataFrame:
@@ -133,6 +145,10 @@ def value_premium_cells_independent(spark: SparkSession, root: str) -> DataFrame
     return value_premium_cells(_inputs(spark, root), dependent=False)
 
 
+def size_bm_characteristics(spark: SparkSession, root: str) -> DataFrame:
+    return cell_characteristics(value_premium_labels(_inputs(spark, root)))
+
+
 def value_premium_cells_dependent(spark: SparkSession, root: str) -> DataFrame:
     return value_premium_cells(_inputs(spark, root), dependent=True)
 
@@ -229,6 +245,11 @@ SELECT date, 'bm', CAST(i AS INTEGER), bm_q[i] FROM q, range(1, 5) t(i)"""
 VALUE_PREMIUM_CELLS_INDEPENDENT_SQL = "WITH " + MONTHLY_SORT_CTES + "\nSELECT * FROM cells_ind"
 VALUE_PREMIUM_CELLS_DEPENDENT_SQL = "WITH " + MONTHLY_SORT_CTES + "\nSELECT * FROM cells_dep"
 
+SIZE_BM_CHARACTERISTICS_SQL = "WITH " + MONTHLY_SORT_CTES + """
+SELECT date, CAST(portfolio_bm AS INTEGER) AS portfolio_bm, CAST(portfolio_me AS INTEGER) AS portfolio_me,
+       avg(me) AS size, avg(bm) AS bm, count(*) AS n
+FROM ind5 WHERE portfolio_bm IS NOT NULL AND portfolio_me IS NOT NULL GROUP BY ALL"""
+
 
 def _premium_sql(cells: str) -> str:
     return "WITH " + MONTHLY_SORT_CTES + f""",

@@ -78,7 +78,7 @@ def distinct_count(panel: DataFrame, col: str = "permno", date: str = "date", st
     return date_range(panel, date, start, end).agg(F.count_distinct(col).alias("n"))
 
 
-def approx_distinct_per_year(rows: DataFrame, col: str, date: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_per_year(rows: DataFrame, col: str, date: str, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy(F.year(date).cast("int").alias("year")).agg(F.approx_count_distinct(col, rsd).alias("n"))
 
 
@@ -86,7 +86,10 @@ def coverage(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     """Share of securities with book equity per exchange and year (last panel row of each year)."""
     last = Window.partitionBy("permno", F.year("date")).orderBy(F.col("date").desc())
     rows = panel.withColumn("year", F.year("date").cast("int")).withColumn("__rn", F.row_number().over(last)).where("__rn = 1")
-    rows = rows.join(accounts.select("gvkey", "year", "be"), ["gvkey", "year"], "left")
+    linked = rows.where(F.col("gvkey").isNotNull()).join(accounts.select("gvkey", "year", "be"), ["gvkey", "year"], "left")
+    # Securities without a company stay out of the join, where they would share one key.
+    unlinked = rows.where(F.col("gvkey").isNull()).withColumn("be", F.lit(None).cast("double"))
+    rows = linked.unionByName(unlinked)
     return rows.groupBy("exchange", "year").agg(
         F.try_divide(
             F.count_distinct(F.when(F.col("be").isNotNull(), F.col("permno"))).cast("double"),
@@ -129,12 +132,11 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def compare(panels: Mapping[str, DataFrame], start, end, date_cols: Mapping[str, str]) -> DataFrame:
-    """Distinct securities per named panel inside [start, end] on each panel's own month column."""
-    parts = [
-        date_range(df, date_cols[name], start, end).select(F.lit(name).alias("name"), "permno")
+    """Distinct securities per named panel inside [start, end] on each panel's own month column; 0 for an empty panel."""
+    return stack(*[
+        date_range(df, date_cols[name], start, end).agg(F.count_distinct("permno").alias("n_securities")).select(F.lit(name).alias("name"), "n_securities")
         for name, df in panels.items()
-    ]
-    return stack(*parts).groupBy("name").agg(F.count_distinct("permno").alias("n_securities"))
+    ])
 
 
 # -- replication evaluation ------------------------------------------------

@@ -113,29 +113,14 @@ def macro_predictors_job(spark: SparkSession, root: str) -> DataFrame:
     return macro_predictors(RawTables(spark, root).macro_raw)
 
 
-def price_index_from_inflation(raw: DataFrame, start=SERIES_START, end=SERIES_END) -> DataFrame:
-    """Monthly price index (date, cpi) compounded from the monthly inflation rate ``infl``.
-
-    The macro input carries inflation, not the index itself; compounding
-    1 + infl in month order gives the index up to a constant, which the
-    rebasing removes.  A month with missing inflation carries the index
-    unchanged.  Like the predictors' lag, this runs over one monthly series
-    (one row per month), the one kind of input where an unpartitioned
-    window is acceptable.
-    """
-    growth = F.lit(1.0) + F.coalesce(F.col("infl"), F.lit(0.0))
-    running = Window.orderBy("yyyymm").rowsBetween(Window.unboundedPreceding, 0)
-    df = raw.select(
-        period_start(F.col("yyyymm").cast("string"), "yyyyMM").alias("date"),
-        F.product(growth).over(running).alias("cpi"),
-    )
-    return date_range(df, "date", start, end)
+def cpi_monthly(spark: SparkSession, root: str, start=SERIES_START, end=SERIES_END) -> DataFrame:
+    """Published price index keyed by month start, rebased so its last value in [start, end] is 1."""
+    return cpi_rebased(spark.read.parquet(f"{root}/cpi_raw.parquet"), start=start, end=end)
 
 
-def cpi_monthly(spark: SparkSession, root: str, start=SERIES_START, end=SERIES_END) -> DataFrame:
-    """Price index keyed by month start, rebased so its last value in [start, end] is 1."""
-    index = price_index_from_inflation(RawTables(spark, root).macro_raw, start, end)
-    return rebase_to_latest(index, "date", "cpi")
+def industries_ff_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Published returns of every industry portfolio in the file, as decimals keyed by month start."""
+    return industry_returns(spark.read.parquet(f"{root}/industries_raw.parquet"), fmt="yyyy-MM")
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------

@@ -126,7 +126,7 @@ class TableStore:
         that a replayed batch can be recognised with ``has_tag`` and skipped.
         """
         kind = "delta" if self.exists(table) else "snapshot"
-        version = self._write_version(table, df, partition_by)
+        version = self._write_version(table, df.dropDuplicates(list(keys)), partition_by)
         self._commit(table, version, kind, keys, tag)
 
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> None:
@@ -148,8 +148,8 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         """The current content of ``table``: latest snapshot with later deltas applied in commit order.
 
-        A run of keyed deltas is merged in one window pass (newest row per
-        key wins); an appended batch is added as it is.
+        A run of deltas with the same key columns is merged in one window pass
+        (newest row per key wins); an appended batch is added as it is.
         """
         commits = self._commits(table)
         snaps = [i for i, c in enumerate(commits) if c.kind == "snapshot"]
@@ -161,9 +161,11 @@ class TableStore:
         keyed: list[tuple[Commit, DataFrame]] = []
         for c in commits[base + 1 :]:
             part = self.spark.read.parquet(self._version_path(table, c.version)).select(*columns)
-            if c.kind == "append":
-                current = self._merge_keyed(current, keyed).unionByName(part)
+            if c.kind == "append" or (keyed and keyed[-1][0].keys != c.keys):
+                current = self._merge_keyed(current, keyed)
                 keyed = []
+            if c.kind == "append":
+                current = current.unionByName(part)
             else:
                 keyed.append((c, part))
         return self._merge_keyed(current, keyed)
@@ -176,12 +178,9 @@ class TableStore:
         merged = current.withColumn("_order", F.lit(0))
         for i, (_, part) in enumerate(keyed, start=1):
             merged = merged.unionByName(part.withColumn("_order", F.lit(i)))
-        newest = Window.partitionBy(*keys).orderBy(F.col("_order").desc())
-        return (
-            merged.withColumn("_rank", F.row_number().over(newest))
-            .where("_rank = 1")
-            .drop("_rank", "_order")
-        )
+        # Rows of a key that no delta touched all stay, also where appends repeated the key.
+        newest = F.max("_order").over(Window.partitionBy(*keys))
+        return merged.withColumn("_newest", newest).where("_order = _newest").drop("_newest", "_order")
 
     def compact(self, table: str) -> DataFrame:
         """Fold the deltas of ``table`` into a new snapshot."""

@@ -43,13 +43,18 @@ def test_cpi_is_rebased_to_its_last_month(spark, sf):
     cpi = S.cpi_monthly(spark, sf).orderBy("date").toPandas()
     assert cpi["cpi"].iloc[-1] == pytest.approx(1.0)
     assert cpi["date"].is_unique and (cpi["cpi"] > 0).all()
-    infl = duckdb_frame(
-        "SELECT CAST(strptime(CAST(yyyymm AS VARCHAR), '%Y%m') AS DATE) AS date, coalesce(infl, 0) AS infl "
-        "FROM macro_raw WHERE yyyymm BETWEEN 196001 AND 202312 ORDER BY yyyymm", sf
-    )
-    # Consecutive index values grow by the month's inflation.
-    growth = cpi["cpi"].to_numpy()[1:] / cpi["cpi"].to_numpy()[:-1]
-    assert growth == pytest.approx(1 + infl["infl"].to_numpy()[1:], rel=1e-9)
+    raw = spark.read.parquet(f"{sf}/cpi_raw.parquet").where("date BETWEEN '1960-01-01' AND '2023-12-31'")
+    level = raw.orderBy("date").toPandas()["cpi"]
+    assert cpi["cpi"].to_numpy() == pytest.approx(level.to_numpy() / level.iloc[-1], rel=1e-12)
+
+
+def test_every_published_industry_is_normalised(spark, sf):
+    raw = spark.read.parquet(f"{sf}/industries_raw.parquet").where("period BETWEEN '1960-01' AND '2023-12'").orderBy("period").toPandas()
+    got = S.industries_ff_monthly(spark, sf).orderBy("date").toPandas()
+    assert list(got.columns) == ["date", *(c.lower() for c in raw.columns[1:])]
+    assert [str(d)[:7] for d in got["date"]] == raw["period"].tolist()
+    for name in raw.columns[1:]:
+        assert got[name.lower()].to_numpy() == pytest.approx(raw[name].to_numpy() / 100, rel=1e-12, nan_ok=True), name
 
 
 def test_real_market_cap_deflates_the_nominal_sum(spark, sf):

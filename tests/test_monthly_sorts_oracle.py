@@ -14,6 +14,7 @@ CASES = [
     ("value_premium_cells_dependent", M.value_premium_cells_dependent, M.VALUE_PREMIUM_CELLS_DEPENDENT_SQL),
     ("value_premium_independent", M.value_premium_independent, M.VALUE_PREMIUM_INDEPENDENT_SQL),
     ("value_premium_dependent", M.value_premium_dependent, M.VALUE_PREMIUM_DEPENDENT_SQL),
+    ("size_bm_characteristics", M.size_bm_characteristics, M.SIZE_BM_CHARACTERISTICS_SQL),
     ("bm_quintile_returns", M.bm_quintile_returns, M.BM_QUINTILE_RETURNS_SQL),
     ("size_decile_returns", M.size_decile_returns, M.SIZE_DECILE_RETURNS_SQL),
     ("industry_portfolio_returns", M.industry_portfolio_returns, M.INDUSTRY_PORTFOLIO_RETURNS_SQL),

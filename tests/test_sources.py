@@ -59,10 +59,16 @@ def test_table_store_append_then_upsert(spark):
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b"), (2, "b")]
     store.upsert("t", spark.createDataFrame([(1, "c")], "k long, v string"), ["k"])
     store.append("t", spark.createDataFrame([(3, "d")], "k long, v string"))
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "c"), (2, "b"), (3, "d")]
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "c"), (2, "b"), (2, "b"), (3, "d")]
     assert store.deltas_since_snapshot("t") == 3
 
 
+def test_first_upsert_keeps_one_row_per_key(spark):
+    store = TableStore(spark, fresh("store"))
+    store.upsert("t", spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string"), ["k"])
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
+
+
 def test_jdbc_readers_on_embedded_derby(spark):
     url = "jdbc:derby:memory:factorlake_test;create=true"
     driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
