@@ -83,13 +83,9 @@ def search(block: Block, suffixes: Suffixes) -> tuple[np.ndarray, list[set[str]]
     if not n or not len(suffixes.keys):
         return hit[:n] > 0, items
     codes = _codes(block.hashes, suffixes.vocabulary)
-    stops = np.union1d(np.flatnonzero(codes == 0), block.offsets[1:])
-    known = stops[np.searchsorted(stops, np.arange(n), side="left")] - np.arange(n)
-    ends = block.offsets[1:][(block.offsets[1:] > 0) & (block.offsets[1:] < n)]
-    at_end = np.isin(np.arange(n), ends) & (known == 0) & (codes != 0)
-    if at_end.any():  # the first word of a row is also where the row before it stops
-        again = np.flatnonzero(at_end)
-        known[again] = stops[np.searchsorted(stops, again, side="right")] - again
+    rows, unknown = block.row_of_word(), np.flatnonzero(codes == 0)
+    next_unknown = np.append(unknown, n)[np.searchsorted(unknown, np.arange(n))]
+    known = np.minimum(next_unknown, block.offsets[1:][rows]) - np.arange(n)
     starts = np.flatnonzero(known >= suffixes.lengths.min())
     if not len(starts):
         return hit[:n] > 0, items
@@ -99,7 +95,6 @@ def search(block: Block, suffixes: Suffixes) -> tuple[np.ndarray, list[set[str]]
     width = 4 * suffixes.window
     beyond = np.array([k.ljust(4 * size, b"\0").ljust(width, b"\xff") for k, size in zip(suffixes.keys.tolist(), suffixes.lengths.tolist(), strict=True)], dtype=f"S{width}")
     low, high = np.searchsorted(ordered, suffixes.keys, side="left"), np.searchsorted(ordered, beyond, side="right")
-    rows = block.row_of_word()
     for k in np.flatnonzero(high > low):
         places = array[low[k] : high[k]]
         hit[places] += 1

@@ -129,7 +129,7 @@ def permute(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.nd
     """
     half = np.uint64(max(1, (max(1, total - 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
-    keys = mix(np.arange(1, rounds + 1, dtype=np.uint64) + np.uint64(key) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(np.arange(1, rounds + 1, dtype=np.uint64) + np.uint64(key * 0x9E3779B97F4A7C15 % (1 << 64)))
     out = numbers.astype(np.uint64)
     walking = np.arange(len(out))
     while len(walking):
