@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from factorlake.llm.tables import read_table, stored
 
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 2_000
 
 
 @F.pandas_udf(T.LongType())
