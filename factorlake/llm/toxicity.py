@@ -24,6 +24,7 @@ BUCKETS = 1 << 18
 GRAMS = (3, 4, 5, 6)
 PASSAGE_WORDS = 6
 SAMPLE_PER_CLASS = 2500
+STEP_WORDS = 20_000
 
 
 @dataclass
@@ -56,6 +57,18 @@ def subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return (hashes[order] % np.uint64(BUCKETS)).astype(np.int64), np.searchsorted(words[order], np.arange(len(starts) + 1))
 
 
+def _many_subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``subwords`` of a long list, in steps that bound the memory: buckets and the number per word."""
+    buckets, counts = [], []
+    for top in range(0, len(words), STEP_WORDS):
+        some = words[top : top + STEP_WORDS]
+        ends = np.cumsum([len(word) for word in some])
+        found, begins = subwords(np.frombuffer(b"".join(some), dtype=np.uint8), ends - [len(word) for word in some], ends)
+        buckets.append(found.astype(np.int32))
+        counts.append(np.diff(begins))
+    return np.concatenate(buckets), np.concatenate(counts)
+
+
 def _sums(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Sum of ``values[begins[i]:begins[i + 1]]`` for runs that are not empty."""
     return np.add.reduceat(values, begins[:-1]) if len(begins) > 1 else np.zeros(0)
@@ -97,17 +110,15 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, size: int = 8,
     model = ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), -2.0)
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(model.weights, -5.0 if not labels.any() else 5.0)
-    parts = list(blocks(texts, NOT_ALPHANUMERIC, LOWER))
+    parts = list(blocks(texts, NOT_ALPHANUMERIC, LOWER, block_bytes=1_000_000))
     hashes = np.concatenate([b.hashes for b in parts])
     unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
     tops = np.cumsum([0] + [len(b.hashes) for b in parts])
     home = np.searchsorted(tops, first, side="right") - 1
     chosen = [parts[k].word(i - tops[k]) for k, i in zip(home.tolist(), first.tolist(), strict=True)]
-    lengths = np.array([len(w) for w in chosen], dtype=np.int64)
-    ends = np.cumsum(lengths)
-    buckets, begins = subwords(np.frombuffer(b"".join(chosen), dtype=np.uint8), ends - lengths, ends)
-    gram_word = np.repeat(np.arange(len(unique)), np.diff(begins))
-    share = (1.0 / np.diff(begins))[gram_word]
+    buckets, grams = _many_subwords(chosen)
+    begins = np.concatenate([[0], np.cumsum(grams)])
+    steps = [(a, min(a + STEP_WORDS, len(grams))) for a in range(0, len(grams), STEP_WORDS)]
     bounds, rows, seen = [], [], 0
     for b in parts:
         edge, row = passages(b)
@@ -124,7 +135,8 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, size: int = 8,
     balance = np.where(labels == 1, len(labels) / 2 / max(1, labels.sum()), len(labels) / 2 / max(1, (labels == 0).sum())) * fitted
     row_starts = np.flatnonzero(np.diff(row, prepend=-1))
     for epoch in range(1, epochs + 1):
-        word = np.bincount(gram_word, (vectors @ out)[buckets] * share, len(unique))
+        table = vectors @ out
+        word = np.concatenate([_sums(table[buckets[begins[a] : begins[b]]], begins[a : b + 1] - begins[a]) for a, b in steps]) / grams
         logit = _sums(word[inverse], bound) / length + bias
         if epoch <= warm_up:
             weight = (balance / count)[row]
@@ -134,7 +146,9 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, size: int = 8,
             weight = np.where(is_top, balance[row], np.where(labels[row] == 0, (balance / count)[row], 0))
         slope = weight * (_sigmoid(logit) - labels[row]) / len(labels)
         on_word = np.bincount(inverse, np.repeat(slope / length, length), len(unique))
-        on_bucket = np.bincount(buckets, on_word[gram_word] * share, BUCKETS)
+        on_bucket = np.zeros(BUCKETS)
+        for a, b in steps:
+            on_bucket += np.bincount(buckets[begins[a] : begins[b]], np.repeat(on_word[a:b] / grams[a:b], grams[a:b]), BUCKETS)
         bias -= rate * slope.sum() * 10
         for k, (value, grad) in enumerate(((vectors, np.outer(on_bucket, out)), (out, on_bucket @ vectors))):
             grad = grad + decay * value
