@@ -1,17 +1,10 @@
 """Regression and correlation statistics as column expressions.
 
-Spark SQL has no Student t distribution, so the two-sided p-value uses the
-closed-form finite series for whole degrees of freedom (Abramowitz and Stegun
-26.7.3 and 26.7.4), evaluated with ``aggregate`` over ``sequence``.  With
-theta = atan(|t| / sqrt(v)) and A = P(|T| <= |t|):
-
-    v even:  A = sin(theta) * sum_{k=0}^{v/2-1} a_k,
-             a_0 = 1, a_k = a_{k-1} * cos^2(theta) * (2k-1)/(2k)
-    v odd:   A = (2/pi) * (theta + sin(theta) cos(theta) * sum_{k=0}^{(v-3)/2} b_k),
-             b_0 = 1, b_k = b_{k-1} * cos^2(theta) * 2k/(2k+1)   (v >= 3)
-             A = 2 theta / pi                                   (v = 1)
-
-and p = 1 - A.
+Spark SQL has no Student t distribution.  Its two-sided p-value with v degrees
+of freedom is the regularised incomplete beta function I_x(v/2, 1/2) at
+x = v / (v + t^2), computed from its continued fraction (Abramowitz and Stegun
+26.5.8).  The small tail is computed itself, not as a difference from 1, so a
+p-value keeps its relative precision however small it is.
 """
 
 from __future__ import annotations
@@ -26,34 +19,41 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _series_sum(c2: Column, n_terms: Column, odd: bool) -> Column:
-    """sum of a_k (even) or b_k (odd) for k = 0 .. n_terms-1."""
-    init = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
+def _beta_fraction(a: Column, b: Column, x: Column, steps: Column) -> Column:
+    """Denominator of the continued fraction of I_x(a, b), evaluated from its last term inwards."""
 
-    def step(acc, k):
-        k = k.cast("double")
-        ratio = (2 * k) / (2 * k + 1) if odd else (2 * k - 1) / (2 * k)
-        term = F.when(k == 0, F.lit(1.0)).otherwise(acc["term"] * c2 * ratio)
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
+    def inwards(tail: Column, j: Column) -> Column:
+        m = F.floor(j / 2).cast("double")
+        even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        return F.lit(1.0) + F.when(j % 2 == 0, even).otherwise(odd) / tail
 
-    ks = F.sequence(F.lit(0), F.greatest(n_terms - 1, F.lit(0)))
-    return F.when(n_terms > 0, F.aggregate(ks, init, step)["total"]).otherwise(F.lit(0.0))
+    return F.aggregate(F.sequence(steps, F.lit(1), F.lit(-1)), F.lit(1.0), inwards)
+
+
+def _inverse_beta(v: Column) -> Column:
+    """1 / B(v/2, 1/2) for whole v, by its recurrence in steps of 2 from v = 1 or v = 2."""
+    first = F.when(v % 2 == 0, F.lit(2)).otherwise(F.lit(1))
+    start = F.when(v % 2 == 0, F.lit(0.5)).otherwise(F.lit(1 / math.pi))
+    below = F.filter(F.sequence(first, F.greatest(v, first), F.lit(2)), lambda k: k < v)
+    return F.aggregate(below, start, lambda acc, k: acc * (k + 1) / k)
 
 
 def student_t_two_sided_p(t, df) -> Column:
     """Two-sided p-value of a t statistic with whole ``df`` degrees of freedom; NULL if df < 1."""
-    t = F.abs(_c(t))
-    v = _c(df).cast("long")
-    theta = F.atan(t / F.sqrt(v.cast("double")))
-    s, c = F.sin(theta), F.cos(theta)
-    c2 = c * c
-    even_a = s * _series_sum(c2, (v / 2).cast("long"), odd=False)
-    odd_a = F.when(v == 1, F.lit(2 / math.pi) * theta).otherwise(
-        F.lit(2 / math.pi) * (theta + s * c * _series_sum(c2, ((v - 1) / 2).cast("long"), odd=True))
-    )
-    a = F.when(v % 2 == 0, even_a).otherwise(odd_a)
-    p = F.least(F.greatest(F.lit(1.0) - a, F.lit(0.0)), F.lit(1.0))
-    return F.when((v >= 1) & t.isNotNull(), F.when(F.isnan(t), None).otherwise(p))
+    t = _c(t)
+    v = F.greatest(_c(df).cast("int"), F.lit(1))
+    a, half = v / F.lit(2.0), F.lit(0.5)
+    t2 = t * t
+    x, rest = v / (v + t2), t2 / (v + t2)
+    front = F.exp(-a * F.log1p(t2 / v)) * F.sqrt(rest) * _inverse_beta(v)
+    # The fraction converges fast on one side of the distribution's mean; the other side is its complement.
+    tail = x < (a + 1) / (a + 2.5)
+    p, q = F.when(tail, a).otherwise(half), F.when(tail, half).otherwise(a)
+    steps = (F.lit(200) + 8 * F.ceil(F.sqrt(v))).cast("int")
+    part = front / (p * _beta_fraction(p, q, F.when(tail, x).otherwise(rest), steps))
+    value = F.when(tail, part).otherwise(F.lit(1.0) - part)
+    return F.when((_c(df) >= 1) & t.isNotNull() & ~F.isnan(t), F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)))
 
 
 def ols_statistics(y, x) -> dict[str, Column]:
@@ -92,6 +92,29 @@ def ols_statistics(y, x) -> dict[str, Column]:
     }
 
 
+def ols_tests(y, x) -> dict[str, Column]:
+    """Aggregate expressions of the intercept's t test and the overall F test of ``y`` on ``x``.
+
+    With one regressor F is the square of the slope's t, and its upper tail is
+    the slope's two-sided p-value.  The tests are NULL without a residual
+    degree of freedom, for a constant side, and for an exact fit (residuals
+    that are rounding noise of ``y`` count as 0).
+    """
+    y, x = _c(y), _c(x)
+    s = ols_statistics(y, x)
+    syy = F.regr_syy(y, x)
+    ok = (syy > 0) & (s["r2"] < 1 - 1e-13)
+    intercept_t = F.try_divide(s["intercept"], s["intercept_se"])
+    return {
+        "n": s["n"],
+        "df_resid": s["n"] - 2,
+        "intercept_t": F.when(ok, intercept_t),
+        "intercept_p": F.when(ok, student_t_two_sided_p(intercept_t, s["n"] - 2)),
+        "f_statistic": F.when(ok, s["slope_t"] * s["slope_t"]),
+        "f_p": F.when(ok, s["slope_p"]),
+    }
+
+
 def pearson(x, y) -> Column:
     """Pearson r over complete pairs; NULL when either side is constant or n < 2."""
     x, y = _c(x), _c(y)

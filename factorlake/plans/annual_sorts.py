@@ -23,10 +23,9 @@ from factorlake.functions.dates import report_available, sorting_date
 from factorlake.operators.aggregates import long_short, side_mean, weighted_returns
 from factorlake.operators.portfolios import approximate_breakpoints, breakpoints, dependent_sort, independent_sort
 from factorlake.operators.windows import latest_per_group
-from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
-from factorlake.plans.panels import MONTHLY_PANEL_CTES, crsp_monthly_panel
-from factorlake.sources.raw import RawTables
-from factorlake.sources.store import materialize
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, prepared_accounts
+from factorlake.plans.panels import MONTHLY_PANEL_CTES, prepared_panel
+from factorlake.sources.store import TableStore, materialize
 
 def nyse():
     """Rows of NYSE securities: the breakpoint universe."""
@@ -152,59 +151,60 @@ def ff5_from_cells(cells: DataFrame) -> DataFrame:
 
 
 # -- jobs over a data folder ---------------------------------------------
-def sort_panel_and_inputs(spark: SparkSession, root: str):
+def sort_panel_and_inputs(spark: SparkSession, root: str, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
     """The monthly panel and its security-year sort inputs, each computed once.
 
     Both are read several times by a factor job (June and December
-    snapshots, the holding join, the breakpoint aggregates), so both are
-    checkpointed to the shared folder instead of being recomputed per use.
+    snapshots, the holding join, the breakpoint aggregates).  With a ``store``
+    panel and accounts are its prepared tables; otherwise the panel is computed
+    from the raw tables and kept for the job.
     """
-    panel = materialize(crsp_monthly_panel(spark, root))
-    accounts = annual_accounts(RawTables(spark, root).funda)
-    return panel, materialize(annual_sort_inputs(panel, accounts))
+    panel = prepared_panel(spark, root, store)
+    if store is None:
+        panel = materialize(panel)
+    return panel, materialize(annual_sort_inputs(panel, prepared_accounts(spark, root, store)))
 
 
+def annual_sort_variables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return annual_sort_inputs(prepared_panel(spark, root, store), prepared_accounts(spark, root, store))
 
-def annual_sort_variables(spark: SparkSession, root: str) -> DataFrame:
-    return sort_panel_and_inputs(spark, root)[1]
 
+def nyse_breakpoints_annual(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return nyse_breakpoints(sort_panel_and_inputs(spark, root, store)[1])
 
-def nyse_breakpoints_annual(spark: SparkSession, root: str) -> DataFrame:
-    return nyse_breakpoints(sort_panel_and_inputs(spark, root)[1])
 
+def approx_nyse_breakpoints(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return nyse_breakpoints(sort_panel_and_inputs(spark, root, store)[1], approximate=True)
 
-def approx_nyse_breakpoints(spark: SparkSession, root: str) -> DataFrame:
-    return nyse_breakpoints(sort_panel_and_inputs(spark, root)[1], approximate=True)
 
+def ff3_portfolio_assignments(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return ff3_assignments(sort_panel_and_inputs(spark, root, store)[1])
 
-def ff3_portfolio_assignments(spark: SparkSession, root: str) -> DataFrame:
-    return ff3_assignments(sort_panel_and_inputs(spark, root)[1])
 
-
-def ff3_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
-    panel, inputs = sort_panel_and_inputs(spark, root)
+def ff3_portfolio_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    panel, inputs = sort_panel_and_inputs(spark, root, store)
     return ff3_cell_returns(panel, ff3_assignments(inputs))
 
 
-def ff3_factors(spark: SparkSession, root: str) -> DataFrame:
-    return ff3_from_cells(ff3_portfolio_returns(spark, root))
+def ff3_factors(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return ff3_from_cells(ff3_portfolio_returns(spark, root, store))
 
 
-def hml_long_short_legs(spark: SparkSession, root: str) -> DataFrame:
-    return ff3_legs(ff3_portfolio_returns(spark, root))
+def hml_long_short_legs(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return ff3_legs(ff3_portfolio_returns(spark, root, store))
 
 
-def ff5_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
-    panel, inputs = sort_panel_and_inputs(spark, root)
+def ff5_portfolio_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    panel, inputs = sort_panel_and_inputs(spark, root, store)
     return ff5_cell_returns(panel, ff5_assignments(inputs, dependent=True))
 
 
-def ff5_factors(spark: SparkSession, root: str) -> DataFrame:
-    return ff5_from_cells(ff5_portfolio_returns(spark, root))
+def ff5_factors(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return ff5_from_cells(ff5_portfolio_returns(spark, root, store))
 
 
-def ff5_factors_independent(spark: SparkSession, root: str) -> DataFrame:
-    panel, inputs = sort_panel_and_inputs(spark, root)
+def ff5_factors_independent(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    panel, inputs = sort_panel_and_inputs(spark, root, store)
     return ff5_from_cells(ff5_cell_returns(panel, ff5_assignments(inputs, dependent=False)))
 
 

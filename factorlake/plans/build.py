@@ -1,10 +1,9 @@
 """Prepared-table builds: each job computes a table from the raw tables and
 replaces the stored version in one commit.
 
-A stored table is replaced atomically (see ``TableStore``): a rerun after a
+A stored table is replaced as a whole (see ``TableStore``): a rerun after a
 stop, or after success, leaves exactly one current version and never
-appends twice.  The daily panel is written in one overwrite from a plan
-whose tasks each hold a disjoint slice of securities.
+appends twice.
 """
 
 from __future__ import annotations
@@ -31,11 +30,14 @@ PREPARED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "compustat": fundamentals.compustat_annual,
 }
 
+# Tables stored in yearly folders, so that a date range reads only its years.
+SPLIT_BY_YEAR = {"crsp_daily": "date"}
+
 
 def build_table(spark: SparkSession, root: str, name: str, store: TableStore | None = None) -> DataFrame:
     """Compute prepared table ``name`` from the raw tables under ``root`` and store it."""
     store = store or default_store(spark)
-    return store.write(name, PREPARED_TABLES[name](spark, root))
+    return store.write(name, PREPARED_TABLES[name](spark, root), by_year=SPLIT_BY_YEAR.get(name))
 
 
 def write_factors_ff3_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from factorlake.functions.dates import date_range, report_available
 from factorlake.functions.measures import book_equity, book_equity_legacy, operating_profitability
-from factorlake.operators.intervals import interval_join
 from factorlake.operators.windows import calendar_lag, latest_per_group, observation_number
 from factorlake.plans.links import primary_links
 from factorlake.sources.raw import RawTables
 from factorlake.sources.schemas import FUNDA_MEASURES
+from factorlake.sources.store import TableStore
 
 ANNUAL_START = "1960-01-01"
 ANNUAL_END = "2024-06-30"
@@ -89,11 +89,17 @@ def legacy_accounts(funda: DataFrame, start=LEGACY_START) -> DataFrame:
 def link_legacy_reports(reports: DataFrame, links: DataFrame) -> DataFrame:
     """Each report mapped to every security linked on 30 June after its fiscal year.
 
-    Reports without a valid link drop; two links give two rows.
+    Reports without a valid link drop; two links give two rows.  A link is
+    expanded to the Junes it covers (an open one up to next year's), so the
+    join's key is a company in one year and never its whole history.
     """
     reps = reports.withColumn("jdate", report_available("datadate", "june_end"))
-    lk = links.select(F.col("gvkey").alias("__lgvkey"), "permno", "linkdt", "linkenddt")
-    joined = interval_join(reps, lk, [("gvkey", "__lgvkey")], "jdate", "linkdt", "linkenddt")
+    first = F.year("linkdt")
+    last = F.least(F.year(F.coalesce("linkenddt", F.current_date())), F.year(F.current_date())) + 1
+    covered = links.where(first <= last).select("gvkey", "permno", "linkdt", "linkenddt", F.explode(F.sequence(first, last)).alias("year"))
+    covered = covered.withColumn("jdate", F.make_date("year", F.lit(6), F.lit(30)))
+    covered = covered.where((F.col("jdate") >= F.col("linkdt")) & (F.col("linkenddt").isNull() | (F.col("jdate") <= F.col("linkenddt"))))
+    joined = reps.join(covered.select("gvkey", "jdate", "permno"), ["gvkey", "jdate"])
     return joined.select("gvkey", "permno", "datadate", "jdate", "be", "count")
 
 
@@ -102,6 +108,11 @@ def compustat_annual(spark: SparkSession, root: str, start=ANNUAL_START, end=ANN
     return annual_accounts(RawTables(spark, root).funda, start, end)
 
 
+def prepared_accounts(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The annual accounts as ``store`` holds them; without a store, computed from the raw reports."""
+    return store.read("compustat") if store else compustat_annual(spark, root)
+
+
 def book_equity_job(spark: SparkSession, root: str) -> DataFrame:
     return book_equity_reports(RawTables(spark, root).funda)
 

@@ -18,10 +18,9 @@ from factorlake.functions.dates import month_start
 from factorlake.operators.aggregates import extreme_spread, weighted_returns
 from factorlake.operators.portfolios import breakpoints, dependent_sort, independent_sort, quantile_probabilities
 from factorlake.operators.windows import monthly_lag
-from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
-from factorlake.plans.panels import MONTHLY_PANEL_CTES, crsp_monthly_panel
-from factorlake.sources.raw import RawTables
-from factorlake.sources.store import materialize
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, prepared_accounts
+from factorlake.plans.panels import MONTHLY_PANEL_CTES, prepared_panel
+from factorlake.sources.store import TableStore, materialize
 
 def nyse():
     """Rows of NYSE securities: the breakpoint universe."""
@@ -127,51 +126,52 @@ def industry_cell_returns(panel: DataFrame) -> DataFrame:
 
 
 # -- jobs over a data folder ---------------------------------------------
-def _inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly sort inputs, checkpointed: the sorts read them once per breakpoint pass and once to label."""
-    panel = crsp_monthly_panel(spark, root)
-    return materialize(monthly_sort_inputs(panel, annual_accounts(RawTables(spark, root).funda)))
+def _inputs(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Monthly sort inputs, stored once: the sorts read them once per breakpoint pass and once to label."""
+    return materialize(monthly_sort_variables(spark, root, store))
 
 
-def monthly_sort_variables(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root)
+def monthly_sort_variables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return monthly_sort_inputs(prepared_panel(spark, root, store), prepared_accounts(spark, root, store))
 
 
-def monthly_quintile_breakpoints(spark: SparkSession, root: str) -> DataFrame:
-    return quintile_breakpoints(_inputs(spark, root))
+def monthly_quintile_breakpoints(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return quintile_breakpoints(_inputs(spark, root, store))
 
 
-def value_premium_cells_independent(spark: SparkSession, root: str) -> DataFrame:
-    return value_premium_cells(_inputs(spark, root), dependent=False)
+def value_premium_cells_independent(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return value_premium_cells(_inputs(spark, root, store), dependent=False)
 
 
-def size_bm_characteristics(spark: SparkSession, root: str) -> DataFrame:
-    return cell_characteristics(value_premium_labels(_inputs(spark, root)))
+def size_bm_characteristics(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return cell_characteristics(value_premium_labels(_inputs(spark, root, store)))
 
 
-def value_premium_cells_dependent(spark: SparkSession, root: str) -> DataFrame:
-    return value_premium_cells(_inputs(spark, root), dependent=True)
+def value_premium_cells_dependent(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return value_premium_cells(_inputs(spark, root, store), dependent=True)
 
 
-def value_premium_independent(spark: SparkSession, root: str) -> DataFrame:
-    return value_premium(value_premium_cells_independent(spark, root))
+def value_premium_independent(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return value_premium(value_premium_cells_independent(spark, root, store))
 
 
-def value_premium_dependent(spark: SparkSession, root: str) -> DataFrame:
-    return value_premium(value_premium_cells_dependent(spark, root))
+def value_premium_dependent(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return value_premium(value_premium_cells_dependent(spark, root, store))
 
 
-def size_decile_returns(spark: SparkSession, root: str) -> DataFrame:
-    out = single_sort_returns(crsp_monthly_panel(spark, root), "mktcap_lag", "portfolio", 10)
+def size_decile_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    # Read for the breakpoints and again for the labels, so the panel is stored first.
+    sized = materialize(prepared_panel(spark, root, store).select("date", "exchange", "ret_excess", "mktcap_lag"))
+    out = single_sort_returns(sized, "mktcap_lag", "portfolio", 10)
     return out.select("date", "portfolio", "ret", "n")
 
 
-def bm_quintile_returns(spark: SparkSession, root: str) -> DataFrame:
-    return single_sort_returns(_inputs(spark, root), "bm", "portfolio_bm", 5).select("date", "portfolio_bm", "ret", "n")
+def bm_quintile_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return single_sort_returns(_inputs(spark, root, store), "bm", "portfolio_bm", 5).select("date", "portfolio_bm", "ret", "n")
 
 
-def industry_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
-    return industry_cell_returns(crsp_monthly_panel(spark, root))
+def industry_portfolio_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return industry_cell_returns(prepared_panel(spark, root, store))
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------

@@ -26,7 +26,7 @@ from factorlake.operators.windows import monthly_lag
 from factorlake.plans.links import primary_links
 from factorlake.plans.series import daily_factors, monthly_factors
 from factorlake.sources.raw import RawTables
-from factorlake.sources.store import export_csv, new_version, shared_root
+from factorlake.sources.store import TableStore, export_csv, materialize, new_version, shared_root
 
 PANEL_START = "1960-01-01"
 PANEL_END = "2024-06-30"
@@ -170,6 +170,11 @@ def crsp_monthly_panel(spark: SparkSession, root: str, start=PANEL_START, end=PA
     return monthly_panel(raw.msf_v2, raw.stksecurityinfohist, rf, links, start, end)
 
 
+def prepared_panel(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The monthly panel as ``store`` holds it; without a store, computed from the raw tables."""
+    return store.read("crsp_monthly") if store else crsp_monthly_panel(spark, root)
+
+
 def crsp_daily_panel(spark: SparkSession, root: str, start=PANEL_START, end=PANEL_END) -> DataFrame:
     raw = RawTables(spark, root)
     rf = daily_factors(raw.ff_daily_raw, start=None, end=None)
@@ -195,7 +200,7 @@ def sample_universe_monthly(
     and ``security_months`` with the pairs.  The pairs are returned.
     """
     raw = RawTables(spark, root)
-    pairs = universe_months(raw.msf_v2, raw.stksecurityinfohist, "mthcaldt", start, end)
+    pairs = materialize(universe_months(raw.msf_v2, raw.stksecurityinfohist, "mthcaldt", start, end))
     target = export_to or f"{shared_root(spark)}/factorlake/exports/universe-{new_version()}"
     export_csv(pairs.select("permno").distinct(), f"{target}/permnos")
     export_csv(pairs, f"{target}/security_months")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import date_range, formation_month, formation_year, month_end, month_start, sorting_date
-from factorlake.functions.stats import correlation_p_value, ols_statistics, pearson
+from factorlake.functions.stats import correlation_p_value, ols_statistics, ols_tests, pearson
 from factorlake.operators.aggregates import weighted_returns
 from factorlake.operators.intervals import interval_join
 from factorlake.operators.sets import stack
@@ -29,20 +29,22 @@ from factorlake.plans.annual_sorts import (
     ff5_from_cells,
     sort_panel_and_inputs,
 )
-from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
+from factorlake.plans.build import build_table
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, prepared_accounts
 from factorlake.plans.legacy import LEGACY_PANEL_CTES, ff3_factors_legacy, legacy_common_stocks, legacy_panel
 from factorlake.plans.panels import (
     DAILY_ROWS_CTES,
     MONTHLY_PANEL_CTES,
     SCREENED_HISTORY_SQL,
     crsp_daily_panel,
-    crsp_monthly_panel,
+    prepared_panel,
     security_months,
-    sample_universe_monthly,
+    universe_months,
 )
-from factorlake.plans.series import cpi_monthly, monthly_factors
+from factorlake.plans.series import cpi_monthly, factors_ff3_monthly, factors_ff5_monthly, monthly_factors
 from factorlake.sources.raw import RawTables
 from factorlake.sources.schemas import SCHEMAS
+from factorlake.sources.store import TableStore, default_store
 
 
 # -- panel summaries -------------------------------------------------------
@@ -166,6 +168,10 @@ def regression_table(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("model", "factor").agg(*[v.alias(k) for k, v in stats.items()])
 
 
+def regression_tests(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("model", "factor").agg(*[v.alias(k) for k, v in ols_tests("y", "x").items()])
+
+
 def correlation_table(pairs: DataFrame, start=None, end=None) -> DataFrame:
     rows = date_range(pairs, "date", start, end)
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
@@ -175,45 +181,49 @@ def correlation_table(pairs: DataFrame, start=None, end=None) -> DataFrame:
 
 
 # -- jobs over a data folder ---------------------------------------------
-def securities_per_exchange(spark: SparkSession, root: str) -> DataFrame:
-    return counts_by(crsp_monthly_panel(spark, root), "exchange")
+def securities_per_exchange(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return counts_by(prepared_panel(spark, root, store), "exchange")
 
 
-def securities_per_industry(spark: SparkSession, root: str) -> DataFrame:
-    return counts_by(crsp_monthly_panel(spark, root), "industry")
+def securities_per_industry(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return counts_by(prepared_panel(spark, root, store), "industry")
 
 
-def market_cap_by_exchange(spark: SparkSession, root: str) -> DataFrame:
-    return market_cap_by(crsp_monthly_panel(spark, root), "exchange")
+def market_cap_by_exchange(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return market_cap_by(prepared_panel(spark, root, store), "exchange")
 
 
-def real_market_cap(spark: SparkSession, root: str) -> DataFrame:
+def real_market_cap(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Panel market cap per month by exchange and by industry, in prices of the index's last month."""
-    return deflated_market_cap(crsp_monthly_panel(spark, root), cpi_monthly(spark, root))
+    return deflated_market_cap(prepared_panel(spark, root, store), cpi_monthly(spark, root))
 
 
-def distinct_securities(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return distinct_count(crsp_monthly_panel(spark, root), start=start, end=end)
+def distinct_securities(spark: SparkSession, root: str, start=None, end=None, store: TableStore | None = None) -> DataFrame:
+    return distinct_count(prepared_panel(spark, root, store), start=start, end=end)
 
 
 def approx_distinct_securities_daily(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_per_year(RawTables(spark, root).dsf_v2, "permno", "dlycaldt")
 
 
-def book_equity_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return coverage(crsp_monthly_panel(spark, root), annual_accounts(RawTables(spark, root).funda))
+def book_equity_coverage(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return coverage(prepared_panel(spark, root, store), prepared_accounts(spark, root, store))
 
 
-def formation_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return calendar_of(crsp_monthly_panel(spark, root))
+def formation_calendar(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return calendar_of(prepared_panel(spark, root, store))
 
 
-def daily_market_excess_returns(spark: SparkSession, root: str) -> DataFrame:
-    return market_returns(crsp_daily_panel(spark, root), crsp_monthly_panel(spark, root))
+def daily_market_excess_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return market_returns(crsp_daily_panel(spark, root), prepared_panel(spark, root, store))
 
 
 def universe_counts(spark: SparkSession, root: str) -> DataFrame:
-    parts = {"monthly": sample_universe_monthly(spark, root), "daily": security_months(spark, root)}
+    raw = RawTables(spark, root)
+    parts = {
+        "monthly": universe_months(raw.msf_v2, raw.stksecurityinfohist, "mthcaldt"),
+        "daily": security_months(spark, root),
+    }
     return stack(*[
         df.agg(F.count_distinct("permno").alias("n_securities"), F.count(F.lit(1)).alias("n_security_months"))
         .select(F.lit(name).alias("source"), "n_securities", "n_security_months")
@@ -221,12 +231,12 @@ def universe_counts(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def compare_samples(spark: SparkSession, root: str, start="1960-01-01", end="2023-12-31") -> DataFrame:
+def compare_samples(spark: SparkSession, root: str, start="1960-01-01", end="2023-12-31", store: TableStore | None = None) -> DataFrame:
     raw = RawTables(spark, root)
     names = legacy_common_stocks(raw.msenames).select("permno", "namedt", "nameendt")
     legacy_raw = interval_join(raw.msf.select("permno", "date"), names, "permno", "date", "namedt", "nameendt")
     panels = {
-        "new": crsp_monthly_panel(spark, root),
+        "new": prepared_panel(spark, root, store),
         "legacy_raw": legacy_raw.withColumn("jdate", month_end("date")),
         "legacy": legacy_panel(raw.msf, raw.msenames, raw.msedelist),
     }
@@ -238,14 +248,14 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile({name: raw.table(name) for name in SCHEMAS})
 
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    raw = RawTables(spark, root)
-    published = {
-        "ff3": monthly_factors(raw.ff_monthly_raw, five=False),
-        "ff5": monthly_factors(raw.ff_monthly_raw, five=True),
-    }
+def replication_inputs(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Rounded pairs of both models, from the tables of ``store`` or, without one, from the raw tables."""
+    if store is None:
+        published = {"ff3": factors_ff3_monthly(spark, root), "ff5": factors_ff5_monthly(spark, root)}
+    else:
+        published = {"ff3": store.read("factors_ff3_monthly"), "ff5": store.read("factors_ff5_monthly")}
     # One panel and one set of sort inputs serve both models.
-    panel, inputs = sort_panel_and_inputs(spark, root)
+    panel, inputs = sort_panel_and_inputs(spark, root, store)
     replicated = {
         "ff3": ff3_from_cells(ff3_cell_returns(panel, ff3_assignments(inputs))),
         "ff5": ff5_from_cells(ff5_cell_returns(panel, ff5_assignments(inputs, dependent=True))),
@@ -253,12 +263,31 @@ def _pairs(spark: SparkSession, root: str) -> DataFrame:
     return replication_pairs(replicated, published, {"ff3": ["smb", "hml"], "ff5": ["smb", "hml", "rmw", "cma"]})
 
 
-def replication_regression(spark: SparkSession, root: str) -> DataFrame:
-    return regression_table(_pairs(spark, root))
+def replicated_factor_series(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Replicated next to published factor returns, month by month, from prepared tables.
 
+    Without a ``store`` the four tables it needs are prepared first, in the
+    default store; a given store is taken as it is.
+    """
+    if store is None:
+        store = default_store(spark)
+        for name in ("crsp_monthly", "compustat", "factors_ff3_monthly", "factors_ff5_monthly"):
+            build_table(spark, root, name, store)
+    pairs = replication_inputs(spark, root, store)
+    return pairs.select("model", "factor", "date", F.col("x").alias("replicated"), F.col("y").alias("published"))
 
-def replication_correlation(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return correlation_table(_pairs(spark, root), start, end)
+
+def replication_regression(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    return regression_table(replication_inputs(spark, root, store))
+
+
+def replication_regression_summary(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Intercept test and overall F test of each replication regression."""
+    return regression_tests(replication_inputs(spark, root, store))
+
+
+def replication_correlation(spark: SparkSession, root: str, start=None, end=None, store: TableStore | None = None) -> DataFrame:
+    return correlation_table(replication_inputs(spark, root, store), start, end)
 
 
 def replication_check_legacy(spark: SparkSession, root: str, start="1970-01-01") -> DataFrame:
@@ -381,3 +410,6 @@ SELECT model, factor, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS
        CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
             THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS r
 FROM pairs GROUP BY model, factor"""
+
+REPLICATED_FACTOR_SERIES_SQL = REPLICATION_PAIRS_CTES + """
+SELECT model, factor, date, x AS replicated, y AS published FROM pairs"""

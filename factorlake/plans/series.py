@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorlake.functions.dates import date_range, make_month, period_start
 from factorlake.functions.measures import percent_to_decimal, safe_log
+from factorlake.operators.sets import stack
 from factorlake.operators.windows import rebase_to_latest
-from factorlake.sources.csv import parse_number
+from factorlake.sources.csv import parse_number, read_typed_csv
 from factorlake.sources.raw import RawTables
+from factorlake.sources.schemas import SCHEMAS
+from factorlake.sources.store import TableStore
 
 SERIES_START = "1960-01-01"
 SERIES_END = "2023-12-31"
@@ -92,6 +96,35 @@ def cpi_rebased(raw: DataFrame, date: str = "date", value: str = "cpi", start=SE
     return rebase_to_latest(df, "date", "cpi")
 
 
+def import_published_series(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Load the published monthly series from headed CSV files, store their tables and list all values.
+
+    ``folder`` holds ``<raw table>.csv`` for the factor, q-factor, macro,
+    industry and price-index series, with columns in any order.  Each series
+    is normalised, replaces its prepared table, and is returned in long form:
+    source, series (its column), date, value.
+    """
+    def landed(name: str) -> DataFrame:
+        return read_typed_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name])
+
+    industries = spark.read.option("header", True).csv(f"{folder}/industries_raw.csv")
+    industries = industries.select("period", *[F.col(c).try_cast("double").alias(c) for c in industries.columns if c != "period"])
+    prices = read_typed_csv(spark, f"{folder}/cpi_raw.csv", StructType().add("date", "date").add("cpi", "double"))
+    tables = {
+        "ff5": ("factors_ff5_monthly", monthly_factors(landed("ff_monthly_raw"), five=True)),
+        "q": ("factors_q_monthly", q_factors(landed("q_factors_raw"))),
+        "macro": ("macro_predictors", macro_predictors(landed("macro_raw"))),
+        "industries": ("industries_ff_monthly", industry_returns(industries, fmt="yyyy-MM")),
+        "cpi": ("cpi_monthly", cpi_rebased(prices)),
+    }
+    parts = []
+    for source, (name, df) in tables.items():
+        stored = store.write(name, df)
+        values = [c for c in stored.columns if c not in ("date", "month")]
+        parts.append(stored.unpivot("date", values, "series", "value").select(F.lit(source).alias("source"), "series", "date", "value"))
+    return stack(*parts)
+
+
 # -- jobs over a data folder ---------------------------------------------
 def factors_ff3_monthly(spark: SparkSession, root: str) -> DataFrame:
     return monthly_factors(RawTables(spark, root).ff_monthly_raw, five=False)

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructType
 
 
 def parse_number(col, thousands: str | None = ",") -> "F.Column":
@@ -25,9 +25,13 @@ def read_csv(
     numeric: Iterable[str] = (),
     thousands: str | None = ",",
 ) -> DataFrame:
-    """Read a headed CSV as text columns and parse the ``numeric`` ones to doubles."""
-    columns = list(columns)
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    df = spark.read.option("header", True).schema(schema).csv(path)
+    """Read ``columns`` of a headed CSV, by their names, as text and parse the ``numeric`` ones to doubles."""
+    df = spark.read.option("header", True).csv(path)
     numeric = set(numeric)
     return df.select(*[parse_number(F.col(c), thousands).alias(c) if c in numeric else F.col(c) for c in columns])
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the columns of ``schema`` from a headed CSV, in its types; text stays as it is written."""
+    df = spark.read.option("header", True).csv(path)
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])

@@ -1,40 +1,26 @@
-"""A folder of named Parquet tables with atomic replace and keyed upsert.
-
-Each write lands in a fresh version folder ``<root>/<table>/version=<id>`` and
-becomes visible only when its commit marker appears in
-``<root>/<table>/_commits``.  A reader takes the latest committed snapshot of
-a table plus any keyed deltas committed after it, newest delta winning per
-key.
-
-Why this shape:
-  * A stop in the middle of a write leaves an uncommitted folder that no
-    reader sees, so a rerun never yields duplicate or half-written rows.
-  * Replacing a table never deletes the previous version (old versions stay
-    on disk until an operator removes them), so the store never removes
-    paths it did not create in the same run.
-  * An upsert writes only the changed rows and an append only the new ones;
-    ``compact`` folds them into a new snapshot.  On a cluster with a transactional table format,
-    ``MERGE INTO`` is the natural replacement.
-
-Commit markers are empty files whose names carry the version, its kind,
-the merge keys and a digest of the writer's tag.  They are written and
-listed on the driver through the Hadoop FileSystem API (a marker is created
-under a temporary name and renamed into place), so bookkeeping costs no
-Spark job and reads only the table's own folder listing.
+"""Named Parquet tables below one folder, written with plain Spark writes.
+
+Replacing a table writes a new folder ``<root>/<table>/<version>``; Spark marks
+it with ``_SUCCESS`` when the job has committed, and readers open the folder
+that was finished last.  A write that stops midway is therefore never seen, a
+rerun simply replaces it, and no folder of an earlier run is touched.
+
+Tables that grow by batches take plain appends with the number of the batch in
+each row; ``newest`` gives the latest row of each key.  A batch costs what it
+holds, never what the table holds, and appending a batch again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SEP = "~"
+BATCH = "merged_batch"
+YEAR = "in_year"
 
 
 def new_version() -> str:
@@ -43,29 +29,6 @@ def new_version() -> str:
     return f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _digest(tag: str | None) -> str:
-    return "none" if tag is None else hashlib.sha1(tag.encode("utf-8")).hexdigest()
-
-
-class Commit(NamedTuple):
-    version: str
-    kind: str
-    keys: tuple[str, ...]
-    tag_digest: str
-
-    def marker(self) -> str:
-        keys = ",".join(self.keys).encode("utf-8").hex() or "none"
-        return _SEP.join([self.version, self.kind, keys, self.tag_digest])
-
-    @staticmethod
-    def parse(name: str) -> "Commit | None":
-        parts = name.split(_SEP)
-        if len(parts) != 4 or parts[1] not in ("snapshot", "delta", "append"):
-            return None
-        keys = () if parts[2] == "none" else tuple(bytes.fromhex(parts[2]).decode("utf-8").split(","))
-        return Commit(parts[0], parts[1], keys, parts[3])
-
-
 class TableStore:
     """Named tables under ``root`` (any Hadoop-compatible path)."""
 
@@ -73,118 +36,71 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- commits -------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _commits_path(self, table: str) -> str:
-        return f"{self.root}/{table}/_commits"
-
-    def _commits(self, table: str) -> list[Commit]:
-        fs, folder = self._fs_path(self._commits_path(table))
-        if not fs.exists(folder):
-            return []
-        found = (Commit.parse(status.getPath().getName()) for status in fs.listStatus(folder))
-        return sorted((c for c in found if c is not None), key=lambda c: c.version)
-
-    def _commit(self, table: str, version: str, kind: str, keys: Sequence[str], tag: str | None = None) -> None:
-        marker = Commit(version, kind, tuple(keys), _digest(tag)).marker()
-        fs, final = self._fs_path(f"{self._commits_path(table)}/{marker}")
-        _, pending = self._fs_path(f"{self._commits_path(table)}/.pending-{marker}")
-        fs.mkdirs(final.getParent())
-        fs.create(pending, True).close()
-        if not fs.rename(pending, final):
-            raise OSError(f"could not commit version {version} of table {table!r}")
-
-    def _version_path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/version={version}"
-
-    def _write_version(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        version = new_version()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._version_path(table, version))
-        return version
-
-    # -- public API ----------------------------------------------------
+    def _children(self, path: str) -> list:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return list(fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _current(self, table: str) -> str | None:
+        """The folder of ``table`` that was finished last, by the file system's own clock."""
+        finished = []
+        for version in self._children(f"{self.root}/{table}"):
+            name = version.getPath().getName()
+            for f in self._children(f"{self.root}/{table}/{name}"):
+                if f.getPath().getName() == "_SUCCESS":
+                    finished.append((f.getModificationTime(), name))
+        return f"{self.root}/{table}/{max(finished)[1]}" if finished else None
+
+    def _write(self, df: DataFrame, path: str, mode: str, by_year: str | None) -> None:
+        if by_year is None:
+            df.write.mode(mode).parquet(path)
+            return
+        # Rebalancing gives each year few files and splits a crowded year over several tasks.
+        rows = df.withColumn(YEAR, F.year(by_year)).hint("rebalance", YEAR)
+        rows.write.mode(mode).partitionBy(YEAR).parquet(path)
+        if not any(f.isDirectory() for f in self._children(path)):
+            df.limit(0).write.mode("append").parquet(path)  # no rows, no year folder: keep the columns
+
+    def tables(self) -> list[str]:
+        """Names of the tables that can be read."""
+        names = [f.getPath().getName() for f in self._children(self.root)]
+        return sorted(n for n in names if self._current(n))
+
     def exists(self, table: str) -> bool:
-        return any(c.kind == "snapshot" for c in self._commits(table))
+        return self._current(table) is not None
 
-    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace ``table`` by ``df`` in one commit and return the stored table."""
-        version = self._write_version(table, df, partition_by)
-        self._commit(table, version, "snapshot", ())
+    def write(self, table: str, df: DataFrame, by_year: str | None = None) -> DataFrame:
+        """Replace ``table`` by ``df`` and return the stored table; ``by_year`` names the date that splits it into years."""
+        self._write(df, f"{self.root}/{table}/{new_version()}", "errorifexists", by_year)
         return self.read(table)
 
-    def upsert(self, table: str, df: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = (), tag: str | None = None) -> None:
-        """Insert or replace rows of ``table`` by ``keys``; the first upsert creates it.
-
-        ``tag`` names the write (for a stream, its query id and batch id) so
-        that a replayed batch can be recognised with ``has_tag`` and skipped.
-        """
-        kind = "delta" if self.exists(table) else "snapshot"
-        version = self._write_version(table, df.dropDuplicates(list(keys)), partition_by)
-        self._commit(table, version, kind, keys, tag)
-
-    def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = (), tag: str | None = None) -> None:
-        """Add the rows of ``df`` to ``table`` as they are (no key, nothing replaced); the first append creates it."""
-        kind = "append" if self.exists(table) else "snapshot"
-        version = self._write_version(table, df, partition_by)
-        self._commit(table, version, kind, (), tag)
-
-    def has_tag(self, table: str, tag: str) -> bool:
-        digest = _digest(tag)
-        return any(c.tag_digest == digest for c in self._commits(table))
-
-    def deltas_since_snapshot(self, table: str) -> int:
-        n = 0
-        for c in self._commits(table):
-            n = 0 if c.kind == "snapshot" else n + 1
-        return n
-
-    def read(self, table: str) -> DataFrame:
-        """The current content of ``table``: latest snapshot with later deltas applied in commit order.
-
-        A run of deltas with the same key columns is merged in one window pass
-        (newest row per key wins); an appended batch is added as it is.
-        """
-        commits = self._commits(table)
-        snaps = [i for i, c in enumerate(commits) if c.kind == "snapshot"]
-        if not snaps:
-            raise ValueError(f"table {table!r} has no committed version under {self.root}")
-        base = snaps[-1]
-        current = self.spark.read.parquet(self._version_path(table, commits[base].version))
-        columns = current.columns
-        keyed: list[tuple[Commit, DataFrame]] = []
-        for c in commits[base + 1 :]:
-            part = self.spark.read.parquet(self._version_path(table, c.version)).select(*columns)
-            if c.kind == "append" or (keyed and keyed[-1][0].keys != c.keys):
-                current = self._merge_keyed(current, keyed)
-                keyed = []
-            if c.kind == "append":
-                current = current.unionByName(part)
-            else:
-                keyed.append((c, part))
-        return self._merge_keyed(current, keyed)
-
-    @staticmethod
-    def _merge_keyed(current: DataFrame, keyed: list) -> DataFrame:
-        if not keyed:
-            return current
-        keys = list(keyed[-1][0].keys)
-        merged = current.withColumn("_order", F.lit(0))
-        for i, (_, part) in enumerate(keyed, start=1):
-            merged = merged.unionByName(part.withColumn("_order", F.lit(i)))
-        # Rows of a key that no delta touched all stay, also where appends repeated the key.
-        newest = F.max("_order").over(Window.partitionBy(*keys))
-        return merged.withColumn("_newest", newest).where("_order = _newest").drop("_newest", "_order")
-
-    def compact(self, table: str) -> DataFrame:
-        """Fold the deltas of ``table`` into a new snapshot."""
-        return self.write(table, self.read(table))
+    def append(self, table: str, df: DataFrame, by_year: str | None = None) -> None:
+        """Add the rows of ``df`` as they are; the first append creates the table."""
+        self._write(df, self._current(table) or f"{self.root}/{table}/{new_version()}", "append", by_year)
+
+    def merge(self, table: str, df: DataFrame, batch: int, by_year: str | None = None) -> None:
+        """Add numbered batch ``batch``, whose rows replace those of earlier batches in ``newest``."""
+        self.append(table, df.withColumn(BATCH, F.lit(batch).cast("long")), by_year)
+
+    def read(self, table: str, start=None, end=None) -> DataFrame:
+        """The rows of ``table``; of one split into years, only the years from ``start`` to ``end``."""
+        path = self._current(table)
+        if path is None:
+            raise ValueError(f"table {table!r} has no finished version under {self.root}")
+        df = self.spark.read.parquet(path)
+        if YEAR in df.columns:
+            if start is not None:
+                df = df.where(F.col(YEAR) >= F.year(F.lit(start).cast("date")))
+            if end is not None:
+                df = df.where(F.col(YEAR) <= F.year(F.lit(end).cast("date")))
+        return df.drop(YEAR)
+
+    def newest(self, table: str, keys: Sequence[str], start=None, end=None) -> DataFrame:
+        """One row per key of a table that grows by ``merge``: the row of the highest batch."""
+        df = self.read(table, start, end)
+        columns = [c for c in df.columns if c != BATCH]
+        latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), BATCH).alias("latest"))
+        return latest.select(*keys, "latest.*").select(*columns)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -195,36 +111,28 @@ def export_csv(df: DataFrame, path: str) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared work folder: the session's ``spark.checkpoint.dir``.
 
-    Prepared tables, stream checkpoints, checkpointed intermediates and staged
-    input live below it, so every executor and a restarted driver see the
-    same files.  A session that names no checkpoint folder falls back to a
-    ``factorlake-work`` folder in its table warehouse
-    (``spark.sql.warehouse.dir``), the other location a cluster configures
-    for shared table data.
+    Prepared tables, stream checkpoints and stored intermediates live below
+    it, so every executor and a restarted driver see the same files.  Only a
+    local session may leave it unset; its table warehouse then serves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = f"{warehouse.rstrip('/')}/factorlake-work"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/factorlake-work"
     return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+    """Store ``df`` once as Parquet in the shared work folder and read it from there.
 
     Used for an intermediate that a job reads several times (the monthly
-    panel, the sort inputs): later stages scan the stored copy instead of
-    recomputing it, and its lineage is cut, so a lost executor never sends
-    the job back to the raw tables.  The stored copy keeps ``df``'s
-    partitioning.  The SparkContext's checkpoint folder is taken from the
-    session when the context has none.
+    panel, the sort inputs): later stages scan only the columns and rows they
+    need, and a lost executor never sends the job back to the raw tables.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(df.sparkSession)}/factorlake/intermediate/{new_version()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def default_store(spark: SparkSession) -> TableStore:

@@ -4,20 +4,20 @@ Each maintainer is a Structured Streaming query over a raw-table folder whose
 micro-batches are merged into a stored table with ``foreachBatch``:
 
 * the daily panel: each batch is cleaned on its own (a daily row depends on
-  nothing but itself, the static history and the risk-free series) and
-  upserted by (permno, date);
+  nothing but itself, the static history and the risk-free series);
 * the monthly panel: a new row changes its own month and the next month's
-  lagged cap, so arrived rows are staged, and per batch only the affected
-  securities are recomputed, from one month before their earliest new row;
+  lagged cap, so arrived rows are kept, and per batch only the securities it
+  touches are recomputed, from its earliest month on;
 * the annual fundamentals: a new report can replace the kept report of its
-  firm-year and changes the next year's asset growth, so arrived rows are
-  staged and the affected firms' accounts are recomputed and upserted.
-
-Exactly-once: the stream's checkpoint records which files each batch read,
-and every write of a batch is tagged with the query's checkpoint and the
-batch id.  A batch replayed after a stop finds its tag on the target table
-and is skipped, so a restart neither loses nor duplicates rows; copies of a
-row land on the same key and overwrite each other.
+  firm-year and changes the next year's asset growth, so the firms a batch
+  touches are recomputed from its earliest year on.
+
+Arrived rows are split into years, so a batch reads the years it can change
+and no others.  Exactly-once: the stream's checkpoint records which files each
+batch read, and merged rows carry the number of their batch.  A batch that is
+replayed after a stop adds the same rows under the same number, which changes
+no result.  A stream with a new checkpoint counts from 0 again and therefore
+needs a new table.
 """
 
 from __future__ import annotations
@@ -32,18 +32,8 @@ from factorlake.plans.panels import PANEL_END, PANEL_START, daily_panel, monthly
 from factorlake.sources.raw import stream_raw
 from factorlake.sources.store import TableStore
 
-# Fold deltas into a fresh snapshot after this many upserts, so a read never
-# unions an unbounded number of small files.
-COMPACT_EVERY = 16
-
-MSF_COPY_KEY = ["permno", "mthcaldt"]
-FUNDA_COPY_KEY = ["gvkey", "datadate", "indfmt", "datafmt", "consol", "popsrc"]
-
-
-def _merge(store: TableStore, table: str, rows: DataFrame, keys: list[str], tag: str) -> None:
-    store.upsert(table, rows, keys, tag=tag)
-    if store.deltas_since_snapshot(table) >= COMPACT_EVERY:
-        store.compact(table)
+PANEL_KEY = ["permno", "date"]
+ACCOUNTS_KEY = ["gvkey", "year"]
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -53,89 +43,82 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
 
 
 # -- daily panel ---------------------------------------------------------------
-def merge_daily_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame, tag: str,
-                      table: str = "crsp_daily", start=PANEL_START, end=PANEL_END) -> None:
-    """Clean one batch of daily stock rows and upsert it into ``table`` by (permno, date)."""
-    if store.has_tag(table, tag):
-        return
-    _merge(store, table, daily_panel(batch, history, rf, start, end), ["permno", "date"], tag)
+def merge_daily_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame, number: int,
+                      table: str = "crsp_daily_stream", start=PANEL_START, end=PANEL_END) -> None:
+    """Clean one batch of daily stock rows and merge it into ``table`` by (permno, date)."""
+    store.merge(table, daily_panel(batch, history, rf, start, end), number, by_year="date")
 
 
 def maintain_daily_panel(spark: SparkSession, source: str, history: DataFrame, rf: DataFrame,
                          store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, table: str = "crsp_daily") -> StreamingQuery:
+                         available_now: bool = True, table: str = "crsp_daily_stream") -> StreamingQuery:
     """Start the stream that keeps ``table`` equal to the daily panel of every arrived row."""
     stream = stream_raw(spark, source, "dsf_v2", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_batch(store, batch, history, rf, f"{checkpoint}#{batch_id}", table)
+        merge_daily_batch(store, batch, history, rf, batch_id, table)
 
     return _run(stream, handle, checkpoint, available_now)
 
 
 # -- monthly panel -------------------------------------------------------------
 def merge_monthly_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame, links: DataFrame,
-                        tag: str, table: str = "crsp_monthly", staged: str = "msf_v2_arrived",
+                        number: int, table: str = "crsp_monthly_stream", arrived: str = "msf_v2_arrived",
                         start=PANEL_START, end=PANEL_END) -> None:
-    """Stage one batch of monthly stock rows and recompute the panel months they touch.
+    """Keep one batch of monthly stock rows and recompute the panel months they touch.
 
-    Per security of the batch, the panel is rebuilt from one month before its
-    earliest new row onwards (that month supplies the first lagged cap), and
-    the rebuilt months are upserted by (permno, date).  Months before the
-    earliest new row cannot change.
+    The batch's securities are rebuilt from its earliest month on; the month
+    before supplies the first lagged cap.  Earlier months cannot change.
     """
-    if store.has_tag(table, tag):
-        return
-    store.upsert(staged, batch, MSF_COPY_KEY, tag=tag)
-    touched = batch.groupBy("permno").agg(month_start(F.min("mthcaldt")).alias("__from"))
-    arrived = store.read(staged)
-    rows = arrived.join(touched, "permno").where(F.col("mthcaldt") >= F.add_months("__from", -1)).drop("__from")
-    rebuilt = monthly_panel(rows, history, rf, links, start, end)
-    rebuilt = rebuilt.join(touched, "permno").where(F.col("date") >= F.col("__from")).drop("__from")
-    _merge(store, table, rebuilt, ["permno", "date"], tag)
-    if store.deltas_since_snapshot(staged) >= COMPACT_EVERY:
-        store.compact(staged)
+    store.append(arrived, batch, by_year="mthcaldt")
+    first = batch.agg(month_start(F.min("mthcaldt"))).first()[0]
+    if first is None:
+        first = end
+    before = F.add_months(F.lit(first).cast("date"), -1)
+    rows = store.read(arrived, start=before).where(F.col("mthcaldt") >= before)
+    rows = rows.join(batch.select("permno").distinct(), "permno", "left_semi")
+    rebuilt = monthly_panel(rows, history, rf, links, start, end).where(F.col("date") >= F.lit(first).cast("date"))
+    store.merge(table, rebuilt, number, by_year="date")
 
 
 def maintain_monthly_panel(spark: SparkSession, source: str, history: DataFrame, rf: DataFrame,
                            links: DataFrame, store: TableStore, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
-                           table: str = "crsp_monthly") -> StreamingQuery:
+                           table: str = "crsp_monthly_stream") -> StreamingQuery:
     """Start the stream that keeps ``table`` equal to the monthly panel of every arrived row."""
     stream = stream_raw(spark, source, "msf_v2", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_monthly_batch(store, batch, history, rf, links, f"{checkpoint}#{batch_id}", table)
+        merge_monthly_batch(store, batch, history, rf, links, batch_id, table)
 
     return _run(stream, handle, checkpoint, available_now)
 
 
 # -- annual fundamentals ---------------------------------------------------------
-def merge_fundamentals_batch(store: TableStore, batch: DataFrame, tag: str, table: str = "compustat",
-                             staged: str = "funda_arrived", start=ANNUAL_START, end=ANNUAL_END) -> None:
-    """Stage one batch of report rows and upsert the recomputed accounts of the firms it touches.
+def merge_fundamentals_batch(store: TableStore, batch: DataFrame, number: int, table: str = "compustat_stream",
+                             arrived: str = "funda_arrived", start=ANNUAL_START, end=ANNUAL_END) -> None:
+    """Keep one batch of report rows and recompute the accounts of the firms it touches.
 
-    A firm's accounts are a short history (one report per year), so the
-    touched firms are recomputed whole: the kept report per year and the
-    asset growth of every year after it.
+    The firms are recomputed from the batch's earliest year on; the year
+    before supplies the first lagged total assets.
     """
-    if store.has_tag(table, tag):
-        return
-    store.upsert(staged, batch, FUNDA_COPY_KEY, tag=tag)
-    touched = batch.select("gvkey").distinct()
-    rows = store.read(staged).join(touched, "gvkey", "left_semi")
-    _merge(store, table, annual_accounts(rows, start, end), ["gvkey", "year"], tag)
-    if store.deltas_since_snapshot(staged) >= COMPACT_EVERY:
-        store.compact(staged)
+    store.append(arrived, batch, by_year="datadate")
+    first = batch.agg(F.trunc(F.min("datadate"), "year")).first()[0]
+    if first is None:
+        first = end
+    rows = store.read(arrived, start=F.add_months(F.lit(first).cast("date"), -12))
+    rows = rows.join(batch.select("gvkey").distinct(), "gvkey", "left_semi")
+    rebuilt = annual_accounts(rows, start, end).where(F.col("year") >= F.year(F.lit(first).cast("date")))
+    store.merge(table, rebuilt, number, by_year="datadate")
 
 
 def maintain_fundamentals(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          table: str = "compustat") -> StreamingQuery:
+                          table: str = "compustat_stream") -> StreamingQuery:
     """Start the stream that upserts arriving report rows into ``table`` by (gvkey, year)."""
     stream = stream_raw(spark, source, "funda", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_fundamentals_batch(store, batch, f"{checkpoint}#{batch_id}", table)
+        merge_fundamentals_batch(store, batch, batch_id, table)
 
     return _run(stream, handle, checkpoint, available_now)

@@ -37,36 +37,44 @@ def test_export_csv_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == [("1", "2020-01-31"), ("2", "2020-02-29")]
 
 
-def test_table_store_replace_upsert_compact(spark):
+def test_table_store_replaces_and_appends(spark):
     store = TableStore(spark, fresh("store"))
     first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     store.write("t", first)
     store.write("t", first)  # a second replace leaves the same rows, never twice
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
-    store.upsert("t", spark.createDataFrame([(2, "c"), (3, "d")], "k long, v string"), ["k"], tag="batch-1")
-    assert store.has_tag("t", "batch-1") and not store.has_tag("t", "batch-2")
-    want = [(1, "a"), (2, "c"), (3, "d")]
-    assert sorted(tuple(r) for r in store.read("t").collect()) == want
-    store.compact("t")
-    assert store.deltas_since_snapshot("t") == 0
-    assert sorted(tuple(r) for r in store.read("t").collect()) == want
+    store.append("t", spark.createDataFrame([(2, "b")], "k long, v string"))
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b"), (2, "b")]
+    assert store.tables() == ["t"] and not store.exists("u")
 
 
-def test_table_store_append_then_upsert(spark):
+def test_merged_batches_leave_other_keys_alone(spark):
     store = TableStore(spark, fresh("store"))
-    store.append("t", spark.createDataFrame([(1, "a")], "k long, v string"))
-    store.append("t", spark.createDataFrame([(2, "b"), (2, "b")], "k long, v string"))
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b"), (2, "b")]
-    store.upsert("t", spark.createDataFrame([(1, "c")], "k long, v string"), ["k"])
-    store.append("t", spark.createDataFrame([(3, "d")], "k long, v string"))
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "c"), (2, "b"), (2, "b"), (3, "d")]
-    assert store.deltas_since_snapshot("t") == 3
+    schema = "k long, v string"
+    store.merge("t", spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], schema), 0)
+    late = spark.createDataFrame([(1, "c"), (3, None)], schema)
+    store.merge("t", late, 1)
+    store.merge("t", late, 1)  # a replay
+    assert sorted(tuple(r) for r in store.newest("t", ["k"]).collect()) == [(1, "c"), (2, "b"), (3, None)]
+
 
+def test_unfinished_write_is_not_read(spark):
+    root = fresh("store")
+    store = TableStore(spark, root)
+    store.write("t", spark.createDataFrame([(1,)], "k long"))
+    spark.createDataFrame([(2,)], "k long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/t/9999")
+    assert [r["k"] for r in store.read("t").collect()] == [1]
 
-def test_first_upsert_keeps_one_row_per_key(spark):
+
+def test_yearly_table_reads_only_the_years_asked_for(spark):
     store = TableStore(spark, fresh("store"))
-    store.upsert("t", spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string"), ["k"])
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
+    days = spark.sql("SELECT explode(sequence(DATE'2019-12-30', DATE'2021-01-02')) AS date")
+    assert store.write("t", days, by_year="date").columns == ["date"]
+    last = store.read("t", start="2021-01-01")
+    assert last.count() == 2 and store.read("t").count() == days.count()
+    assert "PartitionFilters: [isnotnull(in_year" in last._jdf.queryExecution().executedPlan().toString()
+    empty = store.write("none", days.where("date IS NULL"), by_year="date")
+    assert empty.columns == ["date"] and empty.count() == 0
 
 
 def test_jdbc_readers_on_embedded_derby(spark):

@@ -9,11 +9,18 @@ import tempfile
 from pyspark.sql import functions as F
 
 from factorlake.plans.fundamentals import annual_accounts
-from factorlake.plans.panels import daily_panel
-from factorlake.plans.series import daily_factors
+from factorlake.plans.links import primary_links
+from factorlake.plans.panels import daily_panel, monthly_panel
+from factorlake.plans.series import daily_factors, monthly_factors
 from factorlake.sources.raw import RawTables
 from factorlake.sources.store import TableStore
-from factorlake.streaming.maintain import merge_daily_batch, merge_fundamentals_batch
+from factorlake.streaming.maintain import (
+    ACCOUNTS_KEY,
+    PANEL_KEY,
+    maintain_monthly_panel,
+    merge_daily_batch,
+    merge_fundamentals_batch,
+)
 
 
 def halves(df):
@@ -31,19 +38,32 @@ def test_daily_merges_equal_the_batch_panel(spark, data_root):
     history, rf = raw.stksecurityinfohist, daily_factors(raw.ff_daily_raw, start=None, end=None)
     store = TableStore(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
     later, earlier = halves(raw.dsf_v2)
-    merge_daily_batch(store, later, history, rf, tag="q#0")
-    merge_daily_batch(store, earlier, history, rf, tag="q#1")
-    merge_daily_batch(store, earlier, history, rf, tag="q#1")  # a replay after a restart is skipped
-    assert store.deltas_since_snapshot("crsp_daily") == 1
-    assert rows(store.read("crsp_daily")) == rows(daily_panel(raw.dsf_v2, history, rf))
+    merge_daily_batch(store, later, history, rf, number=0)
+    merge_daily_batch(store, earlier, history, rf, number=1)
+    merge_daily_batch(store, earlier, history, rf, number=1)  # a replay after a restart changes nothing
+    assert rows(store.newest("crsp_daily_stream", PANEL_KEY)) == rows(daily_panel(raw.dsf_v2, history, rf))
 
 
 def test_late_reports_replace_and_update_growth(spark, data_root):
     raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
     store = TableStore(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
     later, earlier = halves(raw.funda)
-    merge_fundamentals_batch(store, later, tag="f#0")
-    merge_fundamentals_batch(store, earlier, tag="f#1")
-    merge_fundamentals_batch(store, later, tag="f#0")
+    merge_fundamentals_batch(store, later, number=0)
+    merge_fundamentals_batch(store, earlier, number=1)
+    merge_fundamentals_batch(store, earlier, number=1)
     cols = ["gvkey", "year", "datadate", "be", "op", "at_lag", "inv"]
-    assert rows(store.read("compustat").select(*cols)) == rows(annual_accounts(raw.funda).select(*cols))
+    assert rows(store.newest("compustat_stream", ACCOUNTS_KEY).select(*cols)) == rows(annual_accounts(raw.funda).select(*cols))
+
+
+def test_resumed_monthly_stream_equals_the_batch_panel(spark, data_root):
+    raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = TableStore(spark, f"{run}/tables")
+    rf, links = monthly_factors(raw.ff_monthly_raw, start=None, end=None), primary_links(raw.ccmxpf_linktable, "A")
+    for i, part in enumerate(halves(raw.msf_v2)):  # the second run resumes from the first one's checkpoint
+        part.write.parquet(f"{run}/input/b{i}")
+        maintain_monthly_panel(
+            spark, f"{run}/input/*/*.parquet", raw.stksecurityinfohist, rf, links, store, f"{run}/checkpoint"
+        ).awaitTermination()
+    expected = monthly_panel(raw.msf_v2, raw.stksecurityinfohist, rf, links)
+    assert rows(store.newest("crsp_monthly_stream", PANEL_KEY).select(*expected.columns)) == rows(expected)
