@@ -56,11 +56,11 @@ def consolidate_share_classes(rows: DataFrame) -> DataFrame:
     Ties all survive; if every ``me`` of a company-month is NULL all rows
     survive with me = 0 (a plain equality would silently drop those rows).
     """
-    totals = rows.groupBy("permco", "jdate").agg(F.max("me").alias("__max"), F.sum("me").alias("__sum"))
-    joined = rows.join(totals, ["permco", "jdate"])
-    keep = F.col("me") == F.col("__max")
-    keep = F.coalesce(keep, F.lit(False)) | F.col("__max").isNull()
-    return joined.where(keep).withColumn("me", F.coalesce(F.col("__sum"), F.lit(0.0))).drop("__max", "__sum")
+    # A group holds one company's share classes in one month, so a window serves and the rows are planned once.
+    company_month = Window.partitionBy("permco", "jdate")
+    rows = rows.withColumns({"__max": F.max("me").over(company_month), "__sum": F.sum("me").over(company_month)})
+    keep = F.col("__max").isNull() | (F.col("me") == F.col("__max"))
+    return rows.where(keep).withColumn("me", F.coalesce(F.col("__sum"), F.lit(0.0))).drop("__max", "__sum")
 
 
 def buy_and_hold(panel: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def _panel(raw: RawTables) -> DataFrame:
 
 
 def _inputs(raw: RawTables):
-    """The legacy panel and its June sort inputs, checkpointed once: both are read several times."""
+    """The legacy panel and its June sort inputs, stored once: both are read several times."""
     panel = materialize(_panel(raw))
     linked = link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"))
     return panel, materialize(june_sort_inputs(panel, linked))

@@ -9,13 +9,21 @@ import tempfile
 
 import pytest
 
-from factorlake.plans import annual_sorts, audits, fundamentals, legacy, monthly_sorts, panels, reports, series
+from factorlake.plans import annual_sorts, audits, fundamentals, legacy, monthly_sorts, panels, reports, risk, series, universes
 from factorlake.sources.raw import read_raw
 from factorlake.sources.schemas import SCHEMAS
 
 JOBS = {
     "monthly_panel": panels.crsp_monthly_panel,
     "daily_panel": panels.crsp_daily_panel,
+    # The inputs that factor jobs store before they read them several times.
+    "annual_sort_inputs": annual_sorts.annual_sort_variables,
+    "monthly_sort_inputs": monthly_sorts.monthly_sort_variables,
+    "legacy_panel": legacy.crsp_monthly_legacy,
+    "legacy_reports": fundamentals.linked_reports_legacy,
+    "factor_sample": universes.factor_sample_universe,
+    "volatility": risk.idiosyncratic_volatility,
+    "betas": risk.rolling_market_betas,
     "annual_accounts": fundamentals.compustat_annual,
     "ff3_factors": annual_sorts.ff3_factors,
     "ff5_factors": annual_sorts.ff5_factors,

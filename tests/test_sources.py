@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from factorlake.plans import build
+from factorlake.plans import build, series
 from factorlake.sources.csv import read_csv
 from factorlake.sources.database import read_database, read_database_partitioned
 from factorlake.sources.schemas import SCHEMAS
@@ -28,6 +28,22 @@ def test_csv_with_thousands_separators(spark):
     assert [r["index_level"] for r in got] == [1234.5, None, 92.06]
 
 
+def test_series_import_loses_nothing_on_the_way_through_text(spark, sf):
+    folder, store = fresh("landed"), TableStore(spark, fresh("store"))
+    for name in ("ff_monthly_raw", "q_factors_raw", "macro_raw", "industries_raw", "cpi_raw"):
+        raw = spark.read.parquet(f"{sf}/{name}.parquet")
+        raw.select(*reversed(raw.columns)).write.option("header", True).csv(f"{folder}/{name}.csv")
+    values = series.import_published_series(spark, folder, store)
+    direct = {
+        "factors_ff5_monthly": series.factors_ff5_monthly, "factors_q_monthly": series.factors_q_monthly,
+        "macro_predictors": series.macro_predictors_job, "cpi_monthly": series.cpi_monthly,
+    }
+    for name, job in direct.items():
+        assert sorted(map(_key, store.read(name).collect())) == sorted(map(_key, job(spark, sf).collect())), name
+    industries = series.industries_ff_monthly(spark, sf)
+    assert values.where("source = 'industries'").count() == industries.count() * (len(industries.columns) - 1) > 0
+
+
 def test_export_csv_round_trip(spark):
     df = spark.createDataFrame([(1, "2020-01-31"), (2, "2020-02-29")], "permno long, date string")
     target = os.path.join(fresh("export"), "pairs")
