@@ -7,6 +7,10 @@ words get a sensible probability instead of a constant. The vocabulary's own sco
 weight the pieces at first; their expected use in the distinct training words then
 adapts the weights to the corpus. Absolute discounting sets how much of the total
 goes to the pieces.
+
+Texts fall into a few groups by their letters, mostly languages, and each group has
+its own word and piece probabilities. A text's score is the probability of its group
+times that of its tokens in the group.
 """
 
 from __future__ import annotations
@@ -20,13 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorlake.llm.lattice import LONGEST_WORD, WORDS_AT_ONCE, Lattice
 from factorlake.llm.tables import read_table, stored, training_rows
-from factorlake.llm.words import LOWER, WHITE_SPACE, blocks
+from factorlake.llm.text_groups import byte_counts, fit_groups, group_of
+from factorlake.llm.words import LOWER, WHITE_SPACE, Block, blocks, byte_hashes
 
 HEAD_WORDS = 1 << 18
-P_END = 0.001
+GROUPS = 8
 SMALL = 1e-200
-RUN_BYTES = 32
+END = b"\n"  # the token after a text's last word; no word holds white space
+END_HASH = int(byte_hashes(np.frombuffer(END, dtype=np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
 
 
 def piece_probabilities(path: str) -> dict[bytes, float]:
@@ -75,98 +82,119 @@ def word_log10(word: bytes, pieces: Mapping[bytes, float], longest: int) -> floa
     return math.log10(sums[-1]) + exponent if sums[-1] > 0 else -math.inf
 
 
-def add_expected_uses(word: bytes, pieces: Mapping[bytes, float], longest: int, uses: dict[bytes, float]) -> None:
-    """Add how often each piece is used on average over all segmentations of a word.
-
-    A word of more than ``RUN_BYTES`` is taken in runs of that length.
-    """
-    text = b" " + word
-    if len(text) > RUN_BYTES:
-        for first in range(0, len(text), RUN_BYTES - 1):
-            add_expected_uses(text[max(1, first) : first + RUN_BYTES - 1], pieces, longest, uses)
-        return
-    sums, arcs = [1.0], []
-    for end in range(1, len(text) + 1):
-        total = 0.0
-        for start in range(max(0, end - longest), end):
-            piece = text[start:end]
-            p = pieces.get(piece)
-            if p is not None:
-                total += sums[start] * p
-                arcs.append((start, end, piece, p))
-        sums.append(total)
-    after = [0.0] * len(text) + [1.0 / sums[-1]]
-    for start, end, piece, p in reversed(arcs):
-        way = p * after[end]
-        after[start] += way
-        uses[piece] = uses.get(piece, 0.0) + sums[start] * way
-
-
-def adapt_pieces(words: DataFrame, pieces: Mapping[bytes, float], rounds: int = 2, prior: float = 1000.0) -> dict[bytes, float]:
-    """Piece probabilities by expectation maximisation over the distinct training words.
+def adapt_pieces(words: DataFrame, pieces: Mapping[bytes, float], n_groups: int, rounds: int = 3, prior: float = 1000.0) -> np.ndarray:
+    """Piece probabilities (pieces, groups) by expectation maximisation over the distinct training words of each group.
 
-    The given probabilities are the start and, with the weight of ``prior`` uses, stay part of the result.
+    The given probabilities are the start and, with the weight of ``prior`` uses, stay part of
+    the result, as do those of all groups together. Long words are taken in runs.
     """
-    adapted, longest = dict(pieces), max(map(len, pieces))
+    lattice, given = Lattice(list(pieces)), np.array(list(pieces.values()))
+    adapted = np.repeat(given[:, None], n_groups, axis=1)
+    names = [f"uses{k}" for k in range(n_groups)]
     for _ in range(rounds):
-        shared = words.sparkSession.sparkContext.broadcast(adapted)
+        shared = words.sparkSession.sparkContext.broadcast((lattice, lattice.scaled(adapted)))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            uses: dict[bytes, float] = {}
+            lattice, scaled = shared.value
+            uses = np.zeros(scaled.shape)
             for batch in batches:
-                for word in batch.column(0).to_pylist():
-                    add_expected_uses(word, shared.value, longest, uses)
-            yield pa.record_batch([pa.array(list(uses), pa.binary()), pa.array(list(uses.values()), pa.float64())], ["piece", "uses"])
-
-        found = words.where("trained > 0").select("word").mapInArrow(run, "piece binary, uses double")
-        uses = {bytes(row["piece"]): row["uses"] for row in found.groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
-        total = sum(uses.values()) + prior
-        adapted = {piece: (uses.get(piece, 0.0) + prior * p) / total for piece, p in pieces.items()}
+                present = np.column_stack([c.to_numpy() > 0 for c in batch.columns[1:]]).astype(float)
+                runs = [(word[at : at + LONGEST_WORD], i) for i, word in enumerate(batch.column(0).to_pylist()) for at in range(0, len(word), LONGEST_WORD)]
+                for first in range(0, len(runs), WORDS_AT_ONCE):
+                    own, rows = zip(*runs[first : first + WORDS_AT_ONCE], strict=True)
+                    uses += lattice.uses(list(own), present[list(rows)], scaled)
+            used = np.flatnonzero(uses.any(axis=1))
+            yield pa.record_batch([pa.array(used), *(pa.array(uses[used, k]) for k in range(n_groups))], ["piece", *names])
+
+        seen = words.where("trained > 0").select("word", *_trained(n_groups))
+        found = seen.mapInArrow(run, "piece long, " + ", ".join(f"{n} double" for n in names))
+        uses = np.zeros(adapted.shape)
+        for row in found.groupBy("piece").agg(*(F.sum(n).alias(n) for n in names)).collect():
+            uses[row["piece"]] = row[1:]
+        everywhere = (uses.sum(axis=1) + prior * given) / (uses.sum() + prior)
+        adapted = (uses + prior / 10 * everywhere[:, None]) / (uses.sum(axis=0) + prior / 10)
     return adapted
 
 
-def count_words(docs: DataFrame, doc_id: str, text: str, parts: int, held_out: int) -> DataFrame:
-    """Distinct words of all texts with ``seen`` (all uses) and ``trained`` (uses in training texts)."""
+def _trained(n_groups: int) -> list[str]:
+    return [f"trained{k}" for k in range(n_groups)]
+
+
+def _groups_in(block: Block, groups: np.ndarray) -> np.ndarray:
+    return group_of(byte_counts(block.data, block.bounds), groups)
+
+
+def count_words(docs: DataFrame, doc_id: str, text: str, parts: int, held_out: int, groups: np.ndarray) -> DataFrame:
+    """Distinct tokens of all texts with ``seen`` (all uses), ``trained`` (uses in training texts) and the latter by group."""
+    names = _trained(len(groups))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             learn = batch.column(0).to_numpy(zero_copy_only=False)
             for block in blocks(batch.column(1), WHITE_SPACE, LOWER):
-                if not len(block.hashes):
-                    continue
                 hashes, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
-                trained = np.bincount(inverse, learn[block.first_row + block.row_of_word()], len(hashes))
-                words = pa.array([block.word(i) for i in first.tolist()], pa.binary())
-                yield pa.record_batch([hashes.view(np.int64), words, np.bincount(inverse), trained.astype(np.int64)], ["hash", "word", "seen", "trained"])
+                group = np.where(learn[block.first_row : block.first_row + block.rows], _groups_in(block, groups), len(groups))
+                rows = block.row_of_word()
+                uses = np.bincount(inverse * (len(groups) + 1) + group[rows], minlength=len(hashes) * (len(groups) + 1)).reshape(len(hashes), -1)
+                uses = np.vstack([uses, np.bincount(group, minlength=len(groups) + 1)])
+                words = pa.array([*(block.word(i) for i in first.tolist()), END], pa.binary())
+                hashes = pa.array(np.append(hashes.view(np.int64), END_HASH))
+                yield pa.record_batch([hashes, words, pa.array(uses.sum(axis=1)), *(pa.array(uses[:, k]) for k in range(len(groups)))], ["hash", "word", "seen", *names])
 
     rows = docs.select(training_rows(doc_id, parts, held_out).alias("learn"), F.col(text).alias("text"))
-    counted = rows.mapInArrow(run, "hash long, word binary, seen long, trained long")
-    return counted.groupBy("hash", "word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+    counted = rows.mapInArrow(run, "hash long, word binary, seen long, " + ", ".join(f"{n} long" for n in names))
+    summed = counted.groupBy("hash", "word").agg(*(F.sum(n).alias(n) for n in ("seen", *names)))
+    return summed.withColumn("trained", sum((F.col(n) for n in names[1:]), F.col(names[0])))
+
 
+def word_scores(words: DataFrame, pieces: Mapping[bytes, float], adapted: np.ndarray) -> tuple[DataFrame, int]:
+    """Each token's log10 probability in every group (``score``) and its additively smoothed one (``base``); also the number of training tokens.
 
-def word_scores(words: DataFrame, pieces: Mapping[bytes, float], train_docs: int) -> tuple[DataFrame, dict]:
-    """Add each word's log10 probability ``score`` and its additively smoothed ``base``; also the same for a text's end."""
-    sums = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("trained"), *((F.col("trained") == k).cast("long") for k in (1, 2)), (F.col("trained") > 0).cast("long")))).first()
-    total, types = sums[0] + train_docs, sums[3] + (train_docs > 0)
-    cut = min(0.9, max(0.1, sums[1] / (sums[1] + 2 * sums[2]))) if sums[1] else 0.5
-    spread = cut * types / total if total else 1.0
+    A group that does not know a word takes it from all groups' words or from its pieces; the
+    share of the pieces is that of words new to the whole corpus.
+    """
+    n_groups = adapted.shape[1]
+    names = _trained(n_groups)
+    wanted = [F.sum(n) for n in ("trained", *names)] + [F.count_if(F.col(n) > 0) for n in ("trained", *names)] + [F.count_if(F.col("trained") == k) for k in (1, 2)]
+    found = np.array([x or 0 for x in words.agg(*wanted).first()], dtype=float)
+    (total, *totals), (types, *own_types), (once, twice) = found[: n_groups + 1], found[n_groups + 1 : -2], found[-2:]
+    cut = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
+    new = cut * types / total if total else 1.0
+    spread = np.where(np.array(totals) > 0, cut * np.array(own_types) / np.maximum(totals, 1), 1.0)
+    from_pieces = np.minimum(1.0, new / np.maximum(spread, 1e-300))
     floor = 0.1 / (total + 0.1 * (types + 1))
-    longest = max(map(len, pieces))
-    shared = words.sparkSession.sparkContext.broadcast(dict(pieces))
+    lattice = Lattice(list(pieces))
+    shared = words.sparkSession.sparkContext.broadcast((lattice, list(pieces), adapted))
+
+    def spelled(words: list[bytes]) -> np.ndarray:
+        lattice, names, adapted = shared.value
+        out = np.zeros((len(words), n_groups))
+        short = [i for i, w in enumerate(words) if len(w) <= LONGEST_WORD]
+        scaled = lattice.scaled(adapted)
+        for first in range(0, len(short), WORDS_AT_ONCE):
+            own = short[first : first + WORDS_AT_ONCE]
+            out[own] = lattice.log10([words[i] for i in own], scaled)
+        if len(short) < len(words):
+            for k in range(n_groups):
+                known = dict(zip(names, adapted[:, k].tolist(), strict=True))
+                for i in set(range(len(words))).difference(short):
+                    out[i, k] = word_log10(words[i], known, max(map(len, names)))
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for batch in batches:
-            lattice = np.array([word_log10(w, known, longest) for w in batch.column(1).to_pylist()])
-            count = batch.column(3).to_numpy(zero_copy_only=False).astype(float)
-            own = np.maximum(count - cut, 0) / max(total, 1)
-            unseen = math.log10(spread * (1 - P_END)) + lattice
-            score = np.where(own > 0, np.log10(np.maximum(own, 1e-300) + 10.0**unseen), unseen)
+            count = batch.column(3).to_numpy().astype(float)
+            own = np.column_stack([c.to_numpy() for c in batch.columns[4:]])
+            anywhere = np.maximum(count - cut, 0) / max(total - cut * types, 1e-300)
+            whole = np.maximum(own - cut, 0) / np.maximum(totals, 1) + spread * (1 - from_pieces) * anywhere[:, None]
+            with np.errstate(divide="ignore"):
+                score = np.logaddexp2(np.log2(whole), np.log2(spread * from_pieces) + spelled(batch.column(1).to_pylist()) / math.log10(2)) * math.log10(2)
             base = np.log10((count + 0.1) * floor / 0.1)
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(count > 0), pa.array(base), pa.array(score)], ["hash", "seen", "known", "base", "score"])
+            scores = pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1) * n_groups, pa.int32()), pa.array(score.astype(np.float32).ravel()))
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(count > 0), pa.array(base), scores], ["hash", "seen", "known", "base", "score"])
 
-    end = {"known": int(train_docs > 0), "base": math.log10((train_docs + 0.1) * floor / 0.1), "score": math.log10(max(train_docs - cut, 0) / max(total, 1) + spread * P_END)}
-    return words.mapInArrow(run, "hash long, seen long, known boolean, base double, score double"), end | {"total": total}
+    columns = words.select("hash", "word", "seen", "trained", *names)
+    return columns.mapInArrow(run, "hash long, seen long, known boolean, base double, score array<float>"), int(total)
 
 
 def frequent_words(words: DataFrame, most: int) -> DataFrame:
@@ -181,7 +209,7 @@ def frequent_words(words: DataFrame, most: int) -> DataFrame:
     return words.where(level >= lowest)
 
 
-def text_likelihood(docs: DataFrame, pieces: Mapping[bytes, float], doc_id: str = "doc_id", text: str = "text", parts: int = 10, held_out: int = 0, head_words: int = HEAD_WORDS) -> DataFrame:
+def text_likelihood(docs: DataFrame, pieces: Mapping[bytes, float], doc_id: str = "doc_id", text: str = "text", parts: int = 10, held_out: int = 0, head_words: int = HEAD_WORDS, n_groups: int = GROUPS) -> DataFrame:
     """log10 probability of every text under a model learned from the rows not held out.
 
     Words are lower-cased (A-Z) runs between ASCII white space, and each text ends with one
@@ -189,41 +217,48 @@ def text_likelihood(docs: DataFrame, pieces: Mapping[bytes, float], doc_id: str
     looked up by a join, in which no word can be frequent. Null texts are empty. One row per
     id: rows that repeat an id are scored as one longer text. Words are told apart by 64-bit hashes.
     """
-    train_docs = docs.where(training_rows(doc_id, parts, held_out)).count()
-    words = stored(count_words(docs, doc_id, text, parts, held_out), "word-counts")
-    scored, end = word_scores(words, adapt_pieces(words, pieces), train_docs)
+    training = docs.where(training_rows(doc_id, parts, held_out)).select(F.col(text).alias("text"))
+    groups = fit_groups(training, training.count(), n_groups)
+    words = stored(count_words(docs, doc_id, text, parts, held_out, groups), "word-counts")
+    scored, total = word_scores(words, pieces, adapt_pieces(words, pieces, n_groups))
     scored = stored(scored, "words")
-    head = frequent_words(scored, head_words).toArrow().sort_by("hash")
-    columns = [head[name].to_numpy() for name in ("hash", "known", "base", "score")]
+    ends = words.where(F.col("hash") == END_HASH).select(*_trained(n_groups)).first() or [0] * n_groups
+    end = scored.where(F.col("hash") == END_HASH).select(F.col("known").cast("int"), "base", "score").first() or (0, 0.0, [0.0] * n_groups)
+    end = (end[0], end[1], np.array(end[2]) + np.log10((np.array(ends) + 1) / (sum(ends) + n_groups)))
+    head = frequent_words(scored, head_words).toArrow().combine_chunks().sort_by("hash")
+    columns = [head[name].to_numpy() for name in ("hash", "known", "base")]
+    columns.append(head["score"].combine_chunks().flatten().to_numpy().reshape(-1, n_groups))
     shared = docs.sparkSession.sparkContext.broadcast(columns)
     rest = pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_hashes, *values = shared.value
+        known_hashes, known, base, score = shared.value
         for batch in batches:
             for block in blocks(batch.column(1), WHITE_SPACE, LOWER):
                 hashes, inverse = np.unique(block.hashes.view(np.int64), return_inverse=True)
                 at = np.minimum(np.searchsorted(known_hashes, hashes), max(0, len(known_hashes) - 1))
                 found = known_hashes[at] == hashes if len(known_hashes) else np.zeros(len(hashes), dtype=bool)
-                rows = block.row_of_word()
-                sums = [np.bincount(rows, np.where(found, v[at], 0)[inverse] if len(hashes) else None, block.rows) + end[name] for name, v in zip(("known", "base", "score"), values, strict=True)]
-                open_words = ~found[inverse]
-                pairs, n = np.unique(rows[open_words] * max(1, len(hashes)) + inverse[open_words], return_counts=True)
+                rows, group = block.row_of_word(), _groups_in(block, groups)
+                listed = found[inverse]
+                own, place = rows[listed], at[inverse[listed]]
+                sums = [np.bincount(own, v, block.rows) for v in (known[place], base[place], score[place, group[own]])]
+                pairs, n = np.unique(rows[~listed] * max(1, len(hashes)) + inverse[~listed], return_counts=True)
                 offsets = np.searchsorted(pairs, np.arange(block.rows + 1) * max(1, len(hashes)))
                 others = pa.StructArray.from_arrays([pa.array(hashes[pairs % max(1, len(hashes))]), pa.array(n)], ["hash", "n"])
                 yield pa.record_batch([
-                    batch.column(0).slice(block.first_row, block.rows), pa.array(np.diff(block.offsets) + 1), pa.array(sums[0].astype(np.int64)),
-                    pa.array(sums[1]), pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others).cast(rest),
-                ], ["id", "n_tokens", "n_known", "base", "score", "rest"])
+                    batch.column(0).slice(block.first_row, block.rows), pa.array(group), pa.array(np.diff(block.offsets) + 1), pa.array((sums[0] + end[0]).astype(np.int64)),
+                    pa.array(sums[1] + end[1]), pa.array(sums[2] + end[2][group]), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), others).cast(rest),
+                ], ["id", "text_group", "n_tokens", "n_known", "base", "score", "rest"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    partly = docs.select(F.col(doc_id).alias("id"), text).mapInArrow(run, f"id {id_type}, n_tokens long, n_known long, base double, score double, rest array<struct<hash:long,n:long>>")
+    partly = docs.select(F.col(doc_id).alias("id"), text).mapInArrow(run, f"id {id_type}, text_group long, n_tokens long, n_known long, base double, score double, rest array<struct<hash:long,n:long>>")
     partly = stored(partly, "partly-scored")
-    looked_up = partly.select("id", F.inline("rest")).join(scored, "hash").select(
-        "id", F.lit(0).alias("n_tokens"), (F.col("n") * F.col("known").cast("long")).alias("n_known"), (F.col("n") * F.col("base")).alias("base"), (F.col("n") * F.col("score")).alias("score")
+    own_score = F.get("score", F.col("text_group").cast("int")).cast("double")
+    looked_up = partly.select("id", "text_group", F.inline("rest")).join(scored, "hash").select(
+        "id", F.lit(0).alias("n_tokens"), (F.col("n") * F.col("known").cast("long")).alias("n_known"), (F.col("n") * F.col("base")).alias("base"), (F.col("n") * own_score).alias("score")
     )
     sums = [F.sum(c).alias(a) for c, a in (("n_tokens", "n_tokens"), ("n_known", "n_known"), ("base", "base_score"), ("score", "score"))]
-    return partly.drop("rest").unionByName(looked_up).groupBy(F.col("id").alias(doc_id)).agg(*sums).withColumn("train_tokens", F.lit(end["total"]).cast("long"))
+    return partly.drop("rest", "text_group").unionByName(looked_up).groupBy(F.col("id").alias(doc_id)).agg(*sums).withColumn("train_tokens", F.lit(total).cast("long"))
 
 
 def document_likelihood(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

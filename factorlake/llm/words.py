@@ -118,11 +118,8 @@ def in_one_row(block: Block, size: int) -> np.ndarray:
     return rows[: len(rows) - size + 1] == rows[size - 1 :] if len(rows) >= size else np.zeros(0, dtype=bool)
 
 
-def blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: np.ndarray = AS_IS, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split the texts (null counts as empty) into words, block by block.
-
-    ``separators`` says which bytes end a word; ``fold`` maps each byte before hashing.
-    """
+def byte_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, bytes and row bounds of each run of texts (null counts as empty)."""
     texts = pc.fill_null(texts, "" if pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type) else b"")
     texts = texts.cast(pa.large_binary())
     if len(texts) == 0:
@@ -133,10 +130,19 @@ def blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: np.ndarr
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + block_bytes, side="right")) - 1)
-        yield _block(first, everything[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], separators, fold)
+        yield first, everything[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
 
 
+def blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, fold: np.ndarray = AS_IS, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Split the texts (null counts as empty) into words, block by block.
+
+    ``separators`` says which bytes end a word; ``fold`` maps each byte before hashing.
+    """
+    for first, raw, bounds in byte_blocks(texts, block_bytes):
+        yield _block(first, raw, bounds, separators, fold)
+
+
 def _block(first_row: int, raw: np.ndarray, bounds: np.ndarray, separators: np.ndarray, fold: np.ndarray) -> Block:
     data = raw if fold is AS_IS else fold[raw]
     inside = ~separators[data]

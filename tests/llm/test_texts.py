@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from factorlake.llm import contamination, likelihood, mixing, near_duplicates, quality, repeats, secrets, token_shards, toxicity
 from factorlake.llm.components import components
+from factorlake.llm.lattice import Lattice
 
 COLUMNS = "doc_id long, text string, source string, component string, copies string"
 
@@ -166,6 +169,33 @@ def test_segmentations_add_up():
     assert likelihood.word_log10(b"a" * 5000, pieces, 3) == pytest.approx(np.log10(0.2 + 0.1 * 0.3) + 4999 * np.log10(0.3), rel=1e-9)
 
 
+def test_batched_segmentations_equal_the_recursion():
+    pieces = {b" a": 0.2, b" ": 0.1, b"a": 0.3, b"b": 0.1, b"ab": 0.2, b" ab": 0.1}
+    pick = random.Random(4)
+    made = ["".join(pick.choices("ab", k=pick.randrange(1, 40))).encode() for _ in range(200)]
+    lattice, given = Lattice(list(pieces)), np.array(list(pieces.values()))[:, None]
+    got = lattice.log10(made, lattice.scaled(np.hstack([given, given / 2])))
+    assert got[:, 0] == pytest.approx([likelihood.word_log10(w, pieces, 3) for w in made])
+    assert got[:, 1] == pytest.approx([likelihood.word_log10(w, {k: p / 2 for k, p in pieces.items()}, 3) for w in made])
+    uses = lattice.uses(made, np.ones((len(made), 1)), lattice.scaled(given))[:, 0]
+    assert uses @ [len(p) for p in pieces] == pytest.approx(sum(len(w) + 1 for w in made))  # every byte belongs to one piece
+
+
+def test_likelihood_counts_and_base_equal_brute_force(spark, docs, texts):
+    pieces = {bytes([b]): 1 / 256 for b in range(256)}
+    split = {i: [*(t or "").lower().split(), "\n"] for i, t in texts.items()}
+    learn = {i for i in texts if zlib.crc32(str(i).encode()) % 10}
+    count = Counter(w for i in learn for w in split[i])
+    total, types = sum(count.values()), len(count)
+    results = [{r["doc_id"]: r for r in likelihood.text_likelihood(docs, pieces, head_words=most).collect()} for most in (3, 1000)]
+    for i, own in split.items():
+        base = sum(np.log10((count[w] + 0.1) / (total + 0.1 * (types + 1))) for w in own)
+        for got in results:
+            assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(own), sum(w in count for w in own), total)
+            assert got[i]["base_score"] == pytest.approx(base) and np.isfinite(got[i]["score"]) and got[i]["score"] < 0
+        assert results[0][i]["score"] == pytest.approx(results[1][i]["score"], rel=1e-5)
+
+
 def test_ordinal_model_recovers_graded_ratings():
     rng = np.random.default_rng(1)
     grades = rng.integers(0, 4, 800)
