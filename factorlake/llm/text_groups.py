@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from factorlake.llm.words import LOWER, byte_blocks
 
 START_TEXTS = 2000
+LONG_TEXT = 10_000  # bytes from which a text's length no longer makes it a better start
 
 
 def byte_counts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -39,10 +40,11 @@ def _start(counts: np.ndarray, n_groups: int, rounds: int = 8) -> np.ndarray:
     share = counts.sum(axis=0) + 1.0
     rates = counts + 200 * share / share.sum()
     rates /= rates.sum(axis=1, keepdims=True)
-    seeds = [0]
+    weight = np.minimum(counts.sum(axis=1), LONG_TEXT)
+    seeds = [int(np.argmax(weight))]
     gaps = np.full(len(counts), np.inf)
     for _ in range(n_groups - 1):
-        gaps = np.minimum(gaps, (rates * np.log(rates / rates[seeds[-1]])).sum(axis=1))
+        gaps = np.minimum(gaps, weight * (rates * np.log(rates / rates[seeds[-1]])).sum(axis=1))
         seeds.append(int(np.argmax(gaps)))
     groups = np.log(rates[seeds])
     for _ in range(rounds):
