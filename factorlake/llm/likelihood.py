@@ -82,7 +82,7 @@ def word_log10(word: bytes, pieces: Mapping[bytes, float], longest: int) -> floa
     return math.log10(sums[-1]) + exponent if sums[-1] > 0 else -math.inf
 
 
-def adapt_pieces(words: DataFrame, pieces: Mapping[bytes, float], n_groups: int, rounds: int = 3, prior: float = 1000.0) -> np.ndarray:
+def adapt_pieces(words: DataFrame, pieces: Mapping[bytes, float], n_groups: int, rounds: int = 2, prior: float = 1000.0) -> np.ndarray:
     """Piece probabilities (pieces, groups) by expectation maximisation over the distinct training words of each group.
 
     The given probabilities are the start and, with the weight of ``prior`` uses, stay part of
