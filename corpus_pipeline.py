@@ -37,8 +37,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokens_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and put their token sequences into training order."""
-    return token_shards.training_order(docs, token_shards.default_encoder())
+    """Encode the documents, put their token sequences into training order and write them as binary shards."""
+    return token_shards.sharded(docs, token_shards.default_encoder())
 
 
 STAGES = [

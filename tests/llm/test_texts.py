@@ -145,6 +145,14 @@ def test_token_sequences_round_trip(docs, texts, tmp_path):
         assert [r["tokens"].tobytes() for r in records] == [bytes(r["tokens"]) for r in rows[50 * shard : 50 * shard + 50]]
 
 
+def test_documents_are_written_as_shards(docs, spark, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = token_shards.document_tokens(spark, str(tmp_path), path=str(tmp_path / "shards")).orderBy("slot").collect()
+    (file,) = (tmp_path / "shards" / "shard=0").glob("part-*")
+    records = np.fromfile(file, dtype=token_shards.record_type(token_shards.default_encoder()))
+    assert rows and [r["tokens"].tobytes() for r in records] == [bytes(r["tokens"]) for r in rows]
+
+
 @pytest.mark.parametrize("total", [1, 2, 5, 1000, 65_537])
 def test_permutation_is_one_to_one(total):
     assert sorted(token_shards.permute(np.arange(total), total, key=3).tolist()) == list(range(total))
