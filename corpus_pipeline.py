@@ -18,10 +18,23 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return quality.keep_good(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, written once, with a number ``row`` of their own, whether their ids repeat or are missing."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate family."""
-    families = near_duplicates.near_duplicates(docs)
-    return docs.join(families.where("doc_id <> component").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate family, the one with the smallest id; a missing id comes last.
+
+    Rows that repeat an id and a text are one family. Texts without words are alike only under one id.
+    """
+    rows = numbered(docs)
+    families = near_duplicates.near_duplicates(rows, doc_id="row").withColumnRenamed("row", "member")
+    wordless = F.col("n_shingles") == 0
+    named = rows.select("row", "doc_id").join(families, F.col("row") == F.col("member"))
+    family = [F.when(~wordless | F.col("doc_id").isNull(), F.col("component")).alias("family"), F.when(wordless, F.col("doc_id")).alias("wordless_id")]
+    first = named.groupBy(*family).agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))["row"].alias("row"))
+    return rows.join(first.select("row"), "row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +43,12 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source comes near its target size."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    each = F.explode(F.sequence(F.lit(1).cast("long"), copies["copies"])).alias("number of the copy")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"]).select(*(docs[c] for c in docs.columns), each).drop("number of the copy")
+    """Repeat or leave out documents so that each source comes near its target size; every row has its own number of copies."""
+    rows = numbered(docs)
+    drawn = rows.withColumn("drawn by", F.coalesce("doc_id", F.xxhash64("text")))  # unlike row numbers, the same in every run
+    copies = mixing.mix_sources(drawn, doc_id="drawn by", keep=["row"]).where("copies > 0").select("row", "copies")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("number of the copy")
+    return rows.join(copies, "row").select(*docs.columns, each).drop("number of the copy")
 
 
 def tokens_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -118,22 +118,22 @@ def balanced_sample(units: DataFrame, seed: int = 0, block_docs: int = BLOCK_DOC
     return out
 
 
-def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document, so that every source comes near its target size.
 
     Returns the id, ``size`` in words, ``source_size``, ``target`` and ``copies``. A null
     source is a source of its own; texts without words have size 0 and change no total;
     an empty table gives an empty result. Ids are expected to be unique; rows that share
-    one are decided separately.
+    one are decided separately. The columns in ``keep`` stay with their row.
     """
-    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")), "sizes")
+    sized = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), *keep), "sizes")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
     expected = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     times = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(most))).otherwise(0.0)
     expected = expected.withColumn("whole", F.floor(times)).withColumn("chance", times - F.floor(times))
-    settled = balanced_sample(expected.select("doc_id", "source", "size", "chance", "whole", "source_size", "target"), seed)
+    settled = balanced_sample(expected.select("doc_id", "source", "size", "chance", "whole", "source_size", "target", *keep), seed)
     return settled.select(
-        F.col("doc_id").alias(doc_id), "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies")
+        F.col("doc_id").alias(doc_id), "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"), *keep
     )
 
 
