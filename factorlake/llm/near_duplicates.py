@@ -14,6 +14,7 @@ full sets, and only as long as they are not linked yet. Equal sets are one text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -147,10 +148,50 @@ class _Texts:
         return self.label != np.bincount(self.label).argmax()
 
 
+def most_different(percent: int, missed: float = 1e-6) -> int:
+    """In how many fields two signatures may differ before their sets overlap by ``percent`` with a chance below ``missed`` only."""
+    n, p = len(_ODD), 1 - percent / 100
+    beyond = np.cumsum([comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n, -1, -1)])[::-1]
+    return int(np.flatnonzero(beyond >= missed)[-1])
+
+
+def _visits(members: DataFrame, alone: DataFrame, percent: int) -> DataFrame:
+    """Texts (hub, home, tile, id, outer) that may have a partner across two tiles of a hub, judged by signatures.
+
+    ``alone`` holds the texts (hub, tile, id) that look for one. A tile's signatures travel as one packed row.
+    """
+    limit, width = most_different(percent), len(_ODD)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        fields = b"".join(rows["fields"].to_pylist())
+        return pa.table({"hub": rows["hub"][:1], "tile": rows["tile"][:1], "ids": pa.array([rows["id"].to_pylist()], pa.list_(pa.int64())), "signs": pa.array([fields], pa.binary())})
+
+    def meet(rows: pa.Table) -> pa.Table:
+        (row,) = rows.to_pylist()
+        guests, hosts = (np.frombuffer(row[k], np.uint8).reshape(-1, width) for k in ("guest_signs", "signs"))
+        some, met = np.zeros(len(guests), bool), np.zeros(len(hosts), bool)
+        for i, guest in enumerate(guests):
+            near = np.count_nonzero(hosts != guest, axis=1) <= limit
+            some[i] = near.any()
+            met |= near
+        ids = np.concatenate([np.array(row["guests"], np.int64)[some], np.array(row["ids"], np.int64)[met]])
+        same = {k: pa.array(np.full(len(ids), row[k], np.int64)) for k in ("hub", "home", "tile")}
+        return pa.table({**same, "id": pa.array(ids), "outer": pa.array(np.arange(len(ids)) < some.sum())})
+
+    packed = "hub long, tile long, ids array<long>, signs binary"
+    hosts = stored(members.groupBy("hub", "tile").applyInArrow(pack, packed), "tile-signatures")
+    guests = stored(members.join(alone, ["hub", "tile", "id"]).groupBy("hub", "tile").applyInArrow(pack, packed), "guest-signatures")
+    guests = guests.select("hub", F.col("tile").alias("home"), F.col("ids").alias("guests"), F.col("signs").alias("guest_signs"))
+    homes = guests.select("hub", "home").join(hosts.select("hub", "tile"), "hub").where("home <> tile")
+    pairs = homes.join(guests, ["hub", "home"]).join(hosts, ["hub", "tile"])
+    return pairs.groupBy("hub", "home", "tile").applyInArrow(meet, "hub long, home long, tile long, id long, outer boolean")
+
+
 def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) inside each group (hub, tile), and with b null the ids left outside the group's largest family.
+    """Links (a, b) inside each group (hub, tile, home), and with b null the ids left outside the hub's family.
 
-    Rows marked ``outer`` come from other tiles of the same hub and are compared with the rest only.
+    Rows marked ``outer`` come from the tile ``home`` of the same hub and are compared with the rest only,
+    so a group holds two tiles at most.
     """
 
     def run(rows: pa.Table) -> pa.Table:
@@ -170,12 +211,12 @@ def _link_groups(members: DataFrame, size: int, percent: int) -> DataFrame:
                 texts.compare(pivot, np.flatnonzero(~done), percent)
                 waiting = np.flatnonzero(texts.outside_largest() & ~done)
                 pivot = int(waiting[0]) if len(waiting) else None
-            left = texts.ids[texts.outside_largest()]
+            left = texts.ids[texts.label != texts.label[0]]  # the hub comes first and is in every tile
         a, b = [x for x, _ in texts.links] + left.tolist(), [y for _, y in texts.links] + [None] * len(left)
         hub = pa.array([rows["hub"][0].as_py()] * len(a), pa.int64())
         return pa.table({"hub": hub, "tile": pa.array([rows["tile"][0].as_py()] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return members.groupBy("hub", "tile").applyInArrow(run, "hub long, tile long, a long, b long")
+    return members.groupBy("hub", "tile", "home").applyInArrow(run, "hub long, tile long, a long, b long")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 80, group_texts: int = GROUP_TEXTS) -> DataFrame:
@@ -185,8 +226,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     reachable over links. Words are lower-cased (A-Z) runs between ASCII white space. Texts
     without words, null ones included, are linked with nothing. Ids are whole numbers;
     rows without one are left out, and rows that repeat one are treated alike if their texts are equal.
-    A large group is split into tiles; a text that finds no family in its own tile is compared
-    with all other tiles, so no link is lost at a border.
+    A large group is split into tiles; a text that is not linked with the group's hub in its own tile is
+    compared with the texts of the other tiles whose signatures are near, so no link is lost at a border.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     profile = stored(profiles(source, shingle_words), "profiles")
@@ -195,14 +236,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     tiles = stored(grouped.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / group_texts).alias("tiles")), "tiles")
     placed = grouped.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).withColumn("first", F.col("id") == F.col("hub"))
     placed = placed.withColumn("tile", F.explode(F.when(F.col("first"), F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).otherwise(F.array("tile"))))
-    members = stored(source.join(placed, "id").dropDuplicates(["hub", "tile", "id"]).withColumn("outer", F.lit(False)), "group-texts")
+    members = stored(source.join(placed, "id").dropDuplicates(["hub", "tile", "id"]).withColumn("home", F.col("tile")).withColumn("outer", F.lit(False)), "group-texts")
     found = stored(_link_groups(members, shingle_words, percent), "found")
-    alone = found.where("b is null").join(tiles.where("tiles > 1"), "hub").select("hub", F.col("tile").alias("home"), F.col("a").alias("id"), "tiles").where("id <> hub")
-    visits = alone.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))).where("tile <> home")
-    visitors = members.where("not first").select("hub", F.col("tile").alias("home"), "id", "text").join(visits.drop("tiles"), ["hub", "home", "id"])
-    visitors = visitors.select("hub", "tile", "id", "text", F.lit(False).alias("first"), F.lit(True).alias("outer"))
-    visited = visitors.select("hub", "tile").distinct()
-    across = _link_groups(members.join(visited, ["hub", "tile"]).select(visitors.columns).unionByName(visitors), shingle_words, percent)
+    alone = found.where("b is null").join(tiles.where("tiles > 1"), "hub").select("hub", "tile", F.col("a").alias("id"))
+    split = placed.where("tiles > 1 and not first").join(alike.select("id", "fields"), "id").dropDuplicates(["hub", "tile", "id"])
+    visits = stored(_visits(split, alone, percent), "visits")
+    texts = members.where("not first").select("hub", F.col("tile").alias("at"), "id", "text", "first")
+    visits = visits.withColumn("at", F.when(F.col("outer"), F.col("home")).otherwise(F.col("tile")))
+    across = _link_groups(texts.join(visits, ["hub", "at", "id"]), shingle_words, percent)
     links = found.where("b is not null").select("a", "b").unionByName(across.where("b is not null").select("a", "b"))
     families = components(links).withColumnRenamed("id", "set_id")
     named = alike.withColumnRenamed("id", "set_id").join(families, "set_id", "left").select("d1", "d2", "fields", F.coalesce("component", "set_id").alias("component"))

@@ -92,6 +92,23 @@ def test_families_equal_brute_force(spark, docs, texts, group_texts):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_a_task_compares_two_tiles_at_most(spark, monkeypatch):
+    template = words(11, 75, 10**6)
+    pages = [" ".join([*template, *words(100 + i // 2, 30, 10**6), f"page{i}"]) for i in range(120)]  # pairs of near copies on one template
+    link, largest = near_duplicates._link_groups, []
+
+    def counted(members, size, percent):
+        group = [c for c in ("hub", "tile", "home") if c in members.columns]
+        largest.append(members.groupBy(group).count().agg(F.max("count")).first()[0] or 0)
+        return link(members, size, percent)
+
+    monkeypatch.setattr(near_duplicates, "_link_groups", counted)
+    df = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(df, shingle_words=2, group_texts=10).collect()
+    assert {r["doc_id"]: r["component"] for r in got} == {i: i - i % 2 for i in range(120)}
+    assert max(largest) <= 2 * largest[0], largest
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(100, 101)], "a long, b long")
     assert {r["id"]: r["component"] for r in components(path).collect()} == {**{i: 0 for i in range(21)}, 100: 100, 101: 100}
