@@ -194,6 +194,13 @@ def test_segmentations_add_up():
     assert likelihood.word_log10(b"a" * 5000, pieces, 3) == pytest.approx(np.log10(0.2 + 0.1 * 0.3) + 4999 * np.log10(0.3), rel=1e-9)
 
 
+def test_pieces_adapt_in_three_rounds(spark):
+    pieces = {b" a": 0.2, b" ": 0.1, b"a": 0.3, b"b": 0.1, b"ab": 0.2, b" ab": 0.1}
+    seen = spark.createDataFrame([(b"abab", 9000, 9000), (b"aab", 500, 500), (b"ba", 70, 70)], "word binary, trained long, trained0 long")
+    two, three = (likelihood.adapt_pieces(seen, pieces, 1, rounds=n, prior=1.0) for n in (2, 3))
+    assert likelihood.adapt_pieces(seen, pieces, 1, prior=1.0) == pytest.approx(three) and abs(three - two).max() > 1e-4
+
+
 def test_batched_segmentations_equal_the_recursion():
     pieces = {b" a": 0.2, b" ": 0.1, b"a": 0.3, b"b": 0.1, b"ab": 0.2, b" ab": 0.1}
     pick = random.Random(4)
