@@ -1,8 +1,8 @@
-"""Passages that repeat across documents, found at the nodes of a corpus-wide suffix tree.
+"""Passages that repeat across documents, found by hashes of all runs of ``window`` words.
 
-Two suffixes share the tree's node at depth ``window`` exactly if their first
-``window`` words agree, so a hash of these words names the node. Documents are dealt
-into ranges of ids. Each range sorts its nodes and sends them out by prefix, in
+No suffix tree is built. Its nodes at depth ``window`` are the distinct runs of that many
+words, and a 64-bit hash of a run stands for its node; longer repeats are covered by
+overlapping runs. Documents are dealt into ranges of ids. Each range sorts its nodes and sends them out by prefix, in
 packed slices that fit into memory; each slice answers which nodes an earlier range
 holds as well. A range then removes every word that lies under such a node, or under
 one of an earlier document of its own.
