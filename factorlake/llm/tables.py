@@ -30,6 +30,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def join_uneven(rows: DataFrame, classes: DataFrame, key: str, n: str) -> DataFrame:
+    """Inner join of ``rows`` with one row per ``key``, where few keys may hold most rows.
+
+    ``n`` is the number of rows of each key. Fewer than 1,000 keys can each hold over a
+    thousandth of all rows; those are broadcast, so their rows stay where they are.
+    """
+    share = (classes.agg(F.sum(n)).first()[0] or 0) / 1000
+    heavy, others = F.broadcast(classes.where(F.col(n) > share)), classes.where(F.col(n) <= share)
+    return rows.join(heavy, key).unionByName(rows.join(heavy.select(key), key, "left_anti").join(others, key))
+
+
 def training_rows(doc_id: str, parts: int, held_out: int):
     """True for rows a model may learn from: all but the share whose id hashes to ``held_out``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts != held_out, F.lit(True))
