@@ -178,15 +178,15 @@ def near_fingerprints(prints: DataFrame, bits: int = 4, tile_prints: int = TILE_
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     keys = prints.select("fingerprint").mapInArrow(keyed, "key long, fingerprint long, guest boolean")
-    sizes = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key-sizes")
-    crowded = stored(sizes.where(F.col("n") > tile_prints).select("key", F.ceil(F.col("n") / tile_prints).alias("tiles")), "crowded")
-    groups = max(1, -(-(sizes.agg(F.sum("n")).first()[0] or 0) // GROUP_ROWS))
-    placed = keys.join(crowded, "key", "left").withColumn("tile", F.coalesce(F.pmod(F.xxhash64("fingerprint"), "tiles"), F.lit(0)))
+    sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(sizes.withColumn("tiles", F.ceil(F.col("n") / tile_prints)), "shared-keys")
+    groups = max(1, -(-(shared.agg(F.sum("n")).first()[0] or 0) // GROUP_ROWS))
+    placed = keys.join(shared, "key").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
     grouped = placed.groupBy(F.pmod(F.xxhash64("key", "tile"), F.lit(groups)).alias("group"))
     links = stored(grouped.applyInArrow(linked, "a long, b long"), "fingerprint-links")
-    if not crowded.take(1):
+    if not shared.where("tiles > 1").take(1):
         return links
-    members = placed.where("tiles is not null").select("key", "tile", "fingerprint")
+    members = placed.where("tiles > 1").select("key", "tile", "fingerprint")
     return links.unionByName(_across_tiles(members, links, ring))
 
 
