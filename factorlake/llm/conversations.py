@@ -30,6 +30,7 @@ NEW_ROLE = {USER: "user", PAIR: "assistant"}
 CLOSING = {EMPTY: "", SYSTEM: "II", USER: "I", PAIR: ""}
 COSTS = {"K": 0, "R": 1, "D": 2, "I": 5}
 TRUNCATED = 5
+BATCH_EDITS = 100_000
 BLANK, REPEATED, CUT, SOUND = "bdt-"
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
 
@@ -196,8 +197,9 @@ def _spelled(audits: DataFrame) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            owners, edits = [], []
             for i, row in enumerate(batch.drop_columns("conv_id").to_pylist()):
-                state, at, edits = row["entry"], row["start"], []
+                state, at = row["entry"], row["start"]
                 turns = zip(row["initials"], row["faults"], strict=True)
                 for step, edit in enumerate(row["audit"]):
                     initial, fault = ("", SOUND) if edit == "I" else next(turns)
@@ -207,9 +209,11 @@ def _spelled(audits: DataFrame) -> DataFrame:
                         state = NEW_TURN[state]
                     edits.append((row["piece"], step, edit, fault, None if edit == "I" else at, NEW_ROLE[state] if edit in "RI" else None))
                     at += edit != "I"
-                columns = dict(zip((c.split()[0] for c in _EDITS.split(", ")), zip(*edits, strict=True), strict=True))
-                own = batch.column("conv_id").take(pa.array([i] * len(edits)))
-                yield from pa.table({"conv_id": own, **columns}).cast(schema).to_batches()
+                owners += [i] * len(row["audit"])
+                if len(edits) > BATCH_EDITS or i == batch.num_rows - 1:
+                    own = batch.column("conv_id").take(pa.array(owners, pa.int64()))
+                    yield from pa.Table.from_arrays([own, *map(pa.array, zip(*edits, strict=True))], schema.names).cast(schema).to_batches()
+                    owners, edits = [], []
 
     kind = audits.schema["conv_id"].dataType
     schema = pa.schema([("conv_id", to_arrow_type(kind)), ("piece", pa.int64()), ("step", pa.int64()), ("edit", pa.string()), ("fault", pa.string()), ("at", pa.int64()), ("new_role", pa.string())])
