@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from factorlake.operators.sets import stack
 from factorlake.plans import fundamentals, panels, series
 from factorlake.sources.store import TableStore, default_store
 
@@ -30,14 +28,15 @@ PREPARED_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "compustat": fundamentals.compustat_annual,
 }
 
-# Tables stored in yearly folders, so that a date range reads only its years.
-SPLIT_BY_YEAR = {"crsp_daily": "date"}
+# The panels are stored in buckets of a security, sorted by date, so that jobs on a
+# security's history read them without a shuffle.
+BY_SECURITY = {"crsp_monthly": ("permno", "date"), "crsp_daily": ("permno", "date")}
 
 
-def build_table(spark: SparkSession, root: str, name: str, store: TableStore | None = None) -> DataFrame:
-    """Compute prepared table ``name`` from the raw tables under ``root`` and store it."""
+def build_table(spark: SparkSession, root: str, name: str, store: TableStore | None = None, counted: Observation | None = None) -> DataFrame:
+    """Compute prepared table ``name`` from the raw tables under ``root`` and store it; ``counted`` gets its ``num_rows``."""
     store = store or default_store(spark)
-    return store.write(name, PREPARED_TABLES[name](spark, root), by_year=SPLIT_BY_YEAR.get(name))
+    return store.write(name, PREPARED_TABLES[name](spark, root), by_key=BY_SECURITY.get(name, ()), counted=counted)
 
 
 def write_factors_ff3_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -72,27 +71,18 @@ def write_compustat(spark: SparkSession, root: str) -> DataFrame:
     return build_table(spark, root, "compustat")
 
 
-def written_tables_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored table: table, num_rows, num_columns, column_names (schema order)."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("num_rows")).select(
-            F.lit(name).alias("table"),
-            F.col("num_rows").cast("long"),
-            F.lit(len(df.columns)).cast("int").alias("num_columns"),
-            F.lit(", ".join(df.columns)).alias("column_names"),
-        )
-        for name, df in tables.items()
-    ]
-    return stack(*parts)
-
-
 def research_database_build(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Rebuild every prepared table from the raw tables under ``root``; report what was written.
 
     Tables are written one after another in ``PREPARED_TABLES`` order, each
     from the raw tables alone, so a stop between two writes leaves finished
-    tables that a rerun simply replaces.
+    tables that a rerun simply replaces. Rows are counted while they are written;
+    the report has one row per table: table, num_rows, num_columns, column_names.
     """
     store = store or default_store(spark)
-    written = {name: build_table(spark, root, name, store) for name in PREPARED_TABLES}
-    return written_tables_report(written)
+    report = []
+    for name in PREPARED_TABLES:
+        counted = Observation(name)
+        columns = build_table(spark, root, name, store, counted).columns
+        report.append((name, counted.get["num_rows"], len(columns), ", ".join(columns)))
+    return spark.createDataFrame(report, "table string, num_rows long, num_columns int, column_names string")

@@ -26,7 +26,7 @@ from factorlake.operators.windows import monthly_lag
 from factorlake.plans.links import primary_links
 from factorlake.plans.series import daily_factors, monthly_factors
 from factorlake.sources.raw import RawTables
-from factorlake.sources.store import TableStore, export_csv, materialize, new_version, shared_root
+from factorlake.sources.store import TableStore, export_csv, materialize, shared_root
 
 PANEL_START = "1960-01-01"
 PANEL_END = "2024-06-30"
@@ -181,6 +181,11 @@ def crsp_daily_panel(spark: SparkSession, root: str, start=PANEL_START, end=PANE
     return daily_panel(raw.dsf_v2, raw.stksecurityinfohist, rf, start, end)
 
 
+def prepared_days(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The daily panel as ``store`` holds it; without a store, computed from the raw tables."""
+    return store.read("crsp_daily") if store else crsp_daily_panel(spark, root)
+
+
 def common_stock_history(spark: SparkSession, root: str) -> DataFrame:
     return common_stock_intervals(RawTables(spark, root).stksecurityinfohist)
 
@@ -195,13 +200,13 @@ def sample_universe_monthly(
 ) -> DataFrame:
     """Eligible (permno, month end) pairs of the monthly file, exported as headed CSV.
 
-    Two CSV folders are written under ``export_to`` (by default a new folder
-    under the shared work folder): ``permnos`` with the distinct securities
-    and ``security_months`` with the pairs.  The pairs are returned.
+    Two exports are written under ``export_to`` (by default a folder of the
+    shared work folder): ``permnos`` with the distinct securities and
+    ``security_months`` with the pairs.  A rerun replaces both.  The pairs are returned.
     """
     raw = RawTables(spark, root)
     pairs = materialize(universe_months(raw.msf_v2, raw.stksecurityinfohist, "mthcaldt", start, end))
-    target = export_to or f"{shared_root(spark)}/factorlake/exports/universe-{new_version()}"
+    target = export_to or f"{shared_root(spark)}/factorlake/exports/monthly-universe"
     export_csv(pairs.select("permno").distinct(), f"{target}/permnos")
     export_csv(pairs, f"{target}/security_months")
     return pairs

@@ -36,7 +36,7 @@ from factorlake.plans.panels import (
     DAILY_ROWS_CTES,
     MONTHLY_PANEL_CTES,
     SCREENED_HISTORY_SQL,
-    crsp_daily_panel,
+    prepared_days,
     prepared_panel,
     security_months,
     universe_months,
@@ -215,7 +215,7 @@ def formation_calendar(spark: SparkSession, root: str, store: TableStore | None
 
 
 def daily_market_excess_returns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    return market_returns(crsp_daily_panel(spark, root), prepared_panel(spark, root, store))
+    return market_returns(prepared_days(spark, root, store), prepared_panel(spark, root, store))
 
 
 def universe_counts(spark: SparkSession, root: str) -> DataFrame:

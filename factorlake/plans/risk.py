@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import month_index, month_start
-from factorlake.plans.panels import DAILY_PANEL_CTES, MONTHLY_PANEL_CTES, crsp_daily_panel, crsp_monthly_panel
+from factorlake.plans.panels import DAILY_PANEL_CTES, MONTHLY_PANEL_CTES, prepared_days, prepared_panel
 from factorlake.plans.series import factors_ff3_daily, monthly_factors
 from factorlake.sources.raw import RawTables
+from factorlake.sources.store import TableStore
 
 THREE_FACTORS = ("mkt_excess", "smb", "hml")
 MIN_DAYS = 15
@@ -71,13 +72,13 @@ def market_betas(panel: DataFrame, market: DataFrame, months: int = BETA_MONTHS,
 
 
 # -- jobs over a data folder ---------------------------------------------
-def idiosyncratic_volatility(spark: SparkSession, root: str, min_days: int = MIN_DAYS) -> DataFrame:
-    return three_factor_volatility(crsp_daily_panel(spark, root), factors_ff3_daily(spark, root), min_days)
+def idiosyncratic_volatility(spark: SparkSession, root: str, min_days: int = MIN_DAYS, store: TableStore | None = None) -> DataFrame:
+    return three_factor_volatility(prepared_days(spark, root, store), factors_ff3_daily(spark, root), min_days)
 
 
-def rolling_market_betas(spark: SparkSession, root: str, months: int = BETA_MONTHS, min_obs: int = BETA_MIN_OBS) -> DataFrame:
+def rolling_market_betas(spark: SparkSession, root: str, months: int = BETA_MONTHS, min_obs: int = BETA_MIN_OBS, store: TableStore | None = None) -> DataFrame:
     market = monthly_factors(RawTables(spark, root).ff_monthly_raw, start=None, end=None)
-    return market_betas(crsp_monthly_panel(spark, root), market, months, min_obs)
+    return market_betas(prepared_panel(spark, root, store), market, months, min_obs)
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import date_range, formation_year, month_end, month_start
-from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, annual_accounts
+from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, prepared_accounts
 from factorlake.plans.panels import (
     MONTHLY_PANEL_CTES,
     PANEL_END,
     PANEL_START,
     SECURITY_MONTHS_SQL,
-    crsp_monthly_panel,
+    prepared_panel,
     security_months,
 )
 from factorlake.sources.raw import RawTables
-from factorlake.sources.store import export_csv, new_version, shared_root
+from factorlake.sources.store import TableStore, export_csv, shared_root
 
 
 def company_of_month(msf: DataFrame, start=PANEL_START, end=PANEL_END) -> DataFrame:
@@ -48,24 +48,23 @@ def factor_sample(panel: DataFrame, companies: DataFrame, accounts: DataFrame) -
 
 
 # -- jobs over a data folder ---------------------------------------------
-def factor_sample_universe(spark: SparkSession, root: str) -> DataFrame:
-    raw = RawTables(spark, root)
-    return factor_sample(crsp_monthly_panel(spark, root), company_of_month(raw.msf_v2), annual_accounts(raw.funda))
+def factor_sample_universe(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    companies = company_of_month(RawTables(spark, root).msf_v2)
+    return factor_sample(prepared_panel(spark, root, store), companies, prepared_accounts(spark, root, store))
 
 
 def sample_universe_daily(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
     """Export the daily file's universe as headed CSV and count the exported months per security.
 
-    ``export_to`` gets the folders ``permnos`` and ``security_months``; by
-    default it is a new folder of the shared work folder, which takes the
-    place of the one before.
+    ``export_to`` (by default a folder of the shared work folder) gets the exports
+    ``permnos`` and ``security_months``.  A rerun replaces both.
     """
-    target = export_to or f"{shared_root(spark)}/factorlake/exports/daily-universe-{new_version()}"
+    target = export_to or f"{shared_root(spark)}/factorlake/exports/daily-universe"
     pairs = security_months(spark, root).select("permno", F.date_format("date", "yyyy-MM-dd").alias("date"))
-    export_csv(pairs, f"{target}/security_months")
-    months = spark.read.schema("permno long, date string").option("header", True).csv(f"{target}/security_months")
-    export_csv(months.select("permno").distinct(), f"{target}/permnos")
-    permnos = spark.read.schema("permno long").option("header", True).csv(f"{target}/permnos")
+    exported = export_csv(pairs, f"{target}/security_months")
+    months = spark.read.schema("permno long, date string").option("header", True).csv(exported)
+    exported = export_csv(months.select("permno").distinct(), f"{target}/permnos")
+    permnos = spark.read.schema("permno long").option("header", True).csv(exported)
     return permnos.join(months.groupBy("permno").agg(F.count(F.lit(1)).alias("n_months")), "permno")
 
 

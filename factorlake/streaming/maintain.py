@@ -1,23 +1,18 @@
-"""Incremental maintenance of the prepared tables as raw rows arrive.
-
-Each maintainer is a Structured Streaming query over a raw-table folder whose
-micro-batches are merged into a stored table with ``foreachBatch``:
-
-* the daily panel: each batch is cleaned on its own (a daily row depends on
-  nothing but itself, the static history and the risk-free series);
-* the monthly panel: a new row changes its own month and the next month's
-  lagged cap, so arrived rows are kept, and per batch only the securities it
-  touches are recomputed, from its earliest month on;
-* the annual fundamentals: a new report can replace the kept report of its
-  firm-year and changes the next year's asset growth, so the firms a batch
-  touches are recomputed from its earliest year on.
-
-Arrived rows are split into years, so a batch reads the years it can change
-and no others.  Exactly-once: the stream's checkpoint records which files each
-batch read, and merged rows carry the number of their batch.  A batch that is
-replayed after a stop adds the same rows under the same number, which changes
-no result.  A stream with a new checkpoint counts from 0 again and therefore
-needs a new table.
+"""Upserts into the prepared tables as raw rows arrive.
+
+Each maintainer is a Structured Streaming query over a raw-table folder; its
+``foreachBatch`` handler brings the named table up to date, so that it always holds
+one row per key and equals the batch job over all rows that have arrived:
+
+* the daily panel: a daily row depends on nothing but itself, the static history
+  and the risk-free series, so a batch is cleaned on its own and its keys are replaced;
+* the monthly panel and the annual accounts: a row also changes the next month's
+  lagged cap or the next year's asset growth. Arrived rows are kept, and the securities
+  or firms of a batch are computed anew for the years it can change. What no longer
+  holds disappears, such as a month whose latest row has no price.
+
+A batch rewrites the years it touches and no others. Handling a batch again after a
+stop gives the same table.
 """
 
 from __future__ import annotations
@@ -26,14 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factorlake.functions.dates import month_start
 from factorlake.plans.fundamentals import ANNUAL_END, ANNUAL_START, annual_accounts
 from factorlake.plans.panels import PANEL_END, PANEL_START, daily_panel, monthly_panel
 from factorlake.sources.raw import stream_raw
-from factorlake.sources.store import TableStore
-
-PANEL_KEY = ["permno", "date"]
-ACCOUNTS_KEY = ["gvkey", "year"]
+from factorlake.sources.store import KEY_SLICE, YEAR, TableStore
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -42,83 +33,86 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
+def _touched_years(batch: DataFrame, column: str, months_ahead: int) -> list[int]:
+    """Years of the batch's dates and of the dates so many months later: a handful, bounded by the calendar."""
+    years = F.explode(F.array(F.year(column), F.year(F.add_months(column, months_ahead))))
+    return sorted(r[0] for r in batch.where(F.col(column).isNotNull()).select(years).distinct().collect())
+
+
+def _upsert(store: TableStore, table: str, changed: DataFrame, replaced: DataFrame, date: str, years: list[int]) -> None:
+    """Put ``changed`` in the place of the rows that share the columns of ``replaced``, within ``years``."""
+    if not years:
+        return
+    if store.exists(table):
+        others = store.read(table, years).where(F.year(date).isin(years)).join(replaced, replaced.columns, "left_anti")
+        changed = others.select(changed.columns).unionByName(changed)
+    store.replace_years(table, changed, date, years)
+
+
 # -- daily panel ---------------------------------------------------------------
-def merge_daily_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame, number: int,
-                      table: str = "crsp_daily_stream", start=PANEL_START, end=PANEL_END) -> None:
-    """Clean one batch of daily stock rows and merge it into ``table`` by (permno, date)."""
-    store.merge(table, daily_panel(batch, history, rf, start, end), number, by_year="date")
+def merge_daily_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame,
+                      table: str = "crsp_daily", start=PANEL_START, end=PANEL_END) -> None:
+    """Clean one batch of daily stock rows and upsert it into ``table`` by (permno, date)."""
+    years = _touched_years(batch, "dlycaldt", 0)
+    rows = daily_panel(batch, history, rf, start, end).withColumn("fresh", F.lit(True))
+    if store.exists(table):
+        old = store.read(table, years).where(F.year("date").isin(years)).withColumn("fresh", F.lit(False))
+        rows = store.by_years(rows.unionByName(old), "date", "permno", years)
+        rows = rows.groupBy(YEAR, KEY_SLICE, "permno", "date").agg(F.max_by("ret_excess", "fresh").alias("ret_excess"))
+    if years:
+        store.replace_years(table, rows.drop("fresh", KEY_SLICE), "date", years)
 
 
 def maintain_daily_panel(spark: SparkSession, source: str, history: DataFrame, rf: DataFrame,
                          store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True, table: str = "crsp_daily_stream") -> StreamingQuery:
+                         available_now: bool = True, table: str = "crsp_daily") -> StreamingQuery:
     """Start the stream that keeps ``table`` equal to the daily panel of every arrived row."""
     stream = stream_raw(spark, source, "dsf_v2", max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_batch(store, batch, history, rf, batch_id, table)
-
-    return _run(stream, handle, checkpoint, available_now)
+    return _run(stream, lambda batch, _: merge_daily_batch(store, batch, history, rf, table), checkpoint, available_now)
 
 
 # -- monthly panel -------------------------------------------------------------
 def merge_monthly_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame, links: DataFrame,
-                        number: int, table: str = "crsp_monthly_stream", arrived: str = "msf_v2_arrived",
-                        start=PANEL_START, end=PANEL_END) -> None:
-    """Keep one batch of monthly stock rows and recompute the panel months they touch.
+                        table: str = "crsp_monthly", arrived: str = "msf_v2_arrived", start=PANEL_START, end=PANEL_END) -> None:
+    """Keep one batch of monthly stock rows and compute its securities anew in the years it can change.
 
-    The batch's securities are rebuilt from its earliest month on; the month
-    before supplies the first lagged cap.  Earlier months cannot change.
+    The year before supplies the lagged cap of January.
     """
+    years = _touched_years(batch, "mthcaldt", 1)
     store.append(arrived, batch, by_year="mthcaldt")
-    first = batch.agg(month_start(F.min("mthcaldt"))).first()[0]
-    if first is None:
-        first = end
-    before = F.add_months(F.lit(first).cast("date"), -1)
-    rows = store.read(arrived, start=before).where(F.col("mthcaldt") >= before)
-    rows = rows.join(batch.select("permno").distinct(), "permno", "left_semi")
-    rebuilt = monthly_panel(rows, history, rf, links, start, end).where(F.col("date") >= F.lit(first).cast("date"))
-    store.merge(table, rebuilt, number, by_year="date")
+    securities = batch.select("permno").distinct()
+    rows = store.read(arrived, {y - back for y in years for back in (0, 1)}).join(securities, "permno", "left_semi")
+    rebuilt = monthly_panel(rows, history, rf, links, start, end).where(F.year("date").isin(years))
+    _upsert(store, table, rebuilt, securities, "date", years)
 
 
 def maintain_monthly_panel(spark: SparkSession, source: str, history: DataFrame, rf: DataFrame,
                            links: DataFrame, store: TableStore, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
-                           table: str = "crsp_monthly_stream") -> StreamingQuery:
+                           table: str = "crsp_monthly") -> StreamingQuery:
     """Start the stream that keeps ``table`` equal to the monthly panel of every arrived row."""
     stream = stream_raw(spark, source, "msf_v2", max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_monthly_batch(store, batch, history, rf, links, batch_id, table)
-
-    return _run(stream, handle, checkpoint, available_now)
+    return _run(stream, lambda batch, _: merge_monthly_batch(store, batch, history, rf, links, table), checkpoint, available_now)
 
 
 # -- annual fundamentals ---------------------------------------------------------
-def merge_fundamentals_batch(store: TableStore, batch: DataFrame, number: int, table: str = "compustat_stream",
+def merge_fundamentals_batch(store: TableStore, batch: DataFrame, table: str = "compustat",
                              arrived: str = "funda_arrived", start=ANNUAL_START, end=ANNUAL_END) -> None:
-    """Keep one batch of report rows and recompute the accounts of the firms it touches.
+    """Keep one batch of report rows and compute its firms anew in the years it can change.
 
-    The firms are recomputed from the batch's earliest year on; the year
-    before supplies the first lagged total assets.
+    The year before supplies the lagged total assets.
     """
+    years = _touched_years(batch, "datadate", 12)
     store.append(arrived, batch, by_year="datadate")
-    first = batch.agg(F.trunc(F.min("datadate"), "year")).first()[0]
-    if first is None:
-        first = end
-    rows = store.read(arrived, start=F.add_months(F.lit(first).cast("date"), -12))
-    rows = rows.join(batch.select("gvkey").distinct(), "gvkey", "left_semi")
-    rebuilt = annual_accounts(rows, start, end).where(F.col("year") >= F.year(F.lit(first).cast("date")))
-    store.merge(table, rebuilt, number, by_year="datadate")
+    firms = batch.select("gvkey").distinct()
+    rows = store.read(arrived, {y - back for y in years for back in (0, 1)}).join(firms, "gvkey", "left_semi")
+    rebuilt = annual_accounts(rows, start, end).where(F.col("year").isin(years))
+    _upsert(store, table, rebuilt, firms, "datadate", years)
 
 
 def maintain_fundamentals(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          table: str = "compustat_stream") -> StreamingQuery:
+                          table: str = "compustat") -> StreamingQuery:
     """Start the stream that upserts arriving report rows into ``table`` by (gvkey, year)."""
     stream = stream_raw(spark, source, "funda", max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_fundamentals_batch(store, batch, batch_id, table)
-
-    return _run(stream, handle, checkpoint, available_now)
+    return _run(stream, lambda batch, _: merge_fundamentals_batch(store, batch, table), checkpoint, available_now)

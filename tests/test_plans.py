@@ -9,9 +9,10 @@ import tempfile
 
 import pytest
 
-from factorlake.plans import annual_sorts, audits, fundamentals, legacy, monthly_sorts, panels, reports, risk, series, universes
+from factorlake.plans import annual_sorts, audits, build, fundamentals, legacy, monthly_sorts, panels, reports, risk, series, universes
 from factorlake.sources.raw import read_raw
 from factorlake.sources.schemas import SCHEMAS
+from factorlake.sources.store import TableStore
 
 JOBS = {
     "monthly_panel": panels.crsp_monthly_panel,
@@ -107,3 +108,51 @@ def random_order():
 
 def rounded(row):
     return tuple((v is None, round(v, 9) if isinstance(v, float) else v) for v in row)
+
+
+STORED_PANEL_JOBS = {
+    "betas": lambda spark, root, store: risk.rolling_market_betas(spark, root, store=store),
+    "volatility": lambda spark, root, store: risk.idiosyncratic_volatility(spark, root, store=store),
+    "daily_market_returns": lambda spark, root, store: reports.daily_market_excess_returns(spark, root, store=store),
+    "ff3_returns": lambda spark, root, store: held_panel(*annual_sorts.sort_panel_and_inputs(spark, root, store)),
+}
+
+
+def held_panel(panel, inputs):
+    return annual_sorts.hold(panel, annual_sorts.ff3_assignments(inputs)).groupBy("permno").count()
+
+
+@pytest.fixture(scope="module")
+def prepared(spark, data_root):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    for name in ("crsp_monthly", "crsp_daily", "compustat"):
+        build.build_table(spark, os.path.join(data_root, "sf0.001"), name, store)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield store
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def below_exchanges(plan: str) -> list[list[str]]:
+    """For each exchange of rows in a printed plan, the operators below it."""
+    lines = [(re.search(r"[A-Za-z]", line).start(), line) for line in plan.splitlines() if re.search(r"[A-Za-z]", line)]
+    found = []
+    for i, (depth, line) in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            end = next((j for j in range(i + 1, len(lines)) if lines[j][0] <= depth), len(lines))
+            found.append([text for _, text in lines[i + 1 : end]])
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(STORED_PANEL_JOBS))
+def test_stored_panels_are_not_shuffled(spark, data_root, prepared, name):
+    job, root = STORED_PANEL_JOBS[name], os.path.join(data_root, "sf0.001")
+    stored = job(spark, root, prepared)
+    plan = plan_text(stored)
+    assert "Bucketed: true" in plan
+    for operators in below_exchanges(plan):  # the other side of a join, or one row per date and task
+        assert "Aggregate" in operators[0] or not any("Bucketed: true" in line for line in operators), plan
+    assert sorted(map(rounded, stored.collect())) == sorted(map(rounded, job(spark, root, None).collect()))

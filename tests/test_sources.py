@@ -47,8 +47,8 @@ def test_series_import_loses_nothing_on_the_way_through_text(spark, sf):
 def test_export_csv_round_trip(spark):
     df = spark.createDataFrame([(1, "2020-01-31"), (2, "2020-02-29")], "permno long, date string")
     target = os.path.join(fresh("export"), "pairs")
-    export_csv(df, target)
-    back = spark.read.option("header", True).csv(target)
+    assert export_csv(df.limit(1), target) != export_csv(df, target)  # the second takes the place of the first
+    back = spark.read.option("header", True).csv(f"{target}/{max(os.listdir(target))}")
     assert back.columns == ["permno", "date"]
     assert sorted(tuple(r) for r in back.collect()) == [("1", "2020-01-31"), ("2", "2020-02-29")]
 
@@ -64,21 +64,32 @@ def test_table_store_replaces_and_appends(spark):
     assert store.tables() == ["t"] and not store.exists("u")
 
 
-def test_merged_batches_leave_other_keys_alone(spark):
-    store = TableStore(spark, fresh("store"))
-    schema = "k long, v string"
-    store.merge("t", spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], schema), 0)
-    late = spark.createDataFrame([(1, "c"), (3, None)], schema)
-    store.merge("t", late, 1)
-    store.merge("t", late, 1)  # a replay
-    assert sorted(tuple(r) for r in store.newest("t", ["k"]).collect()) == [(1, "c"), (2, "b"), (3, None)]
+def test_replaced_years_leave_other_years_alone(spark):
+    root = fresh("store")
+    store = TableStore(spark, root)
+
+    def days(*rows):
+        return spark.createDataFrame(rows, "k long, day string").withColumn("day", F.to_date("day"))
+
+    def stored():
+        return sorted((r["k"], str(r["day"])) for r in store.read("t").collect())
+
+    store.write("t", days((1, "2019-05-01"), (2, "2020-05-01"), (3, "2021-05-01")), by_key=["k", "day"])
+    store.replace_years("t", days((4, "2020-06-01")), "day", [2020])  # splits the table into years
+    assert stored() == [(1, "2019-05-01"), (3, "2021-05-01"), (4, "2020-06-01")]
+    store.replace_years("t", days((5, "2022-01-01")), "day", [2021, 2022])  # 2021 has no rows left
+    store.replace_years("t", days((6, "2019-01-01"), (6, "2019-02-01")), "day", [2019])
+    assert stored() == [(4, "2020-06-01"), (5, "2022-01-01"), (6, "2019-01-01"), (6, "2019-02-01")]
+    assert store.read("t", [2019, 2021]).count() == 2 and store.read("t").columns == ["k", "day"]
+    store.write("t", days((7, "2018-01-01")))
+    assert stored() == [(7, "2018-01-01")]
 
 
 def test_unfinished_write_is_not_read(spark):
     root = fresh("store")
     store = TableStore(spark, root)
     store.write("t", spark.createDataFrame([(1,)], "k long"))
-    spark.createDataFrame([(2,)], "k long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/t/9999")
+    spark.createDataFrame([(2,)], "k long").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/t/version=9999")
     assert [r["k"] for r in store.read("t").collect()] == [1]
 
 
@@ -86,7 +97,7 @@ def test_yearly_table_reads_only_the_years_asked_for(spark):
     store = TableStore(spark, fresh("store"))
     days = spark.sql("SELECT explode(sequence(DATE'2019-12-30', DATE'2021-01-02')) AS date")
     assert store.write("t", days, by_year="date").columns == ["date"]
-    last = store.read("t", start="2021-01-01")
+    last = store.read("t", [2021])
     assert last.count() == 2 and store.read("t").count() == days.count()
     assert "PartitionFilters: [isnotnull(in_year" in last._jdf.queryExecution().executedPlan().toString()
     empty = store.write("none", days.where("date IS NULL"), by_year="date")
