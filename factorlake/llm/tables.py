@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from factorlake.sources.store import shared_root
 
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def shared_path(spark: SparkSession, label: str) -> str:
     """A new path below the session's ``spark.checkpoint.dir``, or its table warehouse where that is not set."""
     return f"{shared_root(spark)}/{label}-{uuid4().hex}"
@@ -23,7 +27,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = shared_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[out] = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Remove a table that ``stored`` wrote in this run and that nothing reads any more."""
+    path = _written.pop(df)
+    folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, longer where ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorlake.llm.tables import read_table, shared_path, stored
+from factorlake.llm.tables import discard, read_table, shared_path, stored
 from factorlake.llm.words import WHITE_SPACE, Block, blocks, byte_hashes, mix
 
 SEQUENCE_TOKENS = 2048
@@ -151,24 +151,29 @@ def training_order(docs: DataFrame, encoder: Encoder, length: int = SEQUENCE_TOK
     Returns ``shard``, ``slot`` (0 to the number of sequences - 1, each once), ``n_tokens``,
     ``doc_ids`` and ``tokens`` (little-endian ids, all of one size). Null and empty texts
     leave an end token only; a null id is listed as -1; an empty table has no sequences.
-    No shard is split between tasks.
+    The sequences are stored in order, one file for each shard, by one shuffle.
     """
     cut = stored(token_sequences(docs, encoder, length, doc_id, text), "sequences")
     counts = cut.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = cut.join(F.broadcast(counts.select("task", before.alias("before"))), "task")
     placed = placed.withColumn("slot", slot(F.col("before") + F.col("number"), cut.count(), key))
-    return placed.select(F.floor(F.col("slot") / shard_sequences).alias("shard"), "slot", "n_tokens", "doc_ids", "tokens").repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+    ordered = placed.select("slot", "n_tokens", "doc_ids", "tokens", F.floor(F.col("slot") / shard_sequences).alias("shard"))
+    path = shared_path(docs.sparkSession, "ordered-sequences")
+    ordered.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    discard(cut)
+    return docs.sparkSession.read.schema(ordered.schema).parquet(path).select("shard", "slot", "n_tokens", "doc_ids", "tokens")
 
 
 def write_shards(sequences: DataFrame, path: str) -> None:
     """Write the result of ``training_order`` as one binary file per shard, in folders ``shard=<number>``.
 
     Every record is the sequence's tokens and one closing byte, so record i of a shard
-    starts at i times the record size; ``record_type`` describes it to NumPy. The tasks
-    that put the sequences in order write them, without another shuffle.
+    starts at i times the record size; ``record_type`` describes it to NumPy. A stored
+    shard is one file of one row group, which one task reads, so nothing is shuffled.
     """
-    sequences.select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(path)
+    ordered = sequences.sortWithinPartitions("shard", "slot")
+    ordered.select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(path)
 
 
 def record_type(encoder: Encoder, length: int = SEQUENCE_TOKENS) -> np.dtype:
@@ -176,7 +181,7 @@ def record_type(encoder: Encoder, length: int = SEQUENCE_TOKENS) -> np.dtype:
 
 
 def sharded(docs: DataFrame, encoder: Encoder, path: str | None = None) -> DataFrame:
-    """Write all texts as shards to ``path``, by default a new shared folder, and return their sequences in training order."""
+    """Write all texts as shards to ``path``, by default a new shared folder, and return their sequences with their place in the training order."""
     ordered = training_order(docs, encoder)
     write_shards(ordered, path or shared_path(docs.sparkSession, "shards"))
     return ordered

@@ -23,3 +23,27 @@ def test_repeated_and_missing_ids_meet_their_own_copies(spark):
     rows = [(1, text("a"), "s")] * 40 + [(None, text("b"), "s")] * 20
     mixed = corpus_pipeline.mix_to_targets(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
     assert len(mixed) == 90 and {r["doc_id"] for r in mixed} == {1, None}
+
+
+def test_columns_with_clashing_names_stay_as_they_are(spark):
+    columns = "doc_id long, text string, source string, row string, copies long, component string, own string, n_shingles long"
+    rows = [(i, text(f"t{i % 3}-"), "s", f"row {i}", i, "c", "o", 5) for i in range(6)]
+    docs = spark.createDataFrame(rows, columns)
+    kept = corpus_pipeline.keep_one_of_each_family(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows[:3]
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) == set(rows) and mixed.count() == 9
+
+
+def test_all_stages_run_on_a_folder(spark, data_root):
+    found = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    slots = sorted(r["slot"] for r in found.select("slot").collect())
+    assert slots == list(range(len(slots))) and slots
+    assert found.where("octet_length(tokens) <> 2 * 2048").count() == 0
+
+
+def test_no_documents(spark):
+    nothing = spark.createDataFrame([], COLUMNS)
+    assert corpus_pipeline.keep_one_of_each_family(spark, nothing, "").count() == 0
+    assert corpus_pipeline.mix_to_targets(spark, nothing, "").count() == 0
+    assert corpus_pipeline.tokens_in_training_order(spark, nothing, "").count() == 0
