@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm import contamination, mixing, near_duplicates, quality, token_shards
-from factorlake.llm.tables import read_table, stored
+from factorlake.llm.tables import read_table, stored, unused_name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,9 +18,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return quality.keep_good(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, written once, with a number ``row`` of their own, whether their ids repeat or are missing."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, written once, with a number of their own, whether their ids repeat or are missing, and its column."""
+    row = unused_name(docs, "row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +29,13 @@ def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Rows that repeat an id and a text are one family. Texts without words are alike only under one id.
     """
-    rows = numbered(docs)
-    families = near_duplicates.near_duplicates(rows, doc_id="row").withColumnRenamed("row", "member")
+    rows, row = numbered(docs)
+    families = near_duplicates.near_duplicates(rows, doc_id=row).select(F.col(row).alias("member"), "n_shingles", "component")
     wordless = F.col("n_shingles") == 0
-    named = rows.select("row", "doc_id").join(families, F.col("row") == F.col("member"))
+    named = rows.select(F.col(row).alias("own"), "doc_id").join(families, F.col("own") == F.col("member"))
     family = [F.when(~wordless | F.col("doc_id").isNull(), F.col("component")).alias("family"), F.when(wordless, F.col("doc_id")).alias("wordless_id")]
-    first = named.groupBy(*family).agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))["row"].alias("row"))
-    return rows.join(first.select("row"), "row", "left_semi").select(docs.columns)
+    first = named.groupBy(*family).agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "own"))["own"].alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +45,12 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its target size; every row has its own number of copies."""
-    rows = numbered(docs)
-    drawn = rows.withColumn("drawn by", F.coalesce("doc_id", F.xxhash64("text")))  # unlike row numbers, the same in every run
-    copies = mixing.mix_sources(drawn, doc_id="drawn by", keep=["row"]).where("copies > 0").select("row", "copies")
-    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("number of the copy")
-    return rows.join(copies, "row").select(*docs.columns, each).drop("number of the copy")
+    rows, row = numbered(docs)
+    # Unlike row numbers, the ids that decide the draw are the same in every run.
+    drawn = rows.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text", "source", F.col(row).alias("own"))
+    copies = mixing.mix_sources(drawn, keep=["own"]).where("copies > 0")
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
+    return rows.join(copies.select(F.col("own").alias(row), each), row).select(docs.columns)
 
 
 def tokens_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
