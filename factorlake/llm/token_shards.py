@@ -153,14 +153,14 @@ def training_order(docs: DataFrame, encoder: Encoder, length: int = SEQUENCE_TOK
     leave an end token only; a null id is listed as -1; an empty table has no sequences.
     The sequences are stored in order, one file for each shard, by one shuffle.
     """
-    cut = stored(token_sequences(docs, encoder, length, doc_id, text), "sequences")
+    cut = stored(token_sequences(docs, encoder, length, doc_id, text), "sequences", "zstd")
     counts = cut.groupBy("task").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = cut.join(F.broadcast(counts.select("task", before.alias("before"))), "task")
     placed = placed.withColumn("slot", slot(F.col("before") + F.col("number"), cut.count(), key))
     ordered = placed.select("slot", "n_tokens", "doc_ids", "tokens", F.floor(F.col("slot") / shard_sequences).alias("shard"))
     path = shared_path(docs.sparkSession, "ordered-sequences")
-    ordered.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    ordered.repartitionByRange("shard").sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
     discard(cut)
     return docs.sparkSession.read.schema(ordered.schema).parquet(path).select("shard", "slot", "n_tokens", "doc_ids", "tokens")
 
