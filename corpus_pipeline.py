@@ -21,7 +21,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents, written once, with a number of their own, whether their ids repeat or are missing, and its column."""
     row = unused_name(docs, "row")
-    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered", "zstd"), row
 
 
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
