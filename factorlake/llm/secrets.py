@@ -78,18 +78,18 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
     ``live`` is true where at most ``max_owners`` distinct owners hold the value; the
     documents are the repositories. Columns: the id and ``spans``, an array sorted by
-    start and kind. A null text has no spans; all null owners count as one owner; rows
-    repeated in full come out repeated. Other columns of the input are ignored.
+    start and kind. A null text has no spans; all null owners count as one owner. Every row
+    has the spans of its own text, also where ids repeat or are missing. Other columns of the input are ignored.
     """
-    found = stored(docs.select(F.col(doc_id).alias("id"), F.col(owner).alias("owner"), candidate_spans(F.col(text)).alias("found")), "secrets")
-    candidates = found.where(F.size("found") > 0).select("id", "owner", F.inline("found"))
+    found = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(owner).alias("owner"), candidate_spans(F.col(text)).alias("found")), "secrets")
+    candidates = found.where(F.size("found") > 0).select("row", "id", "owner", F.inline("found"))
     held = stored(ownership(candidates, "owner", "id"), "secret-owners")
     live = (F.col("n_owners") <= max_owners).alias("live")
-    judged = candidates.join(held, "value").groupBy(F.col("id").alias("judged_id")).agg(
+    judged = candidates.join(held, "value").groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "kind", "end", "value", "n_owners", "n_repositories", live))).alias("spans")
     )
     none = F.array().cast(judged.schema["spans"].dataType)
-    joined = found.join(judged, found["id"].eqNullSafe(judged["judged_id"]), "left")
+    joined = found.join(judged, "row", "left")
     return joined.select(F.col("id").alias(doc_id), F.coalesce("spans", none).alias("spans"))
 
 

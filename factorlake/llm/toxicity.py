@@ -112,6 +112,8 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, size: int = 8,
         return ToxicityModel(model.weights, -5.0 if not labels.any() else 5.0)
     parts = list(blocks(texts, NOT_ALPHANUMERIC, LOWER, block_bytes=1_000_000))
     hashes = np.concatenate([b.hashes for b in parts])
+    if not len(hashes):  # no words to learn from: every text gets the share of toxic ones
+        return ToxicityModel(model.weights, float(np.log(labels.mean() / (1 - labels.mean()))))
     unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
     tops = np.cumsum([0] + [len(b.hashes) for b in parts])
     home = np.searchsorted(tops, first, side="right") - 1

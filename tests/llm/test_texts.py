@@ -264,3 +264,15 @@ def test_empty_tables_give_empty_results(spark, nothing):
     assert secrets.find_secrets(nothing).count() == 0
     assert token_shards.training_order(nothing, token_shards.default_encoder()).count() == 0
     assert likelihood.text_likelihood(nothing, {b" ": 0.5, b"a": 0.5}).count() == 0
+
+
+def test_secrets_of_rows_that_share_an_id_stay_apart(spark):
+    # Made-up credentials.
+    rows = [(1, "token = abc123def", "a"), (1, "nothing here", "a"), (None, "password: hunter2hunter2", "b"), (None, None, "b")]
+    got = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r["doc_id"] or 0, len(r["spans"])) for r in got) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_toxicity_without_any_words():
+    model = toxicity.fit(pa.array(["", None, " \n", "!?"]), np.array([1, 0, 0, 0]), np.ones(4))
+    assert np.isclose(1 / (1 + np.exp(-model.bias)), 0.25) and not model.weights.any()
