@@ -20,8 +20,9 @@ A NULL value or missing edges give a NULL label.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,6 +67,61 @@ def approximate_breakpoints(
     return src.groupBy(*by).agg(*aggs)
 
 
+def large_breakpoints(
+    df: DataFrame,
+    by: Sequence[str],
+    specs: dict[str, tuple[str, Sequence[float]]],
+    universe: Column | None = None,
+    accuracy: int = 1000,
+) -> DataFrame:
+    """As ``breakpoints``, and equal to it, for cross-sections too large to sort in one task.
+
+    The first pass brackets each wanted rank between two approximate percentiles. The second counts
+    the values below the bracket, in each scan task, and orders only the distinct values inside it, about
+    four in ``accuracy`` of the cross-section. The result has one row per cross-section, so brackets are broadcast.
+    """
+    src = df.where(universe) if universe is not None else df
+    wanted = [(name, i, col, float(p)) for name, (col, probs) in specs.items() for i, p in enumerate(probs)]
+    near = 2 / accuracy
+    aggs = [
+        F.struct(
+            F.count(col).alias("n"), F.percentile_approx(col, max(p - near, 0.0), accuracy).cast("double").alias("low"),
+            F.percentile_approx(col, min(p + near, 1.0), accuracy).cast("double").alias("high"),
+        ).alias(f"{name} {i}")
+        for name, i, col, p in wanted
+    ]
+    brackets = src.groupBy(*by).agg(*aggs)
+
+    keys = {f"__{c}": c for c in by}
+    sides = F.broadcast(brackets.select(*[F.col(c).alias(k) for k, c in keys.items()], *[f"`{name} {i}`" for name, i, _, _ in wanted]))
+    joined = src.join(sides, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(k)) for k, c in keys.items()]))
+    values = F.array(*[
+        F.struct(F.lit(at).alias("at"), F.lit(p).alias("p"), F.col(f"`{name} {i}`").alias("bracket"), F.col(col).cast("double").alias("value"))
+        for at, (name, i, col, p) in enumerate(wanted)
+    ])
+    rows = joined.select(*by, F.inline(values)).where("value IS NOT NULL")
+    side = F.when(F.col("value") < F.col("bracket.low"), -1).when(F.col("value") > F.col("bracket.high"), 1).otherwise(0)
+    rows = rows.select(*by, "at", "p", F.col("bracket.n").alias("n"), "value", side.alias("side"))
+    # Of the values outside a bracket only the nearest one on each side can be wanted.
+    counted = rows.groupBy(*by, "at", "p", "n", "side", F.when(F.col("side") == 0, F.col("value")).alias("inside")).agg(
+        F.count(F.lit(1)).alias("copies"), F.when(F.col("side") < 0, F.max("value")).otherwise(F.min("value")).alias("value")
+    )
+    rank = F.sum("copies").over(Window.partitionBy(*by, "at").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    position = (F.col("n") - 1) * F.col("p")
+    ends = [F.min(F.when(F.col("rank") > end(position), F.col("value"))) for end in (F.floor, F.ceil)]
+    found = counted.withColumn("rank", rank).groupBy(*by, "at", "p", "n").agg(ends[0].alias("low"), ends[1].alias("high"))
+    between = (F.ceil(position) - position) * F.col("low") + (position - F.floor(position)) * F.col("high")
+    found = found.withColumn("edge", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between))
+    edges = found.groupBy(*by).agg(*[F.max(F.when(F.col("at") == at, F.col("edge"))).alias(f"edge {at}") for at in range(len(wanted))])
+    edges = edges.select(*[F.col(c).alias(k) for k, c in keys.items()], *[f"`edge {at}`" for at in range(len(wanted))])
+    groups = brackets.select(*by).join(edges, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(k)) for k, c in keys.items()]), "left")
+    arrays = []
+    for name in specs:
+        own = [F.col(f"`edge {at}`") for at, (other, *_) in enumerate(wanted) if other == name]
+        arrays.append(F.when(own[0].isNotNull(), F.array(*own)).alias(name))
+    return groups.select(*by, *arrays)
+
+
 def quantile_probabilities(n: int) -> list[float]:
     """0, 1/n, ..., 1 computed as i/n (not by repeated addition)."""
     return [i / n for i in range(n + 1)]

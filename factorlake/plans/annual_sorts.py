@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from factorlake.functions.dates import report_available, sorting_date
 from factorlake.operators.aggregates import long_short, side_mean, weighted_returns
-from factorlake.operators.portfolios import approximate_breakpoints, breakpoints, dependent_sort, independent_sort
+from factorlake.operators.portfolios import approximate_breakpoints, breakpoints, dependent_sort, independent_sort, large_breakpoints
 from factorlake.operators.windows import latest_per_group
 from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, prepared_accounts
 from factorlake.plans.panels import MONTHLY_PANEL_CTES, prepared_panel
@@ -58,13 +58,16 @@ def annual_sort_inputs(panel: DataFrame, accounts: DataFrame, required: Sequence
     return firm_years.select("permno", "gvkey", "sorting_date", "exchange", "size", "me", "bm", "op", "inv")
 
 
-def nyse_breakpoints(sort_inputs: DataFrame, approximate: bool = False, accuracy: int = 1000) -> DataFrame:
-    """NYSE size median and book-to-market 30th/70th percentiles per formation date."""
+def nyse_breakpoints(sort_inputs: DataFrame, approximate: bool = False, accuracy: int = 1000, large: bool = False) -> DataFrame:
+    """NYSE size median and book-to-market 30th/70th percentiles per formation date.
+
+    ``large`` finds the same exact values in two passes, without sorting a cross-section in one task.
+    """
     specs = {"__size": ("size", SIZE_SPLIT), "__bm": ("bm", TERCILE_SPLIT)}
     if approximate:
         bps = approximate_breakpoints(sort_inputs, ["sorting_date"], specs, nyse(), accuracy)
     else:
-        bps = breakpoints(sort_inputs, ["sorting_date"], specs, nyse())
+        bps = (large_breakpoints if large else breakpoints)(sort_inputs, ["sorting_date"], specs, nyse())
     return bps.select(
         "sorting_date",
         F.col("__size")[0].alias("size_p50"),
@@ -169,8 +172,8 @@ def annual_sort_variables(spark: SparkSession, root: str, store: TableStore | No
     return annual_sort_inputs(prepared_panel(spark, root, store), prepared_accounts(spark, root, store))
 
 
-def nyse_breakpoints_annual(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    return nyse_breakpoints(sort_panel_and_inputs(spark, root, store)[1])
+def nyse_breakpoints_annual(spark: SparkSession, root: str, store: TableStore | None = None, large: bool = False) -> DataFrame:
+    return nyse_breakpoints(sort_panel_and_inputs(spark, root, store)[1], large=large)
 
 
 def approx_nyse_breakpoints(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:

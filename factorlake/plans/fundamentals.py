@@ -86,16 +86,20 @@ def legacy_accounts(funda: DataFrame, start=LEGACY_START) -> DataFrame:
     return observation_number(reports, "gvkey", "datadate", "count")
 
 
-def link_legacy_reports(reports: DataFrame, links: DataFrame) -> DataFrame:
+def latest_report_year(funda: DataFrame) -> int:
+    return funda.agg(F.max(F.year("datadate"))).first()[0] or 0
+
+
+def link_legacy_reports(reports: DataFrame, links: DataFrame, latest_year: int) -> DataFrame:
     """Each report mapped to every security linked on 30 June after its fiscal year.
 
     Reports without a valid link drop; two links give two rows.  A link is
-    expanded to the Junes it covers (an open one up to next year's), so the
-    join's key is a company in one year and never its whole history.
+    expanded to the Junes it covers, up to the one after ``latest_year`` (the latest
+    report's), so the join's key is a company in one year and never its whole history.
     """
     reps = reports.withColumn("jdate", report_available("datadate", "june_end"))
     first = F.year("linkdt")
-    last = F.least(F.year(F.coalesce("linkenddt", F.current_date())), F.year(F.current_date())) + 1
+    last = F.least(F.year("linkenddt"), F.lit(latest_year)) + 1  # an open end counts as none
     covered = links.where(first <= last).select("gvkey", "permno", "linkdt", "linkenddt", F.explode(F.sequence(first, last)).alias("year"))
     covered = covered.withColumn("jdate", F.make_date("year", F.lit(6), F.lit(30)))
     covered = covered.where((F.col("jdate") >= F.col("linkdt")) & (F.col("linkenddt").isNull() | (F.col("jdate") <= F.col("linkenddt"))))
@@ -127,7 +131,7 @@ def compustat_annual_legacy(spark: SparkSession, root: str, start=LEGACY_START)
 
 def linked_reports_legacy(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
-    return link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"))
+    return link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"), latest_report_year(raw.funda))
 
 
 # -- reference SQL (DuckDB) ------------------------------------------------

@@ -23,7 +23,7 @@ from factorlake.functions.measures import market_equity_legacy
 from factorlake.operators.aggregates import pivot_cells
 from factorlake.operators.intervals import interval_join
 from factorlake.operators.portfolios import assign_from_edges, attach_breakpoints, breakpoints
-from factorlake.plans.fundamentals import LEGACY_ACCOUNTS_CTES, legacy_accounts, link_legacy_reports
+from factorlake.plans.fundamentals import LEGACY_ACCOUNTS_CTES, latest_report_year, legacy_accounts, link_legacy_reports
 from factorlake.plans.links import primary_links
 from factorlake.sources.raw import RawTables
 from factorlake.sources.store import materialize
@@ -215,7 +215,7 @@ def _panel(raw: RawTables) -> DataFrame:
 def _inputs(raw: RawTables):
     """The legacy panel and its June sort inputs, stored once: both are read several times."""
     panel = materialize(_panel(raw))
-    linked = link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"))
+    linked = link_legacy_reports(legacy_accounts(raw.funda), primary_links(raw.ccmxpf_linktable, "B"), latest_report_year(raw.funda))
     return panel, materialize(june_sort_inputs(panel, linked))
 
 

@@ -10,6 +10,7 @@ OLS and Pearson statistics with Spark's ``regr_*`` aggregates.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from factorlake.plans.annual_sorts import (
 )
 from factorlake.plans.build import build_table
 from factorlake.plans.fundamentals import ANNUAL_ACCOUNTS_CTES, prepared_accounts
-from factorlake.plans.legacy import LEGACY_PANEL_CTES, ff3_factors_legacy, legacy_common_stocks, legacy_panel
+from factorlake.plans.legacy import FF3_FACTORS_LEGACY_SQL, LEGACY_PANEL_CTES, ff3_factors_legacy, legacy_common_stocks, legacy_panel
 from factorlake.plans.panels import (
     DAILY_ROWS_CTES,
     MONTHLY_PANEL_CTES,
@@ -80,6 +81,34 @@ def distinct_count(panel: DataFrame, col: str = "permno", date: str = "date", st
     return date_range(panel, date, start, end).agg(F.count_distinct(col).alias("n"))
 
 
+def yearly_members(panel: DataFrame, col: str = "permno", date: str = "date") -> DataFrame:
+    """The distinct whole numbers ``col`` of each year as bitmaps: (year, bucket, members).
+
+    A bucket covers 32,768 numbers in 4 kB. Bitmaps of any years merge with ``bitmap_or_agg``, so
+    exact distinct counts of a range of years need these rows only, not the panel.
+    """
+    rows = panel.where(F.col(date).isNotNull() & F.col(col).isNotNull())
+    keys = [F.year(date).alias("year"), F.bitmap_bucket_number(col).alias("bucket")]
+    return rows.groupBy(*keys).agg(F.bitmap_construct_agg(F.bitmap_bit_position(col)).alias("members"))
+
+
+def distinct_in_years(members: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
+    """The number of distinct members of ``yearly_members`` from year ``first`` to ``last``, as one row ``n``."""
+    rows = members.where(F.lit(True) if first is None else F.col("year") >= first).where(F.lit(True) if last is None else F.col("year") <= last)
+    buckets = rows.groupBy("bucket").agg(F.bitmap_count(F.bitmap_or_agg("members")).alias("n"))
+    return buckets.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
+
+
+def first_listings(members: DataFrame) -> DataFrame:
+    """Per year of ``yearly_members``: its distinct members, those never seen before, and all seen so far."""
+    so_far = Window.partitionBy("bucket").orderBy("year")
+    seen = members.withColumn("seen", F.bitmap_count(F.bitmap_or_agg("members").over(so_far.rowsBetween(Window.unboundedPreceding, 0))))
+    new = seen.withColumn("new", F.col("seen") - F.coalesce(F.lag("seen").over(so_far), F.lit(0)))
+    years = new.groupBy("year").agg(F.sum(F.bitmap_count("members")).alias("n_listed"), F.sum("new").alias("n_new"))
+    # One row per calendar year from here on.
+    return years.withColumn("n_ever", F.sum("n_new").over(Window.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def approx_distinct_per_year(rows: DataFrame, col: str, date: str, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy(F.year(date).cast("int").alias("year")).agg(F.approx_count_distinct(col, rsd).alias("n"))
 
@@ -141,6 +170,31 @@ def compare(panels: Mapping[str, DataFrame], start, end, date_cols: Mapping[str,
     ])
 
 
+def overlap(panels: Mapping[str, DataFrame], start, end, date_cols: Mapping[str, str], log_entries: int = 14) -> DataFrame:
+    """How many securities and security-months each pair of named panels shares, estimated by theta sketches.
+
+    One aggregate over all panels keeps a sketch of 2 ** ``log_entries`` hashes per panel and unit, so memory does
+    not grow with the panels. Counts are off by about 1% of the pair's union (exact below the sketch's size).
+    """
+    rows = stack(*[
+        date_range(df, date_cols[name], start, end).select(F.lit(name).alias("name"), "permno", F.trunc(date_cols[name], "month").alias("month"))
+        for name, df in panels.items()
+    ])
+    units = {"security": F.col("permno"), "security_month": F.concat_ws(" ", "permno", "month")}
+    sketches = rows.agg(*[
+        F.theta_sketch_agg(F.when(F.col("name") == name, value), log_entries).alias(f"{name} {unit}")
+        for name in panels for unit, value in units.items()
+    ])
+    counts = []
+    for left, right in combinations(panels, 2):
+        for unit in units:
+            a, b = F.col(f"{left} {unit}"), F.col(f"{right} {unit}")
+            found = {"n_left": a, "n_right": b, "n_both": F.theta_intersection(a, b), "n_left_only": F.theta_difference(a, b), "n_right_only": F.theta_difference(b, a)}
+            named = [F.lit(left).alias("left_name"), F.lit(right).alias("right_name"), F.lit(unit).alias("unit")]
+            counts.append(F.struct(*named, *[F.theta_sketch_estimate(sketch).cast("long").alias(k) for k, sketch in found.items()]))
+    return sketches.select(F.inline(F.array(*counts)))
+
+
 # -- replication evaluation ------------------------------------------------
 def round4(x):
     """Round to 4 decimals, half to even on the scaled binary value (rint(x * 1e4) / 1e4)."""
@@ -231,7 +285,13 @@ def universe_counts(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def compare_samples(spark: SparkSession, root: str, start="1960-01-01", end="2023-12-31", store: TableStore | None = None) -> DataFrame:
+def first_listings_per_year(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Securities of the monthly panel per year: listed, new, and ever listed until then."""
+    return first_listings(yearly_members(prepared_panel(spark, root, store)))
+
+
+def sample_panels(spark: SparkSession, root: str, store: TableStore | None = None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """The new panel, the legacy stock file before and after consolidation, and the month column of each."""
     raw = RawTables(spark, root)
     names = legacy_common_stocks(raw.msenames).select("permno", "namedt", "nameendt")
     legacy_raw = interval_join(raw.msf.select("permno", "date"), names, "permno", "date", "namedt", "nameendt")
@@ -240,7 +300,17 @@ def compare_samples(spark: SparkSession, root: str, start="1960-01-01", end="202
         "legacy_raw": legacy_raw.withColumn("jdate", month_end("date")),
         "legacy": legacy_panel(raw.msf, raw.msenames, raw.msedelist),
     }
-    return compare(panels, start, end, {"new": "date", "legacy_raw": "jdate", "legacy": "jdate"})
+    return panels, {"new": "date", "legacy_raw": "jdate", "legacy": "jdate"}
+
+
+def compare_samples(spark: SparkSession, root: str, start="1960-01-01", end="2023-12-31", store: TableStore | None = None) -> DataFrame:
+    panels, months = sample_panels(spark, root, store)
+    return compare(panels, start, end, months)
+
+
+def sample_overlap(spark: SparkSession, root: str, start="1960-01-01", end="2023-12-31", store: TableStore | None = None) -> DataFrame:
+    panels, months = sample_panels(spark, root, store)
+    return overlap(panels, start, end, months)
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -290,18 +360,21 @@ def replication_correlation(spark: SparkSession, root: str, start=None, end=None
     return correlation_table(replication_inputs(spark, root, store), start, end)
 
 
-def replication_check_legacy(spark: SparkSession, root: str, start="1970-01-01") -> DataFrame:
-    """Legacy WSMB and WHML against published SMB and HML (month-end dates) from ``start``."""
+def replicated_factor_series_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy WSMB and WHML next to published SMB and HML, for each month end that both have."""
     raw = RawTables(spark, root)
     published = monthly_factors(raw.ff_monthly_raw, start=None, end=None).select(
         month_end("date").alias("date"), "smb", "hml"
     )
     ours = ff3_factors_legacy(spark, root).select("date", "WSMB", "WHML")
-    joined = date_range(ours.join(F.broadcast(published), "date"), "date", start, None)
-    pairs = stack(
-        joined.select(F.lit("smb").alias("factor"), F.col("WSMB").alias("x"), F.col("smb").alias("y")),
-        joined.select(F.lit("hml").alias("factor"), F.col("WHML").alias("x"), F.col("hml").alias("y")),
-    )
+    pairs = [F.struct(F.lit(f).alias("factor"), F.col(f"W{f.upper()}").alias("replicated"), F.col(f).alias("published")) for f in ("smb", "hml")]
+    return ours.join(F.broadcast(published), "date").select("date", F.inline(F.array(*pairs))).select("factor", "date", "replicated", "published")
+
+
+def replication_check_legacy(spark: SparkSession, root: str, start="1970-01-01") -> DataFrame:
+    """Correlation of the legacy replicated factors with the published ones from ``start``."""
+    pairs = date_range(replicated_factor_series_legacy(spark, root), "date", start, None)
+    pairs = pairs.select("factor", F.col("replicated").alias("x"), F.col("published").alias("y"))
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     stats = pairs.groupBy("factor").agg(F.count(F.when(both, F.lit(1))).alias("n"), pearson("x", "y").alias("r"))
     return stats.select("factor", "n", F.when(F.col("n") > 2, F.col("r")).alias("r"), correlation_p_value(F.col("r"), F.col("n")).alias("p"))
@@ -355,6 +428,44 @@ SELECT 'monthly' AS source, count(DISTINCT permno) AS n_securities, count(*) AS
 UNION ALL
 SELECT 'daily', count(DISTINCT permno), count(*) FROM daily_months"""
 
+FIRST_LISTINGS_PER_YEAR_SQL = PANEL_WITH + """,
+listed AS (SELECT year(date) AS year, count(DISTINCT permno) AS n_listed FROM panel GROUP BY 1),
+entries AS (SELECT permno, min(year(date)) AS year FROM panel GROUP BY permno)
+SELECT year, n_listed, (SELECT count(*) FROM entries e WHERE e.year = l.year) AS n_new,
+       (SELECT count(*) FROM entries e WHERE e.year <= l.year) AS n_ever
+FROM listed l"""
+
+SAMPLE_OVERLAP_SQL = PANEL_WITH + ",\n" + LEGACY_PANEL_CTES + """,
+months AS (
+  SELECT 'new' AS name, permno, date AS day FROM panel
+  UNION ALL
+  SELECT 'legacy_raw', s.permno, last_day(s.date) FROM msf s JOIN lnames n ON n.permno = s.permno AND s.date BETWEEN n.namedt AND n.nameendt
+  UNION ALL
+  SELECT 'legacy', permno, jdate FROM lpanel
+),
+units AS (
+  SELECT DISTINCT name, unit, CASE unit WHEN 'security' THEN CAST(permno AS VARCHAR) ELSE permno || ' ' || date_trunc('month', day) END AS member
+  FROM months CROSS JOIN (VALUES ('security'), ('security_month')) AS u(unit)
+  WHERE day BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'
+),
+pairs AS (
+  SELECT * FROM (VALUES ('new', 'legacy_raw'), ('new', 'legacy'), ('legacy_raw', 'legacy')) AS p(left_name, right_name)
+  CROSS JOIN (VALUES ('security'), ('security_month')) AS u(unit)
+),
+sides AS (
+  SELECT p.left_name, p.right_name, p.unit, m.member, bool_or(m.name = p.left_name) AS l, bool_or(m.name = p.right_name) AS r
+  FROM pairs p LEFT JOIN units m ON m.unit = p.unit AND m.name IN (p.left_name, p.right_name) GROUP BY ALL
+)
+SELECT left_name, right_name, unit, count(*) FILTER (l) AS n_left, count(*) FILTER (r) AS n_right, count(*) FILTER (l AND r) AS n_both,
+       count(*) FILTER (l AND NOT r) AS n_left_only, count(*) FILTER (r AND NOT l) AS n_right_only
+FROM sides GROUP BY ALL"""
+
+REPLICATED_FACTOR_SERIES_LEGACY_SQL = "WITH legacy AS (" + FF3_FACTORS_LEGACY_SQL + """),
+published AS (SELECT last_day(CAST(strptime(period, '%Y-%m') AS DATE)) AS date, smb / 100 AS smb, hml / 100 AS hml FROM ff_monthly_raw)
+SELECT 'smb' AS factor, date, l."WSMB" AS replicated, p.smb AS published FROM legacy l JOIN published p USING (date)
+UNION ALL
+SELECT 'hml', date, l."WHML", p.hml FROM legacy l JOIN published p USING (date)"""
+
 COMPARE_SAMPLES_SQL = PANEL_WITH + ",\n" + LEGACY_PANEL_CTES + """
 SELECT 'new' AS name, count(DISTINCT permno) AS n_securities FROM panel
 WHERE date BETWEEN DATE '1960-01-01' AND DATE '2023-12-31'

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorlake.operators.portfolios import breakpoints, large_breakpoints
 from factorlake.plans import annual_sorts as A
 from factorlake.plans import reports as R
 from factorlake.plans import series as S
@@ -71,3 +72,35 @@ def test_real_market_cap_deflates_the_nominal_sum(spark, sf):
         assert (r["mktcap_real"] is None and r["want_real"] is None) or r["mktcap_real"] == pytest.approx(r["want_real"])
     industries = R.real_market_cap(spark, sf).where("dimension = 'industry'").agg(F.sum("mktcap")).first()[0]
     assert industries == pytest.approx(crsp_monthly_panel(spark, sf).agg(F.sum("mktcap")).first()[0])
+
+
+@pytest.mark.parametrize("accuracy", [20, 1000])
+def test_breakpoints_in_two_passes_equal_sorted_ones(spark, accuracy):
+    sizes = {"one": 1, "two": 2, "three": 3, "ten": 10, "large": 20_000}
+    rows = spark.createDataFrame(list(sizes.items()), "group string, n int").select("group", F.explode(F.sequence(F.lit(1), "n")).alias("i"))
+    rows = rows.select("group", (F.xxhash64("i") / 1e15).alias("x"), F.when(F.col("i") % 3 > 0, F.col("i") % 7).cast("double").alias("tied"))
+    rows = rows.unionByName(spark.createDataFrame([(None, 1.5, None), (None, 2.5, None), ("empty", None, None)], rows.schema))
+    specs = {"a": ("x", [0.0, 0.3, 0.5, 0.7, 1.0]), "b": ("tied", [0.2, 0.5])}
+    expected = sorted(breakpoints(rows, ["group"], specs).collect(), key=str)
+    assert sorted(large_breakpoints(rows, ["group"], specs, accuracy=accuracy).collect(), key=str) == expected
+
+
+def test_bitmaps_count_any_years_exactly(spark, sf):
+    panel = crsp_monthly_panel(spark, sf)
+    members = R.yearly_members(panel).cache()
+    for first, last in [(None, None), (1995, 1999), (2010, None), (1800, 1801)]:
+        years = panel.where(F.year("date").between(first or 0, last or 9999))
+        assert R.distinct_in_years(members, first, last).first()["n"] == years.select("permno").distinct().count()
+
+
+def test_overlap_of_large_panels_within_five_percent(spark):
+    # Made-up panels with more members than a sketch holds.
+    month = F.lit("2000-01-15").cast("date").alias("date")
+    panels = {"a": spark.range(0, 60_000), "b": spark.range(45_000, 200_000), "c": spark.range(0)}
+    panels = {name: df.select(F.col("id").alias("permno"), month) for name, df in panels.items()}
+    rows = R.overlap(panels, None, None, dict.fromkeys(panels, "date")).collect()
+    assert len(rows) == 6
+    for r in rows:
+        left, right = (set(panels[r[side]].toPandas()["permno"]) for side in ("left_name", "right_name"))
+        exact = [len(left), len(right), len(left & right), len(left - right), len(right - left)]
+        assert np.allclose(list(r)[3:], exact, rtol=0, atol=0.05 * len(left | right)), r

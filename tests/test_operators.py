@@ -12,7 +12,7 @@ from factorlake.functions.measures import book_equity, book_equity_legacy, exces
 from factorlake.operators.aggregates import long_short, weighted_returns
 from factorlake.operators.portfolios import breakpoints, drop_outer, assign_from_edges, independent_sort, quantile_probabilities
 from factorlake.operators.windows import monthly_lag, rebase_to_latest, row_lag
-from factorlake.plans.fundamentals import annual_accounts
+from factorlake.plans.fundamentals import annual_accounts, latest_report_year, link_legacy_reports
 from factorlake.plans.legacy import buy_and_hold, consolidate_share_classes, delisting_returns, legacy_factor_table
 from factorlake.plans.panels import attach_firm_id
 
@@ -186,3 +186,13 @@ def test_book_to_market_is_carried_at_most_a_year(spark):
     accounts = spark.createDataFrame([("001", D(2019, 12, 31), 5.0)], "gvkey string, datadate date, be double")
     used = sorted(r["date"] for r in monthly_sort_inputs(panel, accounts).collect())
     assert used[0] == D(2020, 6, 1) and used[-1] == D(2021, 5, 1) and len(used) == 12
+
+
+def test_legacy_links_reach_the_latest_report_whatever_the_clock_says(spark):
+    # Made-up companies with reports far in the future.
+    reports = spark.createDataFrame([("1", "2090-12-31", 5.0, 1), ("2", "2089-12-31", 6.0, 1)], "gvkey string, datadate string, be double, count int")
+    links = spark.createDataFrame([("1", 10, "2000-01-01", None), ("2", 20, "2000-01-01", "2090-06-29")], "gvkey string, permno long, linkdt string, linkenddt string")
+    reports = reports.withColumn("datadate", F.to_date("datadate"))
+    links = links.withColumns({c: F.to_date(c) for c in ("linkdt", "linkenddt")})
+    found = link_legacy_reports(reports, links, latest_report_year(reports)).collect()
+    assert [(r["permno"], str(r["jdate"])) for r in found] == [(10, "2091-06-30")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlake.plans import build, series
+from factorlake.plans.deliveries import import_stock_file
 from factorlake.sources.csv import read_csv
 from factorlake.sources.database import read_database, read_database_partitioned
 from factorlake.sources.schemas import SCHEMAS
@@ -28,6 +30,22 @@ def test_csv_with_thousands_separators(spark):
     assert [r["index_level"] for r in got] == [1234.5, None, 92.06]
 
 
+def test_unreadable_csv_lines_are_kept_with_their_reason(spark):
+    folder = fresh("csv")
+    # Made-up lines, some of them deliberately broken.
+    lines = ["permno,permco,date,ret,retx,shrout,prc", "1,2,2020-01-31,0.5,,1e3,-7.25", "1,2,2020-01-31,0.5,,1e3,-7.25", "1,2,2020-01-31,0.5", "1,2,2020-01-31,0.5,,1,2,3", "x,2,2020-01-31,,,,", "1,2,2020-01-32,,,,", "1,2,2020-01-31,n/a,,,NaN", ",,,,,,"]
+    with open(os.path.join(folder, "msf.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    store = TableStore(spark, fresh("store"))
+    got = import_stock_file(spark, folder, store).collect()
+    sound = [r for r in got if r["reason"] is None]
+    day = datetime.date(2020, 1, 31)
+    assert sorted(map(str, (tuple(r) for r in sound))) == sorted(map(str, [(1, 2, day, 0.5, None, 1000.0, -7.25, None, None)] * 2 + [(None,) * 9]))
+    assert {(r["reason"], r["line"]) for r in got if r["reason"]} == {("fields", lines[3]), ("fields", lines[4]), ("number", lines[5]), ("date", lines[6]), ("number", lines[7])}
+    assert all(r["permno"] is None and r["prc"] is None for r in got if r["reason"])
+    assert store.read("msf_delivered").count() == 3 and store.read("msf_quarantine").count() == 5
+
+
 def test_series_import_loses_nothing_on_the_way_through_text(spark, sf):
     folder, store = fresh("landed"), TableStore(spark, fresh("store"))
     for name in ("ff_monthly_raw", "q_factors_raw", "macro_raw", "industries_raw", "cpi_raw"):
