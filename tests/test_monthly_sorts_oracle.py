@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from factorlake.plans import momentum
 from factorlake.plans import monthly_sorts as M
 from tests.oracle import assert_matches
 
@@ -17,6 +18,7 @@ CASES = [
     ("size_bm_characteristics", M.size_bm_characteristics, M.SIZE_BM_CHARACTERISTICS_SQL),
     ("bm_quintile_returns", M.bm_quintile_returns, M.BM_QUINTILE_RETURNS_SQL),
     ("size_decile_returns", M.size_decile_returns, M.SIZE_DECILE_RETURNS_SQL),
+    ("momentum_factor", momentum.momentum_factor, momentum.MOMENTUM_FACTOR_SQL),
     ("industry_portfolio_returns", M.industry_portfolio_returns, M.INDUSTRY_PORTFOLIO_RETURNS_SQL),
 ]
 
