@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -12,11 +14,27 @@ from factorlake.sources.store import shared_root
 
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch: list[str] = []
 
 
 def shared_path(spark: SparkSession, label: str) -> str:
     """A new path below the session's ``spark.checkpoint.dir``, or its table warehouse where that is not set."""
-    return f"{shared_root(spark)}/{label}-{uuid4().hex}"
+    return f"{_scratch[-1] if _scratch else shared_root(spark)}/{label}-{uuid4().hex}"
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, shared paths lie in a new folder, which is removed at its end: write results elsewhere first."""
+    _scratch.append(f"{shared_root(spark)}/scratch-{uuid4().hex}")
+    try:
+        yield
+    finally:
+        _remove(spark, _scratch.pop())
 
 
 def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
@@ -34,9 +52,7 @@ def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
 
 def discard(df: DataFrame) -> None:
     """Remove a table that ``stored`` wrote in this run and that nothing reads any more."""
-    path = _written.pop(df)
-    folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _remove(df.sparkSession, _written.pop(df))
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
+from factorlake.sources.store import shared_root
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -36,7 +38,12 @@ def test_columns_with_clashing_names_stay_as_they_are(spark):
 
 
 def test_all_stages_run_on_a_folder(spark, data_root):
+    def scratch_folders() -> set[Path]:
+        return set(Path(shared_root(spark).removeprefix("file:")).glob("scratch-*"))
+
+    before = scratch_folders()
     found = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    assert scratch_folders() == before
     slots = sorted(r["slot"] for r in found.select("slot").collect())
     assert slots == list(range(len(slots))) and slots
     assert found.where("octet_length(tokens) <> 2 * 2048").count() == 0
