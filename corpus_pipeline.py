@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm import contamination, mixing, near_duplicates, quality, token_shards
-from factorlake.llm.tables import read_table, stored, unused_name
+from factorlake.llm.tables import read_table, scratch, shared_path, stored, unused_name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; each stage's result is written before the next begins."""
+    """All stages over the documents of a folder; each stage's result is written before the next begins.
+
+    What a stage stored on its way is removed then, except the shards that the last one leaves.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    *before, (_, last) = STAGES
+    for name, stage in before:
+        path = shared_path(spark, name)
+        with scratch(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+    return last(spark, docs, sf_dir)
