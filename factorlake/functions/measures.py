@@ -105,10 +105,6 @@ def operating_profitability(sale="sale", cogs="cogs", xsga="xsga", xint="xint",
     return F.when(_c(sale).isNotNull() & _c(be).isNotNull(), op)
 
 
-def book_to_market(be, me, scale: float = 1.0) -> Column:
-    return F.try_divide(_c(be) * F.lit(scale), _c(me))
-
-
 def safe_log(x) -> Column:
     """Natural log of positive values; NULL for zero, negative or NULL input."""
     x = _c(x)

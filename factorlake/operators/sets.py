@@ -1,13 +1,8 @@
-"""Set operators: stacking, de-duplication and distinct entity sets."""
+"""Stacking of tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from factorlake.operators.windows import latest_per_group
+from pyspark.sql import DataFrame
 
 
 def stack(*dfs: DataFrame) -> DataFrame:
@@ -16,19 +11,3 @@ def stack(*dfs: DataFrame) -> DataFrame:
     for df in dfs[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
-
-
-def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[Column] | None = None) -> DataFrame:
-    """Distinct whole rows, or one row per key (the first in ``order`` when given).
-
-    Without ``order`` the rows of one key must be copies of each other.
-    """
-    if keys is None:
-        return df.distinct()
-    if order is None:
-        return df.dropDuplicates(list(keys))
-    return latest_per_group(df, keys, order)
-
-
-def distinct_values(df: DataFrame, col: str = "permno") -> DataFrame:
-    return df.select(col).distinct()

@@ -62,23 +62,6 @@ def latest_per_group(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
-def cumulative_product(df: DataFrame, keys, order, col: Column, alias: str) -> DataFrame:
-    """Running product of ``col`` in ``order``; a NULL row yields NULL, later rows carry on."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(alias, F.when(col.isNotNull(), F.product(col).over(w)))
-
-
-def carry_forward(
-    df: DataFrame,
-    keys,
-    order: Sequence[Column],
-    cols: Sequence[str],
-) -> DataFrame:
-    """Replace each column by its latest non-NULL value so far in ``order``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
-
-
 def rebase_to_latest(series: DataFrame, date: str, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Divide ``col`` by its value on the latest ``date`` (per ``by`` group).
 
