@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.functions.dates import month_index, month_start
+from factorlake.operators.regressions import least_squares, moments
 from factorlake.plans.panels import DAILY_PANEL_CTES, MONTHLY_PANEL_CTES, prepared_days, prepared_panel
 from factorlake.plans.series import factors_ff3_daily, monthly_factors
 from factorlake.sources.raw import RawTables
@@ -21,8 +22,6 @@ THREE_FACTORS = ("mkt_excess", "smb", "hml")
 MIN_DAYS = 15
 BETA_MONTHS = 60
 BETA_MIN_OBS = 48
-# A factor whose variation the others explain up to this share adds nothing to the fit.
-COLLINEAR = 1e-10
 
 
 def three_factor_volatility(daily: DataFrame, factors: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
@@ -35,27 +34,9 @@ def three_factor_volatility(daily: DataFrame, factors: DataFrame, min_days: int
     days = daily.where(F.col("ret_excess").isNotNull())
     # One row per trading date: bounded by the calendar.
     days = days.join(F.broadcast(factors.select("date", *THREE_FACTORS).dropna()), "date")
-    names = ["ret_excess", *THREE_FACTORS]
-    moments = [F.covar_pop(a, b).alias(f"{a}~{b}") for i, a in enumerate(names) for b in names[i:]]
-    months = days.groupBy("permno", month_start("date").alias("date")).agg(F.count(F.lit(1)).alias("n"), *moments)
-    months = months.where(F.col("n") >= min_days)
-
-    left = {(a, b): F.col(f"{a}~{b}") for i, a in enumerate(names) for b in names[i:]}
-    determined = F.lit(True)
-    # Take out one factor after the other: what is left of each covariance is that of the residuals.
-    for k, factor in enumerate(THREE_FACTORS):
-        own = left[factor, factor]
-        determined = determined & (own > COLLINEAR * F.col(f"{factor}~{factor}")) & (own > 0)
-        rest = ["ret_excess", *THREE_FACTORS[k + 1:]]
-        with_factor = {a: left[(a, factor) if (a, factor) in left else (factor, a)] for a in rest}
-        columns = {f"{k}~{a}~{b}": left[a, b] - F.try_divide(with_factor[a] * with_factor[b], own)
-                   for i, a in enumerate(rest) for b in rest[i:]}
-        months = months.withColumns({**columns, f"determined~{k}": determined})
-        left = {(a, b): F.col(f"{k}~{a}~{b}") for i, a in enumerate(rest) for b in rest[i:]}
-        determined = F.col(f"determined~{k}")
-    rss = F.greatest(left["ret_excess", "ret_excess"], F.lit(0.0)) * F.col("n")
-    ivol = F.when(determined & (F.col("n") > 4), F.sqrt(rss / (F.col("n") - 4)))
-    return months.select("permno", "date", ivol.alias("ivol"), "n")
+    key = ["permno", "date"]
+    months = moments(days.withColumn("date", month_start("date")), key, "ret_excess", THREE_FACTORS).where(F.col("n") >= min_days)
+    return least_squares(months, key, "ret_excess", THREE_FACTORS).select(*key, F.col("residual_se").alias("ivol"), "n")
 
 
 def market_betas(panel: DataFrame, market: DataFrame, months: int = BETA_MONTHS, min_obs: int = BETA_MIN_OBS) -> DataFrame:
