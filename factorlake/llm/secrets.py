@@ -8,6 +8,8 @@ from some manual; one that a single owner holds may be live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,30 +20,55 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 OPAQUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])[A-Za-z0-9_-]{20,}"
 
+RUN_MATCHES = 256
+
 KINDS = ("assign", "access", "hex", "opaque")
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
-    """Spans of the leftmost non-overlapping matches, in code points, from the pieces between them."""
+    """Spans of the leftmost non-overlapping matches, in code points, from the pieces between them.
+
+    Appending to an array copies it, so the matches are gathered in runs of bounded length,
+    whose spans are then moved to where the run starts.
+    """
     value = (lambda m: F.regexp_extract(m, pattern, 2)) if kind == 0 else (lambda m: m)
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
+    def after(done: Column, piece: Column) -> Column:
+        return done["at"] + F.length(piece["before"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
 
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.length(piece["before"])
-        end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value(piece["match"]).alias("value")
-        ).cast(SPAN)
+        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), after(done, piece).alias("end"), value(piece["match"]).alias("value"))
         return F.struct(
-            end.alias("at"),
-            F.when(piece["match"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"),
+            after(done, piece).alias("at"),
+            F.when(piece["match"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span.cast(SPAN)))).alias("spans"),
         )
 
-    found = F.aggregate(pieces, start, step, lambda done: done["spans"])
+    def run_spans(run: Column) -> Column:
+        """Spans of one run, measured from the run's own start, and the run's length."""
+        return F.aggregate(run, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")), step)
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+
+    def joined(runs: Column) -> Column:
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda at, run: F.concat(at, F.array(F.element_at(at, -1) + run["at"])))
+        return _bound(starts, lambda at: F.flatten(F.transform(runs, lambda run, i: moved(run["spans"], F.get(at, i)))))
+
+    def in_runs(found: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.size(found), F.lit(RUN_MATCHES))
+        return _bound(F.transform(begins, lambda first: run_spans(F.slice(found, first, RUN_MATCHES))), joined)
+
+    found = _bound(pieces, in_runs)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 

@@ -276,3 +276,13 @@ def test_secrets_of_rows_that_share_an_id_stay_apart(spark):
 def test_toxicity_without_any_words():
     model = toxicity.fit(pa.array(["", None, " \n", "!?"]), np.array([1, 0, 0, 0]), np.ones(4))
     assert np.isclose(1 / (1 + np.exp(-model.bias)), 0.25) and not model.weights.any()
+
+
+def test_spans_of_a_text_with_very_many_hashes(spark):
+    # Made-up values; their spans must equal those of a plain scan.
+    pick = random.Random(6)
+    text = " é ".join(f"{'x' * pick.randrange(4)} {pick.getrandbits(128):032x}" for _ in range(20_000))
+    own = secrets.candidate_spans(F.col("text"))
+    spans = spark.createDataFrame([(text,)], "text string").select(own.alias("s")).first()["s"]
+    want = [(m.start(), m.end(), hashlib.sha256(m[0].encode()).hexdigest()) for m in re.finditer(secrets.HEX, text)]
+    assert [(s["start"], s["end"], s["value"]) for s in spans] == want and len(want) == 20_000
