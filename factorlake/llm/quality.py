@@ -3,8 +3,8 @@
 All grades share one weight per hashed text feature; ordered thresholds cut the
 resulting score into grades. This cumulative-link model gives each text an expected
 grade and the probability of reaching any given grade, by which texts are selected.
-Features say how a text is written, not what it is about: the shapes of its words
-and how much of it repeats.
+Features are a text's words and word pairs, the shapes of its words, and how much of
+it repeats.
 """
 
 from __future__ import annotations
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from factorlake.llm.samples import labelled_texts
 from factorlake.llm.tables import read_table, training_rows
-from factorlake.llm.words import AS_IS, WHITE_SPACE, Block, _run_hashes, blocks, mix, window_hashes
+from factorlake.llm.words import AS_IS, WHITE_SPACE, Block, _run_hashes, blocks, in_one_row, mix, window_hashes
 
-BUCKETS = 1 << 12
+STYLE_BUCKETS = 1 << 12
+TEXT_BUCKETS = 1 << 20
+BUCKETS = STYLE_BUCKETS + TEXT_BUCKETS
+MIN_TEXTS = 5
 SAMPLE_PER_GRADE = 3000
 REPEAT_WORDS = 5
 
@@ -43,8 +46,8 @@ class QualityModel:
 def features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, bucket and value of each feature that is not zero.
 
-    Every word gives the hash of its first and its last three character classes; their
-    shares of the text are the values. Two more features give the share of distinct
+    Every word gives the hashes of itself, of itself with the next word, of its first two and
+    of its last three character classes; their shares of the text are the values. Two more features give the share of distinct
     words and the share of five-word runs that occurred before in the text, each as a
     position between fixed levels, so that it may act in steps.
     """
@@ -52,8 +55,11 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = np.bincount(rows, minlength=block.rows)
     tails = _run_hashes(shapes.astype(np.uint64), np.maximum(block.starts, block.ends - 3), block.ends)
     heads = _run_hashes(shapes.astype(np.uint64), block.starts, np.minimum(block.ends, block.starts + 2)) ^ np.uint64(1)
-    buckets = np.concatenate([tails, heads]) % np.uint64(BUCKETS - 64)
-    key, count = np.unique(np.concatenate([rows, rows]) * BUCKETS + buckets.astype(np.int64), return_counts=True)
+    pairs, paired = window_hashes(block.hashes, 2), in_one_row(block, 2)
+    style = np.concatenate([tails, heads]) % np.uint64(STYLE_BUCKETS - 64)
+    text = np.concatenate([block.hashes, pairs[paired]]) % np.uint64(TEXT_BUCKETS) + np.uint64(STYLE_BUCKETS)
+    owners = np.concatenate([rows, rows, rows, rows[: len(pairs)][paired]])
+    key, count = np.unique(owners * BUCKETS + np.concatenate([style, text]).astype(np.int64), return_counts=True)
     some = np.flatnonzero(n)
     out = [(key // BUCKETS, key % BUCKETS, count / n[key // BUCKETS])]
     runs = window_hashes(block.hashes, REPEAT_WORDS)
@@ -63,7 +69,7 @@ def features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         _, first = np.unique(values ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
         distinct = np.bincount(owner[first], minlength=block.rows)
         repeated = 1 - distinct[some] / np.maximum(1, total[some])
-        level = BUCKETS - 64 + 32 * k + np.minimum(30, (repeated * 30).astype(np.int64))
+        level = STYLE_BUCKETS - 64 + 32 * k + np.minimum(30, (repeated * 30).astype(np.int64))
         out.append((some, level, np.ones(len(some))))
     return tuple(np.concatenate(part) for part in zip(*out, strict=True))
 
@@ -76,18 +82,23 @@ def fit(texts: pa.Array, grades: np.ndarray, weights: np.ndarray, epochs: int =
     """Maximum likelihood for P(grade > k) = logistic(score - threshold k), with weight decay.
 
     Any set of integer grades will do; with fewer than two there is nothing to tell apart.
+    Words and pairs in fewer than ``MIN_TEXTS`` of the texts get no weight, as it would only
+    learn these texts by heart.
     """
     values, y = np.unique(grades, return_inverse=True)
     if len(values) < 2:
         return QualityModel(np.zeros(BUCKETS), np.zeros(0), values if len(values) else np.zeros(1, dtype=int))
     found = [(r + b.first_row, k, v) for b in blocks(texts) for r, k, v in [features(b)]]
     row, bucket, value = (np.concatenate(part) for part in zip(*found, strict=True))
+    common = (bucket < STYLE_BUCKETS) | (np.bincount(bucket, minlength=BUCKETS)[bucket] >= MIN_TEXTS)
+    row, value = row[common], value[common]
+    used, bucket = np.unique(bucket[common], return_inverse=True)
     weight = weights / weights.sum()
     above = np.array([(weight * (y > k)).sum() for k in range(len(values) - 1)])
     cuts = -np.log(above / (1 - above))
-    w = np.zeros(BUCKETS)
+    w = np.zeros(len(used))
     first, gaps = cuts[0], np.log(np.maximum(np.diff(cuts), 1e-3))
-    state = [np.zeros((2, BUCKETS)), np.zeros((2, len(cuts)))]
+    state = [np.zeros((2, len(used))), np.zeros((2, len(cuts)))]
     for epoch in range(1, epochs + 1):
         cuts = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
         score = np.bincount(row, w[bucket] * value, len(y))
@@ -97,7 +108,7 @@ def fit(texts: pa.Array, grades: np.ndarray, weights: np.ndarray, epochs: int =
         up, low = weight * upper * (1 - upper) / chance, weight * lower * (1 - lower) / chance
         on_cut = np.bincount(np.maximum(y - 1, 0), up * (y > 0), len(cuts)) - np.bincount(np.minimum(y, len(cuts) - 1), low * (y < len(cuts)), len(cuts))
         on_gap = np.cumsum(on_cut[::-1])[::-1]
-        steps = (np.bincount(bucket, (low - up)[row] * value, BUCKETS) + decay * w, np.concatenate([on_gap[:1], on_gap[1:] * np.exp(gaps)]))
+        steps = (np.bincount(bucket, (low - up)[row] * value, len(used)) + decay * w, np.concatenate([on_gap[:1], on_gap[1:] * np.exp(gaps)]))
         moves = []
         for (m, v), grad in zip(state, steps, strict=True):
             m += 0.1 * (grad - m)
@@ -105,7 +116,9 @@ def fit(texts: pa.Array, grades: np.ndarray, weights: np.ndarray, epochs: int =
             moves.append(rate * (m / (1 - 0.9**epoch)) / (np.sqrt(v / (1 - 0.999**epoch)) + 1e-8))
         w -= moves[0]
         first, gaps = first - moves[1][0], gaps - moves[1][1:]
-    return QualityModel(w, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]), values)
+    shared = np.zeros(BUCKETS)
+    shared[used] = w
+    return QualityModel(shared, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))]), values)
 
 
 def tail_probabilities(block: Block, model: QualityModel) -> np.ndarray:

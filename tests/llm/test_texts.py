@@ -240,6 +240,19 @@ def test_ordinal_model_recovers_graded_ratings():
     assert np.corrcoef(expected, grades)[0, 1] > 0.9
 
 
+def test_quality_knows_words_of_one_shape():
+    # Made-up prose and advertising: both have the same word shapes, so only the words differ.
+    pick, good = random.Random(8), ["river", "stone", "cloud", "maple"]
+    bad = ["bonus", "prize", "click", "offer"]
+    grades = np.arange(600) % 2
+    texts = pa.array([" ".join(pick.choices([f"{pick.randrange(10**5):05d}".translate(str.maketrans("0123456789", "abcdefghij")) for _ in range(9)] + (good if g else bad), k=60)) for g in grades], pa.large_string())
+    model = quality.fit(texts[:400], grades[:400], np.ones(400))
+    from factorlake.llm.words import blocks
+
+    expected = np.concatenate([quality.tail_probabilities(b, model)[:, 0] for b in blocks(texts[400:])])
+    assert ((expected > 0.5) == (grades[400:] == 1)).mean() > 0.95
+
+
 def test_misspelt_insult_scores_like_the_known_one():
     rng = np.random.default_rng(2)
     labels = np.arange(600) % 3 == 0
