@@ -186,6 +186,16 @@ def prepared_days(spark: SparkSession, root: str, store: TableStore | None = Non
     return store.read("crsp_daily") if store else crsp_daily_panel(spark, root)
 
 
+def security_days(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The daily panel with each security's days in one partition: groups of them need no further shuffle.
+
+    A stored panel lies so already. Three columns cross the network here, many fewer than an
+    aggregate over a security's month or year would send for each day.
+    """
+    days = prepared_days(spark, root, store)
+    return days if store else days.repartition("permno")
+
+
 def common_stock_history(spark: SparkSession, root: str) -> DataFrame:
     return common_stock_intervals(RawTables(spark, root).stksecurityinfohist)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorlake.functions.dates import month_index, month_start
 from factorlake.operators.regressions import least_squares, moments
-from factorlake.plans.panels import DAILY_PANEL_CTES, MONTHLY_PANEL_CTES, prepared_days, prepared_panel
+from factorlake.plans.panels import DAILY_PANEL_CTES, MONTHLY_PANEL_CTES, prepared_panel, security_days
 from factorlake.plans.series import factors_ff3_daily, monthly_factors
 from factorlake.sources.raw import RawTables
 from factorlake.sources.store import TableStore
@@ -54,7 +54,7 @@ def market_betas(panel: DataFrame, market: DataFrame, months: int = BETA_MONTHS,
 
 # -- jobs over a data folder ---------------------------------------------
 def idiosyncratic_volatility(spark: SparkSession, root: str, min_days: int = MIN_DAYS, store: TableStore | None = None) -> DataFrame:
-    return three_factor_volatility(prepared_days(spark, root, store), factors_ff3_daily(spark, root), min_days)
+    return three_factor_volatility(security_days(spark, root, store), factors_ff3_daily(spark, root), min_days)
 
 
 def rolling_market_betas(spark: SparkSession, root: str, months: int = BETA_MONTHS, min_obs: int = BETA_MIN_OBS, store: TableStore | None = None) -> DataFrame:

@@ -88,6 +88,11 @@ def test_repeated_rows_collapse_before_the_first_shuffle(spark, data_root):
     assert re.search(r"HashAggregate\(keys=\[permno#\d+L, dlycaldt#\d+\], functions=\[partial_first", daily)
 
 
+def test_volatility_shuffles_days_and_not_their_moments(spark, data_root):
+    plan = plan_text(risk.idiosyncratic_volatility(spark, os.path.join(data_root, "sf0.001")))
+    assert not any("covar" in operators[0] for operators in below_exchanges(plan)), plan
+
+
 def test_results_ignore_row_order_and_partitioning(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     shuffled = tempfile.mkdtemp(prefix="shuffled-", dir="/tmp")
