@@ -1,23 +1,26 @@
 """Securities whose daily returns move together.
 
 All pairs of a year are compared, but never as rows: the year's securities are dealt into
-tiles of bounded size, one task multiplies the matrices of two tiles, and only each
-security's best partners leave it.
+tiles of bounded size, and one task compares two tiles, a strip of each at a time, by products
+of matrices. Only each security's best partners leave it. Every tile travels once for each tile
+of its year, so tiles are as large as a task can hold.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorlake.plans.panels import prepared_days
+from factorlake.plans.panels import security_days
 from factorlake.sources.store import TableStore, materialize
 
 MIN_DAYS = 120
 PEERS = 10
-TILE_SECURITIES = 500
+TILE_SECURITIES = 25_000
+STRIP_SECURITIES = 1000
 DAYS_OF_YEAR = 366
 # Correlations that agree to this many places count as equal: the rest is rounding noise.
 PLACES = 12
@@ -52,24 +55,41 @@ def correlations(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndar
     return np.round(corr, PLACES), n.astype(np.int64)
 
 
-def _best(own: np.ndarray, others: np.ndarray, corr: np.ndarray, n: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each of ``own`` its ``k`` highest correlations among ``others``, which ascend, so that ties go to the smaller."""
-    order = np.argsort(np.where(np.isnan(corr), np.inf, -corr), axis=1, kind="stable")[:, :k]
-    row = np.repeat(np.arange(len(own)), order.shape[1])
-    column = order.ravel()
-    some = ~np.isnan(corr[row, column])
-    row, column = row[some], column[some]
-    return [own[row], others[column], corr[row, column], n[row, column]]
+class Best:
+    """The ``k`` highest correlations of each security of a strip so far; equal ones by smaller permno."""
 
+    def __init__(self, own: np.ndarray, k: int):
+        self.own, self.k = own, k
+        self.floor = np.full(len(own), -np.inf)
+        self.found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)]
 
-def yearly_peers(days: DataFrame, min_days: int = MIN_DAYS, k: int = PEERS, tile: int = TILE_SECURITIES) -> DataFrame:
+    def add(self, others: np.ndarray, corr: np.ndarray, n: np.ndarray) -> None:
+        """Take what reaches the lowest of a full list; pairs that can't be compared are NaN and never do."""
+        floor = self.floor
+        if corr.shape[1] > self.k and np.isneginf(floor).any():  # lists not full yet: the strip's own best are enough
+            floor = np.maximum(floor, -np.partition(np.where(np.isnan(corr), np.inf, -corr), self.k - 1, axis=1)[:, self.k - 1])
+        row, column = np.nonzero(corr >= floor[:, None])
+        more = row, others[column], corr[row, column], n[row, column]
+        row, peer, corr, n = (np.concatenate(both) for both in zip(self.found, more, strict=True))
+        order = np.lexsort((peer, -corr, row))
+        place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+        self.found = [column[order[place < self.k]] for column in (row, peer, corr, n)]
+        last = order[place == self.k - 1]
+        self.floor[row[last]] = corr[last]
+
+    def columns(self) -> list[np.ndarray]:
+        row, peer, corr, n = self.found
+        return [self.own[row], peer, corr, n]
+
+
+def yearly_peers(days: DataFrame, min_days: int = MIN_DAYS, k: int = PEERS, tile: int = TILE_SECURITIES, strip: int = STRIP_SECURITIES) -> DataFrame:
     """For every security and year the ``k`` others whose daily excess returns correlate most with its own.
 
     Two securities are compared over the days of the year on which both have a return, if
     there are at least ``min_days`` of them. A tie goes to the smaller permno.
     """
     known = days.where(F.col("ret_excess").isNotNull())
-    by_day = F.array_sort(F.collect_list(F.struct(F.dayofyear("date").alias("day"), F.col("ret_excess").alias("ret"))))
+    by_day = F.array_sort(F.collect_list(F.struct(F.dayofyear("date").cast("short").alias("day"), F.col("ret_excess").alias("ret"))))
     years = known.groupBy("permno", F.year("date").alias("year")).agg(by_day.alias("r")).where(F.size("r") >= min_days)
     years = materialize(years.select("permno", "year", F.col("r.day").alias("days"), F.col("r.ret").alias("returns")))
     # One row per calendar year.
@@ -81,16 +101,24 @@ def yearly_peers(days: DataFrame, min_days: int = MIN_DAYS, k: int = PEERS, tile
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("permno")
         low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-        at, permno = rows["tile"].to_numpy(), rows["permno"].to_numpy()
-        values, present = _matrices(rows)
-        a, b = at == low, at == high
-        corr, n = correlations(values[a], present[a], values[b], present[b], min_days)
-        if low == high:
-            corr = np.triu(corr, 1) + np.triu(corr, 1).T
-            np.fill_diagonal(corr, np.nan)
-            found = _best(permno, permno, corr, n, k)
-        else:
-            found = [np.concatenate(c) for c in zip(_best(permno[a], permno[b], corr, n, k), _best(permno[b], permno[a], corr.T, n.T, k), strict=True)]
+        sides = []
+        for side in dict.fromkeys((low, high)):
+            members = rows.filter(pc.equal(rows["tile"], side))
+            sides.append([members.slice(top, strip) for top in range(0, len(members), strip)])
+        best = [[Best(part["permno"].to_numpy(), k) for part in side] for side in sides]
+        for i, part in enumerate(sides[0]):
+            x, has_x = _matrices(part)
+            for j in range(i if low == high else 0, len(sides[-1])):
+                same, a, b = low == high and i == j, best[0][i], best[-1][j]
+                y, has_y = (x, has_x) if same else _matrices(sides[-1][j])
+                corr, n = correlations(x, has_x, y, has_y, min_days)
+                if same:
+                    corr = np.triu(corr, 1) + np.triu(corr, 1).T
+                    np.fill_diagonal(corr, np.nan)
+                else:
+                    b.add(a.own, corr.T, n.T)
+                a.add(b.own, corr, n)
+        found = [np.concatenate(c) for c in zip(*(one.columns() for side in best for one in side), strict=True)] if any(best) else [np.zeros(0)] * 4
         year = np.full(len(found[0]), rows["year"][0].as_py(), dtype=np.int32)
         return pa.table({"permno": found[0], "year": year, "peer": found[1], "corr": found[2], "n": found[3]})
 
@@ -101,4 +129,4 @@ def yearly_peers(days: DataFrame, min_days: int = MIN_DAYS, k: int = PEERS, tile
 
 # -- jobs over a data folder ---------------------------------------------
 def return_peers(spark: SparkSession, root: str, min_days: int = MIN_DAYS, k: int = PEERS, store: TableStore | None = None) -> DataFrame:
-    return yearly_peers(prepared_days(spark, root, store), min_days, k)
+    return yearly_peers(security_days(spark, root, store), min_days, k)

@@ -175,3 +175,14 @@ def test_peers_that_never_move_or_move_alike(spark):
     got = peers.yearly_peers(spark.createDataFrame(rows, "permno long, date date, ret_excess double")).collect()
     assert sorted((r["permno"], r["rank"], r["peer"], r["corr"], r["n"]) for r in got) == [
         (p, k + 1, q, 1.0, 130) for p in (1, 2, 3) for k, q in enumerate(sorted({1, 2, 3} - {p}))]
+
+
+def test_strips_and_tiles_do_not_change_the_peers(spark, sf):
+    days = crsp_daily_panel(spark, sf).where(F.year("date") < 1992)
+    whole, *others = (sorted(map(tuple, peers.yearly_peers(days, tile=tile, strip=strip).collect())) for tile, strip in ((500, 500), (500, 7), (20, 6)))
+    assert whole and all(other == whole for other in others)
+
+
+def test_a_year_in_one_tile_travels_once(spark):
+    # Securities are compared within one task up to this number; smaller tiles would each travel to all others.
+    assert peers.TILE_SECURITIES >= 20_000
