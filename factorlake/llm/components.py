@@ -13,15 +13,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round takes the smallest label among an id's neighbours, then the label of that
     label, so paths shorten by more than half. Labels and links are written between
-    rounds; only the number of changes reaches the driver.
+    rounds; only the number of changes reaches the driver. The tables grow with the links, so
+    they are merged and never broadcast, which would pass them through the driver.
     """
     both = stored(links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a <> b").distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "labels")
     while True:
-        near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
+        near = both.join(labels.withColumnRenamed("id", "b").hint("merge"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
+        lower = labels.join(near.hint("merge"), "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         jump = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        moved = lower.join(jump, "component", "left").select("id", "old", F.least("component", "further").alias("component"))
+        moved = lower.join(jump.hint("merge"), "component", "left").select("id", "old", F.least("component", "further").alias("component"))
         moved = stored(moved, "labels")
         labels = moved.select("id", "component")
         if not moved.where("component <> old").take(1):

@@ -181,7 +181,7 @@ def near_fingerprints(prints: DataFrame, bits: int = 4, tile_prints: int = TILE_
     sizes = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(sizes.withColumn("tiles", F.ceil(F.col("n") / tile_prints)), "shared-keys")
     groups = max(1, -(-(shared.agg(F.sum("n")).first()[0] or 0) // GROUP_ROWS))
-    placed = keys.join(shared, "key").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+    placed = keys.join(shared.hint("merge"), "key").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
     grouped = placed.groupBy(F.pmod(F.xxhash64("key", "tile"), F.lit(groups)).alias("group"))
     links = stored(grouped.applyInArrow(linked, "a long, b long"), "fingerprint-links")
     if not shared.where("tiles > 1").take(1):
@@ -202,9 +202,9 @@ def simhash_families(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = stored(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
     families = components(near_fingerprints(prints, bits, tile_prints)).withColumnRenamed("id", "fingerprint")
-    named = stored(prints.join(families, "fingerprint", "left").withColumn("family", F.coalesce("component", "fingerprint")).drop("component"), "families")
+    named = stored(prints.join(families.hint("merge"), "fingerprint", "left").withColumn("family", F.coalesce("component", "fingerprint")).drop("component"), "families")
     smallest = named.groupBy("family").agg(F.min("first").alias("component"))
-    joined = join_uneven(rows, stored(named.join(smallest, "family").select("fingerprint", "component", "n"), "members"), "fingerprint", "n")
+    joined = join_uneven(rows, stored(named.join(smallest.hint("merge"), "family").select("fingerprint", "component", "n"), "members"), "fingerprint", "n")
     return joined.select(F.col("id").alias(doc_id), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component")
 
 

@@ -71,11 +71,12 @@ def join_uneven(rows: DataFrame, classes: DataFrame, key: str, n: str) -> DataFr
     """Inner join of ``rows`` with one row per ``key``, where few keys may hold most rows.
 
     ``n`` is the number of rows of each key. Fewer than 1,000 keys can each hold over a
-    thousandth of all rows; those are broadcast, so their rows stay where they are.
+    thousandth of all rows; those are broadcast, so their rows stay where they are. The other
+    keys grow with the rows and are merged, which keeps them off the driver.
     """
     share = (classes.agg(F.sum(n)).first()[0] or 0) / 1000
     heavy, others = F.broadcast(classes.where(F.col(n) > share)), classes.where(F.col(n) <= share)
-    return rows.join(heavy, key).unionByName(rows.join(heavy.select(key), key, "left_anti").join(others, key))
+    return rows.join(heavy, key).unionByName(rows.join(heavy.select(key), key, "left_anti").join(others.hint("merge"), key))
 
 
 def training_rows(doc_id: str, parts: int, held_out: int):

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from factorlake.llm import simhash
+from factorlake.llm.tables import join_uneven
 
 COLUMNS = "doc_id long, text string, fingerprint string, component string, n string"
 
@@ -73,3 +74,10 @@ def test_rows_without_ids_repeated_ids_and_no_rows(spark):
     got = simhash.simhash_families(spark.createDataFrame(rows, COLUMNS)).collect()
     assert sorted((r["doc_id"] or 0, r["component"] or 0) for r in got) == [(0, 0), (0, 7), (7, 7), (7, 7)]
     assert simhash.simhash_families(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_keys_that_grow_with_the_rows_are_not_broadcast(spark):
+    rows = spark.range(5000).selectExpr("id % 2500 AS key")
+    joined = join_uneven(rows, rows.groupBy("key").count(), "key", "count")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 5000
