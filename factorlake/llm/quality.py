@@ -26,6 +26,7 @@ BUCKETS = STYLE_BUCKETS + TEXT_BUCKETS
 MIN_TEXTS = 5
 SAMPLE_PER_GRADE = 3000
 REPEAT_WORDS = 5
+FIT_BYTES = 1_000_000
 
 SHAPE = AS_IS.copy()
 SHAPE[ord("0") : ord("9") + 1] = ord("9")
@@ -88,11 +89,19 @@ def fit(texts: pa.Array, grades: np.ndarray, weights: np.ndarray, epochs: int =
     values, y = np.unique(grades, return_inverse=True)
     if len(values) < 2:
         return QualityModel(np.zeros(BUCKETS), np.zeros(0), values if len(values) else np.zeros(1, dtype=int))
-    found = [(r + b.first_row, k, v) for b in blocks(texts) for r, k, v in [features(b)]]
+    found, texts_with = [], np.zeros(BUCKETS, dtype=np.int64)
+    for b in blocks(texts, block_bytes=FIT_BYTES):  # small steps and numbers: rare words are most of what is found
+        r, k, v = features(b)
+        texts_with += np.bincount(k, minlength=BUCKETS)
+        found.append(((r + b.first_row).astype(np.int32), k.astype(np.int32), v))
+    common = (np.arange(BUCKETS) < STYLE_BUCKETS) | (texts_with >= MIN_TEXTS)
+    for i, part in enumerate(found):
+        kept = common[part[1]]
+        found[i] = tuple(column[kept] for column in part)
     row, bucket, value = (np.concatenate(part) for part in zip(*found, strict=True))
-    common = (bucket < STYLE_BUCKETS) | (np.bincount(bucket, minlength=BUCKETS)[bucket] >= MIN_TEXTS)
-    row, value = row[common], value[common]
-    used, bucket = np.unique(bucket[common], return_inverse=True)
+    del found
+    row = row.astype(np.int64)
+    used, bucket = np.unique(bucket, return_inverse=True)
     weight = weights / weights.sum()
     above = np.array([(weight * (y > k)).sum() for k in range(len(values) - 1)])
     cuts = -np.log(above / (1 - above))
