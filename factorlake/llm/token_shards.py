@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+import re
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.tables import discard, read_table, shared_path, stored
-from factorlake.llm.words import WHITE_SPACE, Block, blocks, byte_hashes, mix
+from factorlake.llm.words import byte_blocks, mix
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
-CACHED_UNITS = 400_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Parts of a very long text. No token crosses the place between a word and white space, so encoding by part changes nothing.
+PARTS = re.compile(r"(?s).{1000000}.*?\w(?=[ \t-\r])|.+")
 
 
 class Encoder:
-    """Byte-pair encoding of whole texts with a rank file; the first free id ends a text.
-
-    A text is cut before every run of ASCII white space, and each distinct piece is encoded
-    once for as long as it stays in a bounded cache.
-    """
+    """Byte-pair encoding of whole texts with a rank file; the first free id ends a text."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.end, self._encoding = ranks, max(ranks.values()) + 1, None
         self.kind = np.dtype("<u2") if self.end < 1 << 16 else np.dtype("<u4")
-        self._known: dict[int, Sequence[int]] = {}
 
     @classmethod
     def from_file(cls, path: str) -> Encoder:
@@ -55,28 +54,15 @@ class Encoder:
             self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         return self._encoding
 
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all rows, each row closed by the end token, and the index where each row's ids end."""
-        cuts = np.union1d(block.ends, block.bounds)
-        starts, ends = cuts[:-1], cuts[1:]
-        hashes, first, inverse = np.unique(byte_hashes(block.data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > CACHED_UNITS:
-            self._known.clear()
-        flat: list[int] = []
-        sizes = []
-        for key, i in zip(hashes.tolist(), first.tolist(), strict=True):
-            ids = self._known.get(key)
-            if ids is None:
-                ids = self._known[key] = self.encoding.encode_ordinary(block.data[starts[i] : ends[i]].tobytes().decode())
-            flat += ids
-            sizes.append(len(ids))
-        size = np.array(sizes, dtype=np.int64)
-        lengths, begins = size[inverse], (np.cumsum(size) - size)[inverse]
-        stops = np.cumsum(lengths)
-        total = int(stops[-1]) if len(stops) else 0
-        ids = np.array(flat, dtype=self.kind)[np.repeat(begins - (stops - lengths), lengths) + np.arange(total)] if total else np.zeros(0, self.kind)
-        row_ends = np.concatenate([[0], stops])[np.searchsorted(cuts, block.bounds[1:])] if len(cuts) > 1 else np.zeros(block.rows, dtype=np.int64)
-        return np.insert(ids, row_ends, self.end), row_ends + np.arange(1, block.rows + 1)
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the texts between ``bounds``, each closed by the end token, and the index where each text's ids end."""
+        ids, ends = array("H" if self.kind.itemsize == 2 else "I"), []
+        for start, end in pairwise(bounds.tolist()):
+            for part in PARTS.findall(data[start:end].tobytes().decode()):
+                ids.extend(self.encoding.encode_ordinary(part))
+            ids.append(self.end)
+            ends.append(len(ids))
+        return np.array(ids, dtype=self.kind), np.array(ends, dtype=np.int64)
 
 
 def token_sequences(docs: DataFrame, encoder: Encoder, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -109,10 +95,10 @@ def token_sequences(docs: DataFrame, encoder: Encoder, length: int, doc_id: str
 
         for batch in batches:
             owners = batch.column(0).to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column(1), WHITE_SPACE):
-                more, stops = code.encode(block)
+            for first_row, data, bounds in byte_blocks(batch.column(1)):
+                more, stops = code.encode(data, bounds)
                 ends = np.concatenate([ends, stops + len(tokens)])
-                ids = np.concatenate([ids, owners[block.first_row : block.first_row + block.rows]])
+                ids = np.concatenate([ids, owners[first_row : first_row + len(stops)]])
                 tokens = np.concatenate([tokens, more])
                 yield cut(last=False)
         if len(tokens):

@@ -162,6 +162,26 @@ def test_token_sequences_round_trip(docs, texts, tmp_path):
         assert [r["tokens"].tobytes() for r in records] == [bytes(r["tokens"]) for r in rows[50 * shard : 50 * shard + 50]]
 
 
+def test_a_text_is_encoded_at_once_and_a_very_long_one_in_parts(monkeypatch):
+    encoder, calls = token_shards.default_encoder(), []
+    whole = encoder.encoding
+
+    class Counted:
+        def encode_ordinary(self, text: str) -> list[int]:
+            calls.append(text)
+            return whole.encode_ordinary(text)
+
+    encoder._encoding = Counted()
+    rows = ["one two  three\u00a0 \n four", "", "".join(random.Random(0).choices("ab1!' \n\u00a0\x1cé中", k=5000))]
+    data = np.frombuffer("".join(rows).encode(), np.uint8)
+    bounds = np.cumsum([0, *(len(row.encode()) for row in rows)])
+    expected = [i for row in rows for i in (*whole.encode_ordinary(row), encoder.end)]
+    ids, ends = encoder.encode(data, bounds)
+    assert ids.tolist() == expected and calls == [rows[0], rows[2]] and ends[-1] == len(expected)
+    monkeypatch.setattr(token_shards, "PARTS", re.compile(token_shards.PARTS.pattern.replace("1000000", "50")))
+    assert encoder.encode(data, bounds)[0].tolist() == expected and len(calls) > 20
+
+
 def test_documents_are_written_as_shards(docs, spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = token_shards.document_tokens(spark, str(tmp_path), path=str(tmp_path / "shards")).orderBy("slot").collect()
