@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm import contamination, mixing, near_duplicates, quality, token_shards
-from factorlake.llm.tables import read_table, scratch, shared_path, stored, unused_name
+from factorlake.llm.tables import read_table, scratch, shared_path, stored, stored_alone, unused_name
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +30,14 @@ def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Rows that repeat an id and a text are one family. Texts without words are alike only under one id.
     """
     rows, row = numbered(docs)
-    families = near_duplicates.near_duplicates(rows, doc_id=row).select(F.col(row).alias("member"), "n_shingles", "component")
-    wordless = F.col("n_shingles") == 0
-    named = rows.select(F.col(row).alias("own"), "doc_id").join(families, F.col("own") == F.col("member"))
-    family = [F.when(~wordless | F.col("doc_id").isNull(), F.col("component")).alias("family"), F.when(wordless, F.col("doc_id")).alias("wordless_id")]
-    first = named.groupBy(*family).agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "own"))["own"].alias(row))
-    return rows.join(first.select(row), row, "left_semi").select(docs.columns)
+    with stored_alone(spark, "first-rows") as keep:
+        families = near_duplicates.near_duplicates(rows, doc_id=row).select(F.col(row).alias("member"), "n_shingles", "component")
+        wordless = F.col("n_shingles") == 0
+        named = rows.select(F.col(row).alias("own"), "doc_id").join(families, F.col("own") == F.col("member"))
+        family = [F.when(~wordless | F.col("doc_id").isNull(), F.col("component")).alias("family"), F.when(wordless, F.col("doc_id")).alias("wordless_id")]
+        first = named.groupBy(*family).agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "own"))["own"].alias(row))
+        kept = keep(first.select(row))
+    return rows.join(kept.hint("merge"), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     rows, row = numbered(docs)
     # Unlike row numbers, the ids that decide the draw are the same in every run.
     drawn = rows.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text", "source", F.col(row).alias("own"))
-    copies = mixing.mix_sources(drawn, keep=["own"]).where("copies > 0")
+    with stored_alone(spark, "copies") as keep:
+        copies = keep(mixing.mix_sources(drawn, keep=["own"]).where("copies > 0").select("own", "copies"))
     each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy")
-    return rows.join(copies.select(F.col("own").alias(row), each), row).select(docs.columns)
+    return rows.join(copies.select(F.col("own").alias(row), each).hint("merge"), row).select(docs.columns)
 
 
 def tokens_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

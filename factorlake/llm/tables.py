@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -37,6 +37,19 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         _remove(spark, _scratch.pop())
 
 
+@contextmanager
+def stored_alone(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``scratch``, but yields a function that stores one table, which outlasts the block."""
+    path = shared_path(spark, label)
+
+    def keep(df: DataFrame) -> DataFrame:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    with scratch(spark):
+        yield keep
+
+
 def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared folder and read it from there.
 

@@ -49,6 +49,18 @@ def test_all_stages_run_on_a_folder(spark, data_root):
     assert found.where("octet_length(tokens) <> 2 * 2048").count() == 0
 
 
+def test_stages_leave_only_what_their_result_reads(spark):
+    def left() -> set[str]:
+        return {path.name for path in Path(shared_root(spark).removeprefix("file:")).iterdir()}
+
+    docs, before = spark.createDataFrame([(i, text(f"t{i % 3}-"), "s") for i in range(6)], COLUMNS), left()
+    corpus_pipeline.keep_one_of_each_family(spark, docs, "").collect()
+    assert sorted(name.rsplit("-", 1)[0] for name in left() - before) == ["first-rows", "numbered"]
+    before = left()
+    corpus_pipeline.mix_to_targets(spark, docs, "").collect()
+    assert sorted(name.rsplit("-", 1)[0] for name in left() - before) == ["copies", "numbered"]
+
+
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], COLUMNS)
     assert corpus_pipeline.keep_one_of_each_family(spark, nothing, "").count() == 0
