@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm import contamination, mixing, near_duplicates, quality, token_shards
-from factorlake.llm.tables import read_table, scratch, shared_path, stored, stored_alone, unused_name
+from factorlake.llm.tables import parquet_files, read_table, scratch, shared_path, stored, stored_alone, unused_name
+
+FILE_ROW_BITS = 40
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,9 +21,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents, written once, with a number of their own, whether their ids repeat or are missing, and its column."""
-    row = unused_name(docs, "row")
-    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered", "zstd"), row
+    """The documents with a number of their own, whether their ids repeat or are missing, and its column.
+
+    Documents as read from Parquet files are numbered by file and row, which is the same in every read, so their
+    texts are not copied. Others are written once with their numbers.
+    """
+    row, file, first = (unused_name(docs, name) for name in ("row", "file", "first"))
+    names = parquet_files(docs)
+    if names is None:
+        return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered", "zstd"), row
+    place = docs.metadataColumn("_metadata")
+    files = docs.sparkSession.createDataFrame([(name, n << FILE_ROW_BITS) for n, name in enumerate(names)], f"{file} string, {first} long")
+    placed = docs.select("*", place["file_path"].alias(file), place["row_index"].alias(row))
+    return placed.join(F.broadcast(files), file).withColumn(row, F.col(first) + F.col(row)).drop(file, first), row
 
 
 def keep_one_of_each_family(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

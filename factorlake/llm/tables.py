@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +81,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def parquet_files(df: DataFrame) -> list[str] | None:
+    """Names of the Parquet files that ``df`` is read from, or None unless it is just their rows, each once."""
+    if not df._jdf.queryExecution().analyzed().children().isEmpty():
+        return None
+    try:
+        place = df.metadataColumn("_metadata")
+        rows = df.select(place["file_path"].alias("name"), place["row_index"].alias("at"))
+    except AnalysisException:
+        return None
+    files = rows.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("last")).collect()
+    return sorted(f["name"] for f in files) if all(f["n"] == f["last"] + 1 for f in files) else None
+
+
 def join_uneven(rows: DataFrame, classes: DataFrame, key: str, n: str) -> DataFrame:
     """Inner join of ``rows`` with one row per ``key``, where few keys may hold most rows.
 

@@ -61,6 +61,27 @@ def test_stages_leave_only_what_their_result_reads(spark):
     assert sorted(name.rsplit("-", 1)[0] for name in left() - before) == ["copies", "numbered"]
 
 
+def test_documents_in_files_are_not_copied(spark, tmp_path):
+    def left() -> set[str]:
+        return {path.name for path in Path(shared_root(spark).removeprefix("file:")).iterdir()}
+
+    rows = [(7, text("a"), "s")] * 5 + [(None, text("a"), "s"), (3, text("b"), "t"), (None, text("c"), "t"), (None, text("c"), "t"), (8, "", "s"), (8, "", "s"), (9, None, None)]
+    columns = f"{COLUMNS}, file string, first long, _metadata string"
+    spark.createDataFrame([(*r, "f", 1, "m") for r in rows], columns).repartition(4).write.parquet(f"{tmp_path}/docs")
+    docs, before = spark.read.parquet(f"{tmp_path}/docs"), left()
+    kept = corpus_pipeline.keep_one_of_each_family(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(tuple(r)[:3] for r in kept.collect()) == Counter([rows[0], rows[6], rows[7], rows[9], rows[11]])
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert mixed.columns == docs.columns
+    in_memory = corpus_pipeline.mix_to_targets(spark, spark.createDataFrame(docs.collect(), docs.schema), "")
+    found = left() - before
+    assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, in_memory.collect()))
+    assert sorted(name.rsplit("-", 1)[0] for name in found) == ["copies", "copies", "first-rows", "numbered"]
+    twice = spark.read.parquet(f"{tmp_path}/docs", f"{tmp_path}/docs")
+    assert twice.count() == 2 * len(rows) and corpus_pipeline.keep_one_of_each_family(spark, twice, "").count() == 5
+
+
 def test_no_documents(spark):
     nothing = spark.createDataFrame([], COLUMNS)
     assert corpus_pipeline.keep_one_of_each_family(spark, nothing, "").count() == 0
