@@ -17,6 +17,7 @@ stop gives the same table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,15 +53,25 @@ def _upsert(store: TableStore, table: str, changed: DataFrame, replaced: DataFra
 # -- daily panel ---------------------------------------------------------------
 def merge_daily_batch(store: TableStore, batch: DataFrame, history: DataFrame, rf: DataFrame,
                       table: str = "crsp_daily", start=PANEL_START, end=PANEL_END) -> None:
-    """Clean one batch of daily stock rows and upsert it into ``table`` by (permno, date)."""
-    years = _touched_years(batch, "dlycaldt", 0)
-    rows = daily_panel(batch, history, rf, start, end).withColumn("fresh", F.lit(True))
-    if store.exists(table):
-        old = store.read(table, years).where(F.year("date").isin(years)).withColumn("fresh", F.lit(False))
-        rows = store.by_years(rows.unionByName(old), "date", "permno", years)
-        rows = rows.groupBy(YEAR, KEY_SLICE, "permno", "date").agg(F.max_by("ret_excess", "fresh").alias("ret_excess"))
-    if years:
-        store.replace_years(table, rows.drop("fresh", KEY_SLICE), "date", years)
+    """Clean one batch of daily stock rows and upsert it into ``table`` by (permno, date).
+
+    The first batch becomes the table as it is. A merge must know first which years a batch
+    touches, so the cleaned rows stay on disk until it is done: no batch is read twice.
+    """
+    rows = daily_panel(batch, history, rf, start, end)
+    if not store.exists(table):
+        store.write(table, rows, by_year="date")
+        return
+    fresh = rows.withColumn("fresh", F.lit(True)).persist(StorageLevel.DISK_ONLY)
+    try:
+        years = _touched_years(fresh, "date", 0)
+        if years:
+            old = store.read(table, years).where(F.year("date").isin(years)).withColumn("fresh", F.lit(False))
+            merged = store.by_years(fresh.unionByName(old), "date", "permno", years)
+            merged = merged.groupBy(YEAR, KEY_SLICE, "permno", "date").agg(F.max_by("ret_excess", "fresh").alias("ret_excess"))
+            store.replace_years(table, merged.drop(KEY_SLICE), "date", years)
+    finally:
+        fresh.unpersist()
 
 
 def maintain_daily_panel(spark: SparkSession, source: str, history: DataFrame, rf: DataFrame,

@@ -44,6 +44,39 @@ def test_daily_merges_equal_the_batch_panel(spark, data_root):
     assert rows(store.read("crsp_daily")) == rows(daily_panel(raw.dsf_v2, history, rf))
 
 
+def test_daily_merges_read_each_batch_once(spark, data_root):
+    raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
+    history, rf = raw.stksecurityinfohist, daily_factors(raw.ff_daily_raw, start=None, end=None)
+    store, read = TableStore(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp")), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    batches = halves(raw.dsf_v2)
+    for batch in batches:
+        merge_daily_batch(store, batch.mapInArrow(counted, batch.schema), history, rf)
+    assert read.value == sum(batch.count() for batch in batches)
+
+
+def test_a_daily_merge_takes_corrections_and_ignores_rows_without_date_or_return(spark, data_root):
+    raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
+    history, rf = raw.stksecurityinfohist, daily_factors(raw.ff_daily_raw, start=None, end=None)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
+    merge_daily_batch(store, raw.dsf_v2, history, rf)
+    before = rows(store.read("crsp_daily"))
+    for column in ("dlycaldt", "dlyret"):
+        merge_daily_batch(store, raw.dsf_v2.withColumn(column, F.lit(None).cast(raw.dsf_v2.schema[column].dataType)), history, rf)
+    assert rows(store.read("crsp_daily")) == before
+    # Made up: the returns of one year arrive again, corrected and twice.
+    corrected = raw.dsf_v2.withColumn("dlyret", F.when(F.year("dlycaldt") == 1995, F.col("dlyret") + 0.01).otherwise(F.col("dlyret")))
+    late = corrected.where(F.year("dlycaldt") == 1995)
+    merge_daily_batch(store, late.unionByName(late), history, rf)
+    after = rows(store.read("crsp_daily"))
+    assert after == rows(daily_panel(corrected, history, rf)) != before
+
+
 def test_late_reports_replace_and_update_growth(spark, data_root):
     raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
     store = TableStore(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
