return_peers: gather each security's days and drop repeats in one shuffle

Symptom: Every daily return was shuffled twice before securities were compared: once to drop repeated rows, once to bring a security's days together.
Evidence: Over the ten-fold tables these two shuffles moved 134 and 130 of 329 MB; all pairs and results took the other 65 MB.
Fix: The aggregate that gathers a security's year collects sets, so repeated rows collapse in each reading task and one shuffle is enough.
Effect: at 1 GB of input CPU 1462 -> 1142 s, shuffle 3.43 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 437 -> 110 MB; at 6 GB of input CPU 20967 -> 18558 s, shuffle 28.25 -> 19.37 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.68 GB, longest task 438 -> 393 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 1414 -> 1148 s, shuffle 3.43 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 437 -> 110 MB.

@@ -136,18 +136,20 @@ def attach_firm_id(panel: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def daily_panel(dsf: DataFrame, history: DataFrame, rf: DataFrame, start=PANEL_START, end=PANEL_END) -> DataFrame:
+def daily_panel(dsf: DataFrame, history: DataFrame, rf: DataFrame, start=PANEL_START, end=PANEL_END, repeats: bool = False) -> DataFrame:
     """Daily excess returns of screened common stocks: (permno, date, ret_excess).
 
     NULL returns drop before the risk-free join; a day without a published
-    rate keeps its row with a NULL excess return.
+    rate keeps its row with a NULL excess return. With ``repeats``, rows that come several
+    times are left to the caller's own aggregate, which saves a shuffle.
     """
     days = date_range(dsf, "dlycaldt", start, end).where(F.col("dlyret").isNotNull()).select("permno", "dlycaldt", "dlyret")
     # One shuffle of the daily file, on the (permno, date) key: the scan
     # tasks collapse repeated rows in a partial aggregate before the shuffle,
     # so however many copies one security-day has, one row per task crosses
     # the network, and every output task owns a disjoint slice of the keys.
-    days = days.dropDuplicates(["permno", "dlycaldt"])
+    if not repeats:
+        days = days.dropDuplicates(["permno", "dlycaldt"])
     hist = common_stocks(history).select("permno", "secinfostartdt", "secinfoenddt")
     days = interval_semi_join(days, hist, "permno", "dlycaldt", "secinfostartdt", "secinfoenddt")
     days = days.join(F.broadcast(rf.select(F.col("date").alias("dlycaldt"), "rf")), "dlycaldt", "left")
@@ -175,25 +177,26 @@ def prepared_panel(spark: SparkSession, root: str, store: TableStore | None = No
     return store.read("crsp_monthly") if store else crsp_monthly_panel(spark, root)
 
 
-def crsp_daily_panel(spark: SparkSession, root: str, start=PANEL_START, end=PANEL_END) -> DataFrame:
+def crsp_daily_panel(spark: SparkSession, root: str, start=PANEL_START, end=PANEL_END, repeats: bool = False) -> DataFrame:
     raw = RawTables(spark, root)
     rf = daily_factors(raw.ff_daily_raw, start=None, end=None)
-    return daily_panel(raw.dsf_v2, raw.stksecurityinfohist, rf, start, end)
+    return daily_panel(raw.dsf_v2, raw.stksecurityinfohist, rf, start, end, repeats)
 
 
-def prepared_days(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def prepared_days(spark: SparkSession, root: str, store: TableStore | None = None, repeats: bool = False) -> DataFrame:
     """The daily panel as ``store`` holds it; without a store, computed from the raw tables."""
-    return store.read("crsp_daily") if store else crsp_daily_panel(spark, root)
+    return store.read("crsp_daily") if store else crsp_daily_panel(spark, root, repeats=repeats)
 
 
-def security_days(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def security_days(spark: SparkSession, root: str, store: TableStore | None = None, repeats: bool = False) -> DataFrame:
     """The daily panel with each security's days in one partition: groups of them need no further shuffle.
 
     A stored panel lies so already. Three columns cross the network here, many fewer than an
-    aggregate over a security's month or year would send for each day.
+    aggregate over a security's month or year would send for each day. With ``repeats`` the days stay
+    where they were read, for one aggregate that gathers them and drops repeated rows in the same shuffle.
     """
-    days = prepared_days(spark, root, store)
-    return days if store else days.repartition("permno")
+    days = prepared_days(spark, root, store, repeats)
+    return days if store or repeats else days.repartition("permno")
 
 
 def common_stock_history(spark: SparkSession, root: str) -> DataFrame:

@@ -82,16 +82,26 @@ class Best:
         return [self.own[row], peer, corr, n]
 
 
+def returns_by_year(days: DataFrame, min_days: int) -> DataFrame:
+    """Each security's ``returns`` of a year in the order of their ``days``, without those that can't have ``min_days`` of them.
+
+    Repeated rows collapse in the sets that each task collects, before these are shuffled. Should a day
+    have several returns, the lowest counts.
+    """
+    day = F.struct(F.dayofyear("date").cast("short").alias("day"), F.col("ret_excess").alias("ret"))
+    known = days.where(F.col("ret_excess").isNotNull())
+    years = known.groupBy("permno", F.year("date").alias("year")).agg(F.array_sort(F.collect_set(day)).alias("r")).where(F.size("r") >= min_days)
+    years = years.withColumn("r", F.filter("r", lambda d, i: (i == 0) | (F.get("r", i - 1)["day"] < d["day"])))
+    return years.select("permno", "year", F.col("r.day").alias("days"), F.col("r.ret").alias("returns"))
+
+
 def yearly_peers(days: DataFrame, min_days: int = MIN_DAYS, k: int = PEERS, tile: int = TILE_SECURITIES, strip: int = STRIP_SECURITIES) -> DataFrame:
     """For every security and year the ``k`` others whose daily excess returns correlate most with its own.
 
     Two securities are compared over the days of the year on which both have a return, if
-    there are at least ``min_days`` of them. A tie goes to the smaller permno.
+    there are at least ``min_days`` of them. A tie goes to the smaller permno. Repeated rows of ``days`` count once.
     """
-    known = days.where(F.col("ret_excess").isNotNull())
-    by_day = F.array_sort(F.collect_list(F.struct(F.dayofyear("date").cast("short").alias("day"), F.col("ret_excess").alias("ret"))))
-    years = known.groupBy("permno", F.year("date").alias("year")).agg(by_day.alias("r")).where(F.size("r") >= min_days)
-    years = materialize(years.select("permno", "year", F.col("r.day").alias("days"), F.col("r.ret").alias("returns")))
+    years = materialize(returns_by_year(days, min_days))
     # One row per calendar year.
     tiles = years.groupBy("year").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("tiles"))
     placed = years.join(F.broadcast(tiles), "year").withColumn("tile", F.pmod(F.xxhash64("permno"), F.col("tiles")).cast("int"))
@@ -129,4 +139,4 @@ def yearly_peers(days: DataFrame, min_days: int = MIN_DAYS, k: int = PEERS, tile
 
 # -- jobs over a data folder ---------------------------------------------
 def return_peers(spark: SparkSession, root: str, min_days: int = MIN_DAYS, k: int = PEERS, store: TableStore | None = None) -> DataFrame:
-    return yearly_peers(security_days(spark, root, store), min_days, k)
+    return yearly_peers(security_days(spark, root, store, repeats=True), min_days, k)

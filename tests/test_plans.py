@@ -9,7 +9,7 @@ import tempfile
 
 import pytest
 
-from factorlake.plans import annual_sorts, audits, build, fundamentals, legacy, monthly_sorts, panels, reports, risk, series, universes
+from factorlake.plans import annual_sorts, audits, build, fundamentals, legacy, monthly_sorts, panels, peers, reports, risk, series, universes
 from factorlake.sources.raw import read_raw
 from factorlake.sources.schemas import SCHEMAS
 from factorlake.sources.store import TableStore
@@ -93,6 +93,12 @@ def test_volatility_shuffles_days_and_not_their_moments(spark, data_root):
     assert not any("covar" in operators[0] for operators in below_exchanges(plan)), plan
 
 
+def test_days_of_peers_are_shuffled_once(spark, data_root):
+    days = panels.security_days(spark, os.path.join(data_root, "sf0.001"), repeats=True)
+    shuffled = [operators[0] for operators in below_exchanges(plan_text(peers.returns_by_year(days, 120)))]
+    assert len(shuffled) == 1 and "partial_collect_set" in shuffled[0], shuffled
+
+
 def test_results_ignore_row_order_and_partitioning(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     shuffled = tempfile.mkdtemp(prefix="shuffled-", dir="/tmp")

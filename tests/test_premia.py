@@ -177,6 +177,18 @@ def test_peers_that_never_move_or_move_alike(spark):
         (p, k + 1, q, 1.0, 130) for p in (1, 2, 3) for k, q in enumerate(sorted({1, 2, 3} - {p}))]
 
 
+def test_repeated_days_count_once(spark):
+    moves = [0.01 * math.sin(i * i) for i in range(125)]
+    rows = [(p, datetime.date(2020, 1, 1) + datetime.timedelta(i), p * r) for p in (1, 2) for i, r in enumerate(moves)]
+    few = [(3, date, r) for p, date, r in rows[:119]]
+    # Made up: rows that come again, days of one security with a second, higher return, and rows without return, date or security.
+    odd = rows[::2] + few + [(1, date, r + 1.0) for _, date, r in rows[:9]] + [(3, date, r + 1.0) for _, date, r in few[:9]]
+    odd += [(1, rows[0][1], None), (1, None, 0.1), (None, rows[0][1], 0.1)]
+    schema = "permno long, date date, ret_excess double"
+    once, again = (sorted(map(tuple, peers.yearly_peers(spark.createDataFrame(r, schema).repartition(4)).collect())) for r in (rows + few, rows + few + odd))
+    assert once == again == [(1, 2020, 1, 2, 1.0, 125), (2, 2020, 1, 1, 1.0, 125)]
+
+
 def test_strips_and_tiles_do_not_change_the_peers(spark, sf):
     days = crsp_daily_panel(spark, sf).where(F.year("date") < 1992)
     whole, *others = (sorted(map(tuple, peers.yearly_peers(days, tile=tile, strip=strip).collect())) for tile, strip in ((500, 500), (500, 7), (20, 6)))
